@@ -22,7 +22,10 @@ def pearson_r(x: Column | str, y: Column | str) -> Column:
     sxx = F.regr_sxx(yc, xc)
     syy = F.regr_syy(yc, xc)
     den = F.sqrt(sxx * syy)
-    return F.when(den > 0, F.try_divide(sxy, den))
+    # A constant side is detected exactly (min = max), not from a co-moment
+    # that rounding could leave a hair above zero.
+    varying = (F.min(xc) != F.max(xc)) & (F.min(yc) != F.max(yc))
+    return F.when(varying & (den > 0), F.try_divide(sxy, den))
 
 
 def safe_pct_change(first: Column | str, last: Column | str) -> Column:

@@ -53,6 +53,13 @@ CASES = [
     ("correlations", "testing_correlation_extremes", "TESTING_CORRELATION_EXTREMES_SQL"),
     ("correlations", "vaccination_correlation", "VACCINATION_CORRELATION_SQL"),
     ("correlations", "vaccination_correlation_extremes", "VACCINATION_CORRELATION_EXTREMES_SQL"),
+    ("maps", "boundary_dimension", "BOUNDARY_DIMENSION_SQL"),
+    ("maps", "boundary_coverage", "BOUNDARY_COVERAGE_SQL"),
+    ("maps", "world_case_frames", "WORLD_CASE_FRAMES_SQL"),
+    ("maps", "regional_excess_frames", "REGIONAL_EXCESS_FRAMES_SQL"),
+    ("maps", "continent_reproduction_frames", "CONTINENT_REPRODUCTION_FRAMES_SQL"),
+    ("maps", "burden_scatter_frames", "BURDEN_SCATTER_FRAMES_SQL"),
+    ("maps", "development_scatter_frames", "DEVELOPMENT_SCATTER_FRAMES_SQL"),
 ]
 
 

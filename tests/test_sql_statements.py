@@ -60,6 +60,13 @@ CASES = [
     ("maps", "continent_reproduction_frames", "CONTINENT_REPRODUCTION_FRAMES_SQL"),
     ("maps", "burden_scatter_frames", "BURDEN_SCATTER_FRAMES_SQL"),
     ("maps", "development_scatter_frames", "DEVELOPMENT_SCATTER_FRAMES_SQL"),
+    ("revisions", "update_feed_dedupe", "UPDATE_FEED_DEDUPE_SQL"),
+    ("revisions", "update_quarantine", "UPDATE_QUARANTINE_SQL"),
+    ("revisions", "apply_indicator_updates", "APPLY_INDICATOR_UPDATES_SQL"),
+    ("revisions", "refreshed_panel", "APPLY_INDICATOR_UPDATES_SQL"),
+    ("revisions", "panel_as_of", "PANEL_AS_OF_SQL"),
+    ("revisions", "revision_activity", "REVISION_ACTIVITY_SQL"),
+    ("revisions", "late_update_report", "LATE_UPDATE_REPORT_SQL"),
 ]
 
 

@@ -71,7 +71,8 @@ def _filled(c: str) -> str:
     return c
 
 
-_CLEAN_COLS = ", ".join(_filled(c) for c in PANEL_COLUMNS)
+# The clean panel's select list: labels and measures filled.
+CLEAN_COLUMNS_SQL = ", ".join(_filled(c) for c in PANEL_COLUMNS)
 
 # Keyed panel: valid report days, exact repeats once, conflicting keys out.
 KEYED_PANEL_CTE = f"""
@@ -88,6 +89,6 @@ keyed AS (
 # Clean panel: the keyed panel inside the study window, filled.
 CLEAN_PANEL_CTE = f"""{KEYED_PANEL_CTE},
 clean AS (
-  SELECT {_CLEAN_COLS} FROM keyed
+  SELECT {CLEAN_COLUMNS_SQL} FROM keyed
   WHERE date BETWEEN DATE '{STUDY_START.isoformat()}' AND DATE '{STUDY_END.isoformat()}'
 )"""

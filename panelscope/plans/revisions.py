@@ -154,7 +154,7 @@ def refreshed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_winners(kp.panel, cell_winners(valid_feed(spark, data_dir)))
 
 
-def _apply_sql() -> str:
+def _refreshed_cte() -> str:
     sets = ",\n    ".join(
         f"CASE WHEN w.has_{m} THEN w.{m} ELSE k.{m} END AS {m}" for m in MEASURE_COLUMNS
     )
@@ -163,7 +163,7 @@ def _apply_sql() -> str:
         for m in MEASURE_COLUMNS
     )
     fresh = ",\n    ".join(f"w.{m}" for m in MEASURE_COLUMNS)
-    return f"""WITH {CHECKED_FEED_CTE},
+    return f"""{CHECKED_FEED_CTE},
 winners AS (
   SELECT iso_code, date, indicator, value FROM valid
   QUALIFY row_number() OVER (PARTITION BY iso_code, date, indicator ORDER BY published_at DESC, update_id DESC) = 1
@@ -172,7 +172,8 @@ w AS (SELECT iso_code, date,
     {pivots}
   FROM winners GROUP BY iso_code, date),
 labels AS (SELECT iso_code, location, continent, tests_units FROM keyed
-           QUALIFY row_number() OVER (PARTITION BY iso_code, location ORDER BY date DESC) = 1)
+           QUALIFY row_number() OVER (PARTITION BY iso_code, location ORDER BY date DESC) = 1),
+refreshed AS (
 SELECT k.iso_code, k.location, k.continent, k.date, k.tests_units,
     {sets}
 FROM keyed k LEFT JOIN w ON k.iso_code = w.iso_code AND k.date = w.date
@@ -180,10 +181,14 @@ UNION ALL
 SELECT w.iso_code, l.location, l.continent, w.date, l.tests_units,
     {fresh}
 FROM w JOIN labels l ON l.iso_code = w.iso_code
-WHERE NOT EXISTS (SELECT 1 FROM keyed k WHERE k.iso_code = w.iso_code AND k.date = w.date)"""
+WHERE NOT EXISTS (SELECT 1 FROM keyed k WHERE k.iso_code = w.iso_code AND k.date = w.date)
+)"""
+
 
+# The keyed panel with every cell winner of the whole feed applied.
+REFRESHED_PANEL_CTE = _refreshed_cte()
 
-APPLY_INDICATOR_UPDATES_SQL = _apply_sql()
+APPLY_INDICATOR_UPDATES_SQL = f"WITH {REFRESHED_PANEL_CTE}\nSELECT * FROM refreshed"
 
 
 def panel_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -113,10 +113,12 @@ def pair_correlations(
     )
     # Rounding can push a perfect correlation a hair past +-1.
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot))
-    pairs = left.join(right, ["i", "j"]).where(F.col("ea") < F.col("eb"))
+    # Block pair (i, j) with i < j meets each of its member pairs exactly
+    # once; within a block (i = j) each pair meets twice, so keep one order.
+    pairs = left.join(right, ["i", "j"]).where((F.col("i") < F.col("j")) | (F.col("ea") < F.col("eb")))
     return pairs.select(
-        F.col("ea").alias("entity_a"),
-        F.col("eb").alias("entity_b"),
+        F.least("ea", "eb").alias("entity_a"),
+        F.greatest("ea", "eb").alias("entity_b"),
         F.when(F.col("za").isNotNull() & F.col("zb").isNotNull(), r).alias("r"),
     )
 

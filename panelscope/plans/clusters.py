@@ -19,6 +19,7 @@ from panelscope.operators.clustering import (
     cluster_snapshots,
     kmeans_assign,
 )
+from panelscope.operators.density import grid_density_clusters
 from panelscope.plans.base import clean_base
 
 FIT = ["k", "date"]
@@ -126,3 +127,22 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         rows = per_fit if rows is None else rows.unionByName(per_fit)
     return rows.select("k", "date", "points", "clusters", "cost")
+
+
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Burden points of the first and last report day clustered by density.
+
+    Unlike k-means, density clustering leaves outlying locations as noise
+    (cluster -1) instead of forcing them into a cluster.  Output:
+    ``date, location, continent, x, y, cluster, core``.
+    """
+    clean = clean_base(spark, data_dir)
+    ends = clean.where(is_reported(BURDEN_Y)).agg(F.min("date"), F.max("date")).first()
+    pts = burden_points(clean)
+    if ends[0] is not None:
+        pts = pts.where(F.col("date").isin(ends[0], ends[1]))
+    else:
+        pts = pts.limit(0)
+    return grid_density_clusters(pts, ["date"]).select(
+        "date", "location", "continent", "x", "y", "cluster", "core"
+    )

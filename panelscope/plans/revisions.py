@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
+from pyspark.storagelevel import StorageLevel
 
 from panelscope.operators.revisions import (
     CELL,
@@ -123,7 +124,10 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     if applied is not None:
         feed = feed.where(F.col("update_id") > F.lit(applied))
     kp = keyed(spark, data_dir)
-    checked = validate_feed(dedupe_feed(feed), kp.panel.select("iso_code"))
+    # Validation feeds both the quarantine and the winners; keep it once.
+    checked = validate_feed(dedupe_feed(feed), kp.panel.select("iso_code")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     new_version = version + 1
 
     checked.where(F.col("reason").isNotNull()).select(
@@ -136,12 +140,13 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         batch = merge_winners(previous, batch)
     batch.write.mode("overwrite").parquet(f"{root}/winners/version={new_version}")
 
-    max_id = feed.agg(F.max("update_id")).first()[0]
+    max_id = checked.agg(F.max("update_id")).first()[0]
     spark.createDataFrame(
         [(new_version, max_id if max_id is not None else applied)],
         "version int, max_update_id long",
     ).coalesce(1).write.mode("overwrite").parquet(f"{root}/progress/v={new_version}")
 
+    checked.unpersist()
     winners = spark.read.schema(WINNERS_SCHEMA).parquet(f"{root}/winners/version={new_version}")
     refreshed = apply_winners(kp.panel, winners)
     write_partitioned(refreshed, f"{root}/panel", dynamic=False)

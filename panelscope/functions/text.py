@@ -25,3 +25,15 @@ def join_names(names: Column | str, sep: str = ", ") -> Column:
     """Joins an array of names sorted by code point; empty string for none."""
     c = F.col(names) if isinstance(names, str) else names
     return F.coalesce(F.array_join(F.array_sort(c), sep), F.lit(""))
+
+
+def format_metric(value: Column | str, digits: int = 2, percent: bool = False) -> Column:
+    """Renders a number with fixed decimals, optionally times 100 with '%'.
+
+    The value is rounded half away from zero before formatting, so the text
+    never depends on how the formatter breaks ties.
+    """
+    c = F.col(value) if isinstance(value, str) else value
+    scaled = c * F.lit(100.0) if percent else c
+    text = F.format_string(f"%.{digits}f", F.round(scaled, digits))
+    return F.concat(text, F.lit("%")) if percent else text

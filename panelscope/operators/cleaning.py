@@ -102,3 +102,20 @@ def per_capita(
 def dedupe(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Keeps one row per key (any one of its rows)."""
     return df.dropDuplicates(list(keys))
+
+
+def snapshot(df: DataFrame, at: str = "last", spec: PanelSpec = PANEL) -> DataFrame:
+    """Rows of the first date, the last date, or both (``at`` = 'first',
+    'last' or 'both'); the end dates enter as scalar subqueries."""
+    first = df.agg(F.min(spec.date)).scalar()
+    last = df.agg(F.max(spec.date)).scalar()
+    d = F.col(spec.date)
+    cond = {"first": d == first, "last": d == last, "both": (d == first) | (d == last)}[at]
+    return df.where(cond)
+
+
+def preview(df: DataFrame, cols: Iterable[str], n: int = 5, order_by: Iterable[str] = ()) -> DataFrame:
+    """A bounded set of rows for display: optional order, then ``limit``."""
+    order_by = list(order_by)
+    out = df.orderBy(*order_by) if order_by else df
+    return out.select(*cols).limit(n)

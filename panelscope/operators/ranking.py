@@ -55,17 +55,21 @@ def previous_board_dates(board: DataFrame, spec: PanelSpec = PANEL) -> DataFrame
     )
 
 
-def board_changes(board: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
+def board_changes(board: DataFrame, include_last: bool = True, spec: PanelSpec = PANEL) -> DataFrame:
     """Who entered and who left each board since the previous board date.
 
     Output ``date, change, entity``.  The first board date gives no row, and
-    a change of rank alone gives no row.
+    a change of rank alone gives no row.  ``include_last=False`` leaves out
+    the changes of the last board date.  The per-date member sets hold at
+    most k names and the window runs over one row per board date.
     """
     members = board.groupBy(spec.date).agg(F.collect_set(spec.entity).alias("members"))
     w = Window.orderBy(spec.date)
     with_prev = members.withColumn("previous", F.lag("members").over(w)).where(
         F.col("previous").isNotNull()
     )
+    if not include_last:
+        with_prev = with_prev.where(F.col(spec.date) < board.agg(F.max(spec.date)).scalar())
     entered = with_prev.select(
         spec.date, F.lit(ENTERED).alias("change"),
         F.explode(F.array_except("members", "previous")).alias(spec.entity),

@@ -9,6 +9,7 @@ filter into the same scan the analysis needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelscope.operators.cleaning import date_range, fill_labels, fill_measures
 from panelscope.operators.keyed import KeyedPanel, keyed_panel
@@ -28,9 +29,26 @@ def keyed(spark: SparkSession, data_dir: str) -> KeyedPanel:
     return keyed_panel(read_country_days(spark, data_dir))
 
 
+def raw_window(raw: DataFrame, start=STUDY_START, end=STUDY_END) -> DataFrame:
+    """Delivered rows whose report-day text lies in the window.
+
+    A valid report day is exact ``yyyy-MM-dd`` text, whose string order is
+    date order, and all rows of a (location, date) key share that text, so
+    this filter keeps or drops whole keys and changes no keyed row inside the
+    window.  Being a plain comparison on a stored column, it is pushed into
+    the Parquet scan and the keying shuffle carries only the window's rows.
+    """
+    return raw.where(F.col("date").between(start.isoformat(), end.isoformat()))
+
+
+def window_keyed(spark: SparkSession, data_dir: str) -> KeyedPanel:
+    """The keyed panel and quarantine of the study window only."""
+    return keyed_panel(raw_window(read_country_days(spark, data_dir)))
+
+
 def window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed-panel rows inside the study window, not filled."""
-    return date_range(keyed(spark, data_dir).panel, STUDY_START, STUDY_END)
+    return date_range(window_keyed(spark, data_dir).panel, STUDY_START, STUDY_END)
 
 
 def clean_from_keyed(panel: DataFrame) -> DataFrame:
@@ -40,13 +58,11 @@ def clean_from_keyed(panel: DataFrame) -> DataFrame:
 
 def clean_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel without the outlier flag (what later analyses read)."""
-    return clean_from_keyed(keyed(spark, data_dir).panel)
+    return clean_from_keyed(window_keyed(spark, data_dir).panel)
 
 
 def countries(df: DataFrame) -> DataFrame:
     """Rows of real locations: roll-ups carry the filled continent 'OWID'."""
-    from pyspark.sql import functions as F
-
     return df.where(F.col("continent") != ROLLUP_CONTINENT)
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelscope.functions.dates import strict_date
-from panelscope.operators.cleaning import date_range, is_reported
+from panelscope.operators.cleaning import is_reported
 from panelscope.operators.outliers import approx_quantiles, flag_outliers, iqr_bounds, outlier_rows
 from panelscope.operators.profile import distinct_values, duplicate_keys as _duplicate_keys
 from panelscope.operators.profile import null_profile, sorted_head as _sorted_head
@@ -15,9 +14,9 @@ from panelscope.plans.base import (
     CLEAN_PANEL_CTE,
     KEYED_PANEL_CTE,
     clean_base,
-    clean_from_keyed,
     countries,
     keyed,
+    window_rows,
 )
 from panelscope.sources.sinks import job_output, read_partitioned, write_partitioned
 from panelscope.sources.tables import read_country_days
@@ -136,7 +135,7 @@ SELECT 'tests_units', tests_units, count(*) FROM country_days GROUP BY tests_uni
 
 def sorted_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five window rows by continent (nulls first), location and date."""
-    rows = date_range(keyed(spark, data_dir).panel, STUDY_START, STUDY_END)
+    rows = window_rows(spark, data_dir)
     return _sorted_head(
         rows, "continent", 5, ["location", "date"], ["iso_code", "continent", "location", "date"]
     )
@@ -247,19 +246,3 @@ FROM clean, q
 """
 
 INGEST_PANEL_SQL = f"WITH {KEYED_PANEL_CTE}\nSELECT * FROM keyed"
-
-__all__ = [
-    "approx_continent_quantiles",
-    "approx_iqr_outliers",
-    "approx_reporting_locations",
-    "clean_from_keyed",
-    "clean_panel",
-    "dataset_overview",
-    "distinct_labels",
-    "duplicate_keys",
-    "ingest_panel",
-    "iqr_fences",
-    "iqr_outliers_all",
-    "sorted_head",
-    "strict_date",
-]

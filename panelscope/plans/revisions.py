@@ -123,9 +123,10 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_indicator_updates(spark, data_dir)
     if applied is not None:
         feed = feed.where(F.col("update_id") > F.lit(applied))
-    kp = keyed(spark, data_dir)
-    # Validation feeds both the quarantine and the winners; keep it once.
-    checked = validate_feed(dedupe_feed(feed), kp.panel.select("iso_code")).persist(
+    # The keyed panel is read by the validation, the upsert and the labels of
+    # inserted rows; the validated feed by the quarantine and the winners.
+    panel = keyed(spark, data_dir).panel.persist(StorageLevel.MEMORY_AND_DISK)
+    checked = validate_feed(dedupe_feed(feed), panel.select("iso_code")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     new_version = version + 1
@@ -148,8 +149,9 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     checked.unpersist()
     winners = spark.read.schema(WINNERS_SCHEMA).parquet(f"{root}/winners/version={new_version}")
-    refreshed = apply_winners(kp.panel, winners)
+    refreshed = apply_winners(panel, winners)
     write_partitioned(refreshed, f"{root}/panel", dynamic=False)
+    panel.unpersist()
     return read_partitioned(spark, f"{root}/panel", KEYED_PANEL_SCHEMA)
 
 

@@ -58,10 +58,10 @@ def stream_panel_ingest(
     log_path = layout.log("rows")
     log_schema = KEYED_PANEL_SCHEMA
 
-    def panel_of(dates: DataFrame | None) -> DataFrame:
+    def panel_of(dates: list | None) -> DataFrame:
         return keyed_panel(_as_raw(only_dates(read_log(spark, log_path, log_schema), dates))).panel
 
-    def conflicts_of(dates: DataFrame | None) -> DataFrame:
+    def conflicts_of(dates: list | None) -> DataFrame:
         q = keyed_panel(_as_raw(only_dates(read_log(spark, log_path, log_schema), dates))).quarantine
         return q.withColumn("date", strict_date("date"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscope.operators.cleaning import is_reported
-from panelscope.spec import PANEL, PanelSpec
+from panelscope.spec import PANEL, ROLLUP_CONTINENT, PanelSpec
 
 
 def date_spine(df: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
@@ -54,23 +54,21 @@ def series_index(df: DataFrame, metric: str, spec: PanelSpec = PANEL) -> DataFra
     )
 
 
-def complete_reporters(
-    df: DataFrame, metric: str, keep: Sequence[str] = (), spec: PanelSpec = PANEL
-) -> DataFrame:
+def complete_reporters(df: DataFrame, metric: str, spec: PanelSpec = PANEL) -> DataFrame:
     """Entities that report ``metric`` on every report date.
 
     Report dates are taken over all rows of ``df``.  An entity is complete
     when the number of distinct report dates it reports on equals the number
     of report dates (relational division by counting).  Output:
-    ``entity, keep..., reports``; empty when there are no report dates.
+    ``entity, group, reports`` with the entity's group from
+    :func:`entity_groups`; empty when there are no report dates.
     """
-    reports = df.where(is_reported(metric)).select(spec.entity, *keep, spec.date)
+    reports = df.where(is_reported(metric)).select(spec.entity, spec.date)
     n_dates = reports.agg(F.count_distinct(spec.date)).scalar()
-    per_entity = reports.groupBy(spec.entity, *keep).agg(
-        F.count_distinct(spec.date).alias("reports")
-    )
-    return per_entity.where(F.col("reports") == n_dates).select(
-        spec.entity, *keep, F.col("reports").cast("long").alias("reports")
+    per_entity = reports.groupBy(spec.entity).agg(F.count_distinct(spec.date).alias("reports"))
+    complete = per_entity.where(F.col("reports") == n_dates)
+    return complete.join(entity_groups(df, spec), spec.entity).select(
+        spec.entity, spec.group, F.col("reports").cast("long").alias("reports")
     )
 
 
@@ -104,3 +102,16 @@ def align_series(df: DataFrame, metric: str, entities: Sequence[str], spec: Pane
         .pivot(spec.entity, list(entities))
         .agg(F.first(metric))
     )
+
+
+def entity_groups(df: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
+    """One group label per entity: its real group where any row has one.
+
+    Rows whose group label was missing carry the roll-up fill value; a
+    location with such rows still belongs to the group its other rows name.
+    Entities with only filled labels keep the roll-up value.
+    """
+    real = F.when(F.col(spec.group) != ROLLUP_CONTINENT, F.col(spec.group))
+    return df.groupBy(spec.entity).agg(
+        F.coalesce(F.max(real), F.lit(ROLLUP_CONTINENT)).alias(spec.group)
+    )

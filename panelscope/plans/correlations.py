@@ -29,7 +29,7 @@ def comovement_pairs(clean: DataFrame, continent: str | None = None) -> DataFram
     """Pearson r between the excess-mortality series of every pair of complete
     reporters (report dates taken over all continents), optionally of one
     continent only."""
-    members = complete_reporters(clean, EXCESS, keep=["continent"])
+    members = complete_reporters(clean, EXCESS)
     if continent is not None:
         members = members.where(F.col("continent") == continent)
     n_members = members.count()
@@ -45,8 +45,13 @@ def regional_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pairs_sql(member_filter: str) -> str:
     return f"""{CLEAN_PANEL_CTE},
 reports AS (SELECT * FROM clean WHERE excess_mortality <> 0),
+location_continent AS (
+  SELECT location, coalesce(max(continent) FILTER (WHERE continent <> 'OWID'), 'OWID') AS continent
+  FROM clean GROUP BY location
+),
 members AS (
-  SELECT location FROM reports WHERE {member_filter} GROUP BY location
+  SELECT location FROM reports JOIN location_continent lc USING (location) WHERE {member_filter}
+  GROUP BY location
   HAVING count(DISTINCT date) = (SELECT count(DISTINCT date) FROM reports)
 ),
 s AS (SELECT location, date, excess_mortality AS v FROM reports WHERE location IN (SELECT location FROM members)),
@@ -58,7 +63,7 @@ pairs AS (
 )"""
 
 
-REGIONAL_COMOVEMENT_SQL = "WITH " + _pairs_sql("continent = 'Europe'") + "\nSELECT * FROM pairs"
+REGIONAL_COMOVEMENT_SQL = "WITH " + _pairs_sql("lc.continent = 'Europe'") + "\nSELECT * FROM pairs"
 
 
 def bordering_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def bordering_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     return bordering_pairs(pairs, codes, read_borders(spark, data_dir))
 
 
-BORDERING_COMOVEMENT_SQL = "WITH " + _pairs_sql("continent = 'Europe'") + """,
+BORDERING_COMOVEMENT_SQL = "WITH " + _pairs_sql("lc.continent = 'Europe'") + """,
 codes AS (SELECT DISTINCT location, iso_code FROM clean),
 b AS (SELECT DISTINCT least(iso_a, iso_b) AS c1, greatest(iso_a, iso_b) AS c2 FROM borders)
 SELECT DISTINCT p.entity_a, p.entity_b, p.r FROM pairs p

@@ -72,15 +72,20 @@ FROM clean WHERE excess_mortality <> 0"""
 
 def complete_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations reporting excess mortality on every report date, by continent."""
-    out = _complete_reporters(clean_base(spark, data_dir), EXCESS, keep=["continent"])
+    out = _complete_reporters(clean_base(spark, data_dir), EXCESS)
     return out.select("continent", "location", "reports")
 
 
 COMPLETE_REPORTERS_CTE = f"""{CLEAN_PANEL_CTE},
 reports AS (SELECT * FROM clean WHERE excess_mortality <> 0),
+location_continent AS (
+  SELECT location, coalesce(max(continent) FILTER (WHERE continent <> 'OWID'), 'OWID') AS continent
+  FROM clean GROUP BY location
+),
 members AS (
-  SELECT continent, location, count(DISTINCT date) AS reports FROM reports GROUP BY continent, location
-  HAVING count(DISTINCT date) = (SELECT count(DISTINCT date) FROM reports)
+  SELECT lc.continent, r.location, count(DISTINCT r.date) AS reports
+  FROM reports r JOIN location_continent lc USING (location) GROUP BY lc.continent, r.location
+  HAVING count(DISTINCT r.date) = (SELECT count(DISTINCT date) FROM reports)
 )"""
 
 COMPLETE_REPORTERS_SQL = f"WITH {COMPLETE_REPORTERS_CTE}\nSELECT continent, location, reports FROM members"
@@ -90,10 +95,7 @@ def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Europe's complete reporters side by side: a row per report date and a
     column per location, holding its excess mortality."""
     clean = clean_base(spark, data_dir)
-    europe = clean.where(F.col("continent") == "Europe")
-    members = _complete_reporters(clean, EXCESS, keep=["continent"]).where(
-        F.col("continent") == "Europe"
-    )
+    members = _complete_reporters(clean, EXCESS).where(F.col("continent") == "Europe")
     names = [
         r["location"]
         for r in members.select("location").orderBy("location").limit(MAX_ALIGNED_COLUMNS + 1).collect()
@@ -103,5 +105,5 @@ def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
             f"more than {MAX_ALIGNED_COLUMNS} complete reporters; use the long form "
             "(operators.series.entity_series) instead of one column per location"
         )
-    rows = europe.where(is_reported(EXCESS))
+    rows = clean.where(is_reported(EXCESS))
     return align_series(rows, EXCESS, names).orderBy("date")

@@ -87,18 +87,21 @@ SERIES = {
 @pytest.fixture()
 def series_table(spark):
     rows = [
-        (loc, D(2021, 1, 1 + i), float(v))
+        (loc, "Europe" if i else "OWID", D(2021, 1, 1 + i), float(v))
         for loc, vals in SERIES.items()
         for i, v in enumerate(vals)
     ]
-    return spark.createDataFrame(rows, "location string, date date, x double")
+    return spark.createDataFrame(rows, "location string, continent string, date date, x double")
 
 
 @pytest.mark.parametrize("block_size", [1, 2, 512])
 def test_pair_correlations_blocked(spark, series_table, block_size):
     shuffled = series_table.repartition(5)
     members = complete_reporters(shuffled, "x")
-    assert sorted(r.location for r in members.collect()) == ["A", "B", "C", "D", "K"]
+    # The first day's rows lack a continent; each location still counts as European.
+    assert sorted((r.location, r.continent) for r in members.collect()) == [
+        (c, "Europe") for c in ["A", "B", "C", "D", "K"]
+    ]
     pairs = pair_correlations(entity_series(shuffled, members, "x"), 5, block_size=block_size)
     got = {(r.entity_a, r.entity_b): r.r for r in pairs.collect()}
     assert len(got) == 10

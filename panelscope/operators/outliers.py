@@ -1,22 +1,29 @@
 """Inter-quartile-range fences and outlier flags.
 
 Quartiles are discrete: Qp is the smallest value with at least a fraction p
-of the rows at or below it.  The exact form uses ``percentile_disc``, whose
-partial aggregates are value counts merged across partitions; the state
-grows with the number of distinct values, so very large inputs should use
-the estimated form, ``percentile_approx``, whose rank error is bounded by
-``n / accuracy``.
-
-Fences of several columns are computed in one pass: the columns are
-unpivoted to (feature, value) and grouped by feature, so each feature's
-quantiles are merged by its own task.
+of the rows at or below it, i.e. the value at rank ceil(p * n).
+
+Exact quantiles are found by selection, never by holding all values of a
+column in one task:
+
+1. one ``percentile_approx`` pass (rank error at most n / accuracy) gives,
+   for each target p, a bracket [lo, hi] of estimates at p -/+ 3 / accuracy,
+   which therefore contains the exact quantile;
+2. one grouped count over the rows tallies, per target, the rows below the
+   bracket and each distinct value inside it (map-side partial aggregation
+   collapses repeated values such as the many zeros of a sparse measure);
+3. a window over the few values inside each bracket picks the first value
+   whose cumulative count reaches rank ceil(p * n).
+
+The estimated form stops after step 1 (``relative_error > 0``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscope.spec import IQR_ALPHA
@@ -35,6 +42,73 @@ def _fences(q: DataFrame, alpha: float) -> DataFrame:
     )
 
 
+def exact_quantiles(
+    df: DataFrame,
+    features: Sequence[str],
+    probs: Sequence[float],
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """Exact discrete quantiles: one row per (feature, p) with ``value``.
+
+    Nulls are ignored; features without values give no row.
+    """
+    features = list(features)
+    margin = 3.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, q)) for p in probs for q in (p - margin, p + margin)})
+    long = (
+        df.select(*features)
+        .unpivot([], features, "feature", "value")
+        .where(F.col("value").isNotNull())
+    )
+    sketch = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", edges, accuracy).alias("q"),
+    )
+    # One row per (feature, p): the bracket and the target rank.  The rank is
+    # computed in decimal so that p * n is not rounded up by binary floats.
+    targets = sketch.select(
+        "feature",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(float(p)).alias("p"),
+                        F.col("q")[edges.index(min(1.0, max(0.0, p - margin)))].alias("lo"),
+                        F.col("q")[edges.index(min(1.0, max(0.0, p + margin)))].alias("hi"),
+                        F.ceil(F.lit(Decimal(repr(float(p)))) * F.col("n")).cast("long").alias("rank"),
+                    )
+                    for p in probs
+                ]
+            )
+        ).alias("t"),
+    ).select("feature", "t.*")
+    # targets has len(features) * len(probs) rows: a bound set by the caller.
+    tally = (
+        long.join(F.broadcast(targets), "feature")
+        .select(
+            "feature", "p", "rank",
+            (F.col("value") < F.col("lo")).alias("below"),
+            F.when(F.col("value").between(F.col("lo"), F.col("hi")), F.col("value")).alias("inside"),
+        )
+        .where(F.col("below") | F.col("inside").isNotNull())
+        .groupBy("feature", "p", "rank", "below", "inside")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    below = tally.where(F.col("below")).groupBy("feature", "p").agg(F.sum("c").alias("before"))
+    inside = tally.where(F.col("inside").isNotNull())
+    running = Window.partitionBy("feature", "p").orderBy("inside").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cumulative = inside.join(below, ["feature", "p"], "left").withColumn(
+        "reach", F.coalesce("before", F.lit(0)) + F.sum("c").over(running)
+    )
+    return (
+        cumulative.where(F.col("reach") >= F.col("rank"))
+        .groupBy("feature", "p")
+        .agg(F.min("inside").alias("value"))
+    )
+
+
 def iqr_bounds(
     df: DataFrame,
     features: Sequence[str],
@@ -47,12 +121,14 @@ def iqr_bounds(
     uses ``percentile_approx`` with accuracy ``1 / relative_error``.
     """
     features = [features] if isinstance(features, str) else list(features)
-    long = df.select(*features).unpivot([], features, "feature", "value")
     if relative_error <= 0:
-        q1 = F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY value)")
-        q3 = F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY value)")
-        q = long.groupBy("feature").agg(q1.alias("q1"), q3.alias("q3"))
+        qs = exact_quantiles(df, features, [0.25, 0.75])
+        q = qs.groupBy("feature").agg(
+            F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
+            F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
+        )
     else:
+        long = df.select(*features).unpivot([], features, "feature", "value")
         accuracy = max(1, int(round(1.0 / relative_error)))
         qs = F.percentile_approx("value", [0.25, 0.75], accuracy)
         q = (

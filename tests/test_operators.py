@@ -226,3 +226,32 @@ def test_keyed_panel_accounts_for_every_row(spark):
     ]
     represented = kp.panel.count() + 1 + 1  # one extra copy each for A and C
     assert represented + sum(r.copies for r in q) == len(rows)
+
+
+def test_exact_quantiles_match_direct_selection(spark):
+    import math
+    import random
+    from decimal import Decimal
+
+    from panelscope.operators.outliers import exact_quantiles
+
+    rng = random.Random(7)
+    probs = [0.01, 0.25, 0.5, 0.75, 0.9, 0.99]
+    cases = {
+        "one": [3.0],
+        "two": [2.0, 1.0],
+        "ties": [0.0] * 60 + [rng.choice([-1.0, 1.0, 2.0]) for _ in range(40)],
+        "spread": [rng.uniform(-1e6, 1e6) for _ in range(997)],
+        "steps": [float(i // 7) for i in range(500)],
+    }
+    rows = [(i, name, v) for name, vals in cases.items() for i, v in enumerate(vals)]
+    wide = spark.createDataFrame(rows, "i int, name string, v double")
+    for name, vals in cases.items():
+        got = {
+            r.p: r.value
+            for r in exact_quantiles(wide.where(F.col("name") == name).repartition(3), ["v"], probs, accuracy=50).collect()
+        }
+        ordered = sorted(vals)
+        for p in probs:
+            rank = math.ceil(Decimal(repr(p)) * len(vals))
+            assert got[p] == ordered[max(rank, 1) - 1], (name, p)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from panelscope.operators.cleaning import is_reported
-from panelscope.operators.outliers import approx_quantiles, flag_outliers, iqr_bounds, outlier_rows
+from panelscope.operators.outliers import approx_quantiles, iqr_bounds, outlier_rows
 from panelscope.operators.profile import distinct_values, duplicate_keys as _duplicate_keys
 from panelscope.operators.profile import null_profile, sorted_head as _sorted_head
 from panelscope.plans.base import (
@@ -32,6 +33,11 @@ from panelscope.spec import (
 CLEAN_PANEL_SCHEMA = T.StructType(
     list(KEYED_PANEL_SCHEMA.fields) + [T.StructField("new_cases_outlier", T.BooleanType(), True)]
 )
+# One row per feature of the fence table (bounded by the number of columns).
+FENCES_SCHEMA = T.StructType(
+    [T.StructField("feature", T.StringType(), True)]
+    + [T.StructField(c, T.DoubleType(), True) for c in ("q1", "q3", "lower", "upper")]
+)
 QUARANTINE_SCHEMA = T.StructType(
     list(RAW_PANEL_SCHEMA.fields)
     + [T.StructField("reason", T.StringType(), True), T.StructField("copies", T.LongType(), True)]
@@ -65,12 +71,21 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     Checks that no null or NaN remains and that (location, date) is unique in
     one aggregate before writing; outliers are flagged, never removed.
     """
-    base = clean_base(spark, data_dir)
-    fences = iqr_bounds(base, ["new_cases"])
-    flagged = flag_outliers(base, "new_cases", fences)
+    base = clean_base(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    # The fences are one row of two numbers; fixing them first makes the flag
+    # a plain projection for both the check and the write.
+    fence = iqr_bounds(base, ["new_cases"]).first()
+    v = F.col("new_cases")
+    flagged = base.withColumn(
+        "new_cases_outlier",
+        F.coalesce((v < F.lit(fence["lower"])) | (v > F.lit(fence["upper"])), F.lit(False))
+        if fence is not None
+        else F.lit(False),
+    )
     check_clean(flagged)
     path = job_output(spark, "clean_panel", data_dir)
     write_partitioned(flagged, path, dynamic=False)
+    base.unpersist()
     return read_partitioned(spark, path, CLEAN_PANEL_SCHEMA)
 
 
@@ -152,7 +167,8 @@ ORDER BY continent ASC NULLS FIRST, location, date LIMIT 5
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, fences and outlier counts of every double column."""
     base = clean_base(spark, data_dir)
-    fences = iqr_bounds(base, MEASURE_COLUMNS)
+    # Twenty rows, one per measure: fixed before counting the rows outside.
+    fences = spark.createDataFrame(iqr_bounds(base, MEASURE_COLUMNS).collect(), FENCES_SCHEMA)
     outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
     counts = (
         base.select(*MEASURE_COLUMNS)
@@ -182,7 +198,7 @@ IQR_FENCES_SQL = f"WITH {CLEAN_PANEL_CTE}\n" + "\nUNION ALL".join(
 def iqr_outliers_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (location, date, feature) outside that feature's fences."""
     base = clean_base(spark, data_dir)
-    fences = iqr_bounds(base, MEASURE_COLUMNS)
+    fences = spark.createDataFrame(iqr_bounds(base, MEASURE_COLUMNS).collect(), FENCES_SCHEMA)
     return outlier_rows(base, MEASURE_COLUMNS, fences, ["location", "date"])
 
 

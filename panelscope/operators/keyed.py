@@ -7,10 +7,11 @@ is quarantined whole, together with rows whose report day is not a valid
 ``yyyy-MM-dd`` date.  Every input row ends up either in the keyed panel or in
 the quarantine (the quarantine keeps a ``copies`` count per distinct row).
 
-Plan shape: a single hash exchange on (location, date).  The exact-repeat
-aggregate groups on all columns and the version count is a window on the
-key; both are satisfied by that one partitioning, so the keyed panel costs
-one shuffle however many columns the panel has.
+Plan shape: exact repeats are collapsed by an aggregate on all columns,
+whose partial (map-side) step merges the copies held by each task before
+the shuffle, so even a row repeated across a third of the input reaches the
+exchange once per map task.  The version count is then a window on the key
+over the distinct rows only.
 """
 
 from __future__ import annotations
@@ -49,12 +50,10 @@ def keyed_panel(raw: DataFrame, spec: PanelSpec = PANEL) -> KeyedPanel:
         .withColumn("copies", F.lit(1).cast("long"))
     )
 
-    # One exchange on the key; grouping on all columns (null = null and
-    # NaN = NaN in Spark grouping) and the per-key window reuse it.
+    # Grouping on all columns treats null = null and NaN = NaN.
     distinct_rows = (
         parsed.where(F.col("_day").isNotNull())
         .drop("_day")
-        .repartition(spec.entity, spec.date)
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn(

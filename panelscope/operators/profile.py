@@ -61,13 +61,13 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str] | None = None, spec: Panel
     """Keys delivered more than once: ``keys..., copies, versions``.
 
     ``copies`` counts the key's rows and ``versions`` its distinct rows (all
-    columns compared, null = null, NaN = NaN).  One exchange on the key serves
-    both the all-column and the per-key aggregate.
+    columns compared, null = null, NaN = NaN).  Both steps are aggregates
+    with map-side combining, so a heavily repeated row or key is merged
+    before each shuffle.
     """
     keys = list(keys or spec.key)
     return (
-        df.repartition(*keys)
-        .groupBy(*df.columns)
+        df.groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy(*keys)
         .agg(

@@ -65,6 +65,30 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed(spark, data_dir).quarantine
 
 
+def panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows kept out of the keyed panel: one row per distinct
+    quarantined row with ``reason`` ('bad_date' or 'conflicting_key') and
+    ``copies``, the number of delivered rows it stands for.  Together with
+    the keyed panel it accounts for every delivered row."""
+    q = keyed(spark, data_dir).quarantine
+    return q.groupBy(*q.columns[:-1]).agg(F.sum("copies").cast("long").alias("copies"))
+
+
+PANEL_QUARANTINE_SQL = f"""WITH parsed AS (
+  SELECT {", ".join(PANEL_COLUMNS)},
+    CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(date, '%Y-%m-%d') END AS d
+  FROM country_days
+),
+bad AS (SELECT {", ".join(PANEL_COLUMNS)}, 'bad_date' AS reason, count(*) AS copies FROM parsed WHERE d IS NULL GROUP BY ALL),
+distinct_rows AS (SELECT {", ".join(PANEL_COLUMNS)}, count(*) AS copies FROM parsed WHERE d IS NOT NULL GROUP BY ALL),
+conflicts AS (
+  SELECT {", ".join(PANEL_COLUMNS)}, 'conflicting_key' AS reason, copies FROM (
+    SELECT *, count(*) OVER (PARTITION BY location, date) AS n_versions FROM distinct_rows
+  ) WHERE n_versions > 1
+)
+SELECT * FROM bad UNION ALL SELECT * FROM conflicts"""
+
+
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study window, filled labels and measures, and the new_cases outlier flag.
 

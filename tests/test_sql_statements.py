@@ -14,6 +14,7 @@ TABLES = ["country_days", "indicator_updates", "boundaries", "borders"]
 # (module under panelscope.plans, analysis function, SQL constant)
 CASES = [
     ("panel", "ingest_panel", "INGEST_PANEL_SQL"),
+    ("panel", "panel_quarantine", "PANEL_QUARANTINE_SQL"),
     ("panel", "dataset_overview", "DATASET_OVERVIEW_SQL"),
     ("panel", "clean_panel", "CLEAN_PANEL_SQL"),
     ("panel", "duplicate_keys", "DUPLICATE_KEYS_SQL"),

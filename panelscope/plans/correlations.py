@@ -16,6 +16,7 @@ from panelscope.operators.correlation import (
 )
 from panelscope.operators.series import complete_reporters, entity_series
 from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base
+from panelscope.session import cut_lineage
 from panelscope.sources.tables import read_borders
 from panelscope.spec import CORRELATION_EXCLUDED_LOCATIONS
 
@@ -32,8 +33,10 @@ def comovement_pairs(clean: DataFrame, continent: str | None = None) -> DataFram
     members = complete_reporters(clean, EXCESS)
     if continent is not None:
         members = members.where(F.col("continent") == continent)
-    n_members = members.count()
-    series = entity_series(clean, members, EXCESS)
+    # One short array per member, checkpointed in the shared folder so that
+    # counting the members and both sides of the block join read it once.
+    series = cut_lineage(entity_series(clean, members, EXCESS))
+    n_members = series.count()
     return pair_correlations(series, n_members)
 
 

@@ -13,6 +13,7 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 OUTPUT_DIR_CONF = "panelscope.output.dir"
 
@@ -51,7 +52,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     so that a lost executor recomputes from the checkpoint, not from the scan.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without the cache, writing the checkpoint would compute the plan twice.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def run_id() -> str:

@@ -20,8 +20,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
+from panelscope.session import cut_lineage
 from panelscope.spec import PANEL, PanelSpec
 
 MAX_ITER = 300
@@ -34,10 +34,22 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features")
 
 
 def kmeans_assign(
-    points: DataFrame, k: int, features: Sequence[str] = ("x", "y"), seed: int = SEED
+    points: DataFrame,
+    k: int,
+    features: Sequence[str] = ("x", "y"),
+    seed: int = SEED,
+    checkpoint: bool = True,
 ) -> DataFrame:
-    """Fits k-means on ``points`` and adds the raw ``prediction`` column."""
-    data = assemble_features(points, features).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fits k-means on ``points`` and adds the raw ``prediction`` column.
+
+    The points are checkpointed in the shared folder first: the fit and the
+    assignment then read them, not the plan that produced them, and MLlib
+    caches its own vectors only while it trains.  Pass ``checkpoint=False``
+    for points that are already materialised.
+    """
+    data = assemble_features(points, features)
+    if checkpoint:
+        data = cut_lineage(data)
     model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=0.0, featuresCol="features").fit(data)
     assigned = model.transform(data).drop("features")
     return assigned

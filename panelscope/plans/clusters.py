@@ -21,6 +21,7 @@ from panelscope.operators.clustering import (
 )
 from panelscope.operators.density import grid_density_clusters
 from panelscope.plans.base import clean_base
+from panelscope.session import cut_lineage
 
 FIT = ["k", "date"]
 BURDEN_X = "total_cases_per_million"
@@ -116,10 +117,11 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     clean = clean_base(spark, data_dir)
     last = clean.where(is_reported(BURDEN_Y)).agg(F.max("date")).first()[0]
-    pts = burden_points(clean).where(F.col("date") == F.lit(last).cast("date"))
+    # Seven fits read the same points: materialise them once.
+    pts = cut_lineage(burden_points(clean).where(F.col("date") == F.lit(last).cast("date")))
     rows = None
     for k in ELBOW_KS:
-        a = kmeans_assign(pts, k).withColumn("k", F.lit(k).cast("int")).withColumnRenamed("prediction", "cluster")
+        a = kmeans_assign(pts, k, checkpoint=False).withColumn("k", F.lit(k).cast("int")).withColumnRenamed("prediction", "cluster")
         per_fit = cluster_centroids(a, FIT).groupBy(*FIT).agg(
             F.sum("size").cast("long").alias("points"),
             F.count(F.lit(1)).cast("int").alias("clusters"),

@@ -33,9 +33,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the on-disk layout of job outputs and stream state.  Bumped when
+# a change makes earlier state unreadable or different in meaning, so a new
+# release never resumes from state it does not understand.
+LAYOUT_VERSION = "layout-1"
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A stable path under the shared folder, e.g. for a named job's output."""
-    return posixpath.join(shared_root(spark), "panelscope", *parts)
+    return posixpath.join(shared_root(spark), "panelscope", LAYOUT_VERSION, *parts)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -85,3 +85,24 @@ def test_panel_ingest_stream_in_batches_with_restart(spark, sf0001, scratch):
     quarantined = ingest.stream_quarantine(spark, root).agg({"copies": "sum"}).first()[0]
     batch_q = panel.ingest_quarantine(spark, sf0001).agg({"copies": "sum"}).first()[0]
     assert quarantined == batch_q
+
+
+@pytest.mark.parametrize(
+    "job,statement",
+    [
+        ("stream_daily_hospital_totals", "STREAM_DAILY_HOSPITAL_TOTALS_SQL"),
+        ("stream_mortality_leaderboard", "STREAM_MORTALITY_LEADERBOARD_SQL"),
+    ],
+)
+def test_stream_tables_match_sql(spark, sf001, scratch, job, statement):
+    import duckdb
+
+    from panelscope.streaming import statements
+
+    got = getattr(updates, job)(spark, sf001, root=os.path.join(scratch, "job")).collect()
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ["country_days", "indicator_updates"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    want = con.execute(getattr(statements, statement)).fetchall()
+    assert sorted_rows(got) == sorted_rows(want)

@@ -104,3 +104,24 @@ def period_change(
         F.min_by(value, spec.date).alias("first_value"),
         F.max_by(value, spec.date).alias("last_value"),
     ).withColumn("pct_change", safe_pct_change("first_value", "last_value"))
+
+
+def divergence_from_mean(
+    rows: DataFrame, means: DataFrame, cols: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """Per row and column: ``value``, ``mean``, ``divergence`` =
+    100 * (value - mean) / mean (null when the mean is 0 or null) and
+    ``above_mean``.
+
+    ``means`` has one row per column (``feature, mean``), a size set by the
+    column list, so it is broadcast to the unpivoted rows.
+    """
+    long = rows.select(*keep, *cols).unpivot(list(keep), list(cols), "feature", "value")
+    divergence = F.when(
+        F.col("mean") != 0, F.try_divide((F.col("value") - F.col("mean")) * F.lit(100.0), F.col("mean"))
+    )
+    return (
+        long.join(F.broadcast(means.select("feature", "mean")), "feature")
+        .withColumn("divergence", divergence)
+        .withColumn("above_mean", F.col("value") > F.col("mean"))
+    )

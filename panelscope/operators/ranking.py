@@ -108,3 +108,35 @@ def rank_movement(board: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
         spec.date, spec.entity, "rank", "previous_rank",
         (F.col("previous_rank") - F.col("rank")).alias("movement"),
     )
+
+
+def extreme_entities(
+    df: DataFrame,
+    metric: str,
+    require: Sequence[str] = (),
+    n: int = 5,
+    keep: Sequence[str] = (),
+    spec: PanelSpec = PANEL,
+) -> DataFrame:
+    """The n highest and n lowest rows by ``metric`` among rows whose
+    ``require`` columns are all reported; ties by entity.
+
+    Output ``list`` ('highest' / 'lowest'), ``rank`` 1..n, the entity,
+    ``metric`` and ``keep`` columns.  Each list is an ``orderBy`` + ``limit``
+    (a per-partition top-n), ranked after the limit on n rows only.
+    """
+    from panelscope.operators.cleaning import reported
+
+    candidates = reported(df, require)
+
+    def one(name: str, ascending: bool) -> DataFrame:
+        m = F.col(metric).asc() if ascending else F.col(metric).desc()
+        order = [m, F.col(spec.entity).asc()]
+        top = candidates.orderBy(*order).limit(n)
+        return top.select(
+            F.lit(name).alias("list"),
+            F.row_number().over(Window.orderBy(*order)).alias("rank"),
+            spec.entity, metric, *keep,
+        )
+
+    return one("highest", False).unionByName(one("lowest", True))

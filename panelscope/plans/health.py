@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscope.functions.text import signed_percent_label
-from panelscope.operators.aggregates import reported_means
-from panelscope.operators.cleaning import reported
+from panelscope.operators.aggregates import divergence_from_mean, reported_means
+from panelscope.operators.ranking import extreme_entities
 from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base
 from panelscope.spec import HEALTH_FEATURES
 
@@ -38,38 +38,18 @@ means AS ({_HEALTH_MEANS_SQL})"""
 HEALTH_RISK_MEANS_SQL = f"WITH {HEALTH_SNAPSHOT_CTE}\nSELECT * FROM means"
 
 
-def _ranked(candidates: DataFrame, name: str, ascending: bool) -> DataFrame:
-    metric = F.col(RANKED_BY).asc() if ascending else F.col(RANKED_BY).desc()
-    order = [metric, F.col("location").asc()]
-    # orderBy + limit plans a per-partition top-k; the window then runs on
-    # the PROFILE_SIZE surviving rows only.
-    top = candidates.orderBy(*order).limit(PROFILE_SIZE)
-    return top.select(
-        F.lit(name).alias("list"),
-        F.row_number().over(Window.orderBy(*order)).alias("rank"),
-        "location", RANKED_BY, *HEALTH_FEATURES,
-    )
-
-
 def health_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest and lowest cumulative excess deaths, per health
     attribute: value, mean, relative divergence and a signed label."""
     snap = last_day(clean_base(spark, data_dir))
     means = reported_means(snap, HEALTH_FEATURES)
-    candidates = reported(snap, HEALTH_FEATURES)
-    listed = _ranked(candidates, "highest", False).unionByName(_ranked(candidates, "lowest", True))
-    long = listed.unpivot(["list", "rank", "location", RANKED_BY], HEALTH_FEATURES, "feature", "value")
-    divergence = F.when(
-        F.col("mean") != 0, F.try_divide((F.col("value") - F.col("mean")) * F.lit(100.0), F.col("mean"))
+    listed = extreme_entities(snap, RANKED_BY, HEALTH_FEATURES, PROFILE_SIZE, keep=HEALTH_FEATURES)
+    compared = divergence_from_mean(
+        listed, means, HEALTH_FEATURES, ["list", "rank", "location", RANKED_BY]
     )
-    return (
-        long.join(F.broadcast(means.select("feature", "mean")), "feature")
-        .withColumn("divergence", divergence)
-        .select(
-            "list", "rank", "location", RANKED_BY, "feature", "value", "mean", "divergence",
-            (F.col("value") > F.col("mean")).alias("above_mean"),
-            signed_percent_label("divergence").alias("label"),
-        )
+    return compared.select(
+        "list", "rank", "location", RANKED_BY, "feature", "value", "mean", "divergence", "above_mean",
+        signed_percent_label("divergence").alias("label"),
     )
 
 

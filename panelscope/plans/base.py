@@ -24,8 +24,37 @@ from panelscope.spec import (
 )
 
 
+# Session setting naming a materialised keyed panel (the output folder of
+# ``ingest_panel``: ``<path>/panel`` and ``<path>/quarantine``).  When set,
+# analyses read it instead of keying the delivered file again, and a date
+# filter becomes partition pruning.
+KEYED_PANEL_CONF = "panelscope.keyed_panel.path"
+
+
+def _materialised(spark: SparkSession) -> KeyedPanel | None:
+    path = spark.conf.get(KEYED_PANEL_CONF, None)
+    if not path:
+        return None
+    from panelscope.sources.sinks import read_partitioned
+    from panelscope.spec import KEYED_PANEL_SCHEMA, RAW_PANEL_SCHEMA
+    from pyspark.sql import types as T
+
+    quarantine_schema = T.StructType(
+        list(RAW_PANEL_SCHEMA.fields)
+        + [T.StructField("reason", T.StringType(), True), T.StructField("copies", T.LongType(), True)]
+    )
+    path = path.rstrip("/")
+    return KeyedPanel(
+        read_partitioned(spark, f"{path}/panel", KEYED_PANEL_SCHEMA),
+        spark.read.schema(quarantine_schema).parquet(f"{path}/quarantine"),
+    )
+
+
 def keyed(spark: SparkSession, data_dir: str) -> KeyedPanel:
     """Keyed panel (one row per location and date) and its quarantine."""
+    stored = _materialised(spark)
+    if stored is not None:
+        return stored
     return keyed_panel(read_country_days(spark, data_dir))
 
 
@@ -43,6 +72,9 @@ def raw_window(raw: DataFrame, start=STUDY_START, end=STUDY_END) -> DataFrame:
 
 def window_keyed(spark: SparkSession, data_dir: str) -> KeyedPanel:
     """The keyed panel and quarantine of the study window only."""
+    stored = _materialised(spark)
+    if stored is not None:
+        return KeyedPanel(date_range(stored.panel, STUDY_START, STUDY_END), stored.quarantine)
     return keyed_panel(raw_window(read_country_days(spark, data_dir)))
 
 

@@ -9,6 +9,7 @@ from pyspark.storagelevel import StorageLevel
 
 from panelscope.operators.cleaning import is_reported
 from panelscope.operators.outliers import approx_quantiles, iqr_bounds, outlier_rows
+from panelscope.operators.keyed import keyed_panel
 from panelscope.operators.profile import distinct_values, duplicate_keys as _duplicate_keys
 from panelscope.operators.profile import null_profile, sorted_head as _sorted_head
 from panelscope.plans.base import (
@@ -52,7 +53,7 @@ def ingest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite, so a rerun replaces the output instead of adding to it.
     Returns the written keyed panel.
     """
-    kp = keyed(spark, data_dir)
+    kp = keyed_panel(read_country_days(spark, data_dir))
     panel_path = job_output(spark, "ingest_panel", data_dir, "panel")
     quarantine_path = job_output(spark, "ingest_panel", data_dir, "quarantine")
     write_partitioned(kp.panel, panel_path, dynamic=False)

@@ -87,3 +87,22 @@ def test_matches_sql(spark, sf001, duck, module, name, sql):
     got = getattr(mod, name)(spark, sf001).collect()
     want = duck.execute(getattr(mod, sql)).fetchall()
     assert sorted_rows(got) == sorted_rows(want)
+
+
+def test_analyses_read_a_materialised_keyed_panel(spark, sf001, capsys):
+    from panelscope.plans import leaderboards, panel
+    from panelscope.plans.base import KEYED_PANEL_CONF
+    from panelscope.sources.sinks import job_output
+
+    direct = leaderboards.mortality_leaderboard(spark, sf001).collect()
+    panel.ingest_panel(spark, sf001)
+    spark.conf.set(KEYED_PANEL_CONF, job_output(spark, "ingest_panel", sf001))
+    try:
+        stored = leaderboards.mortality_leaderboard(spark, sf001)
+        stored.explain("formatted")
+        plan = capsys.readouterr().out
+        # The study window prunes date partitions instead of filtering rows.
+        assert "PartitionFilters: [isnotnull(date" in plan
+        assert sorted_rows(stored.collect()) == sorted_rows(direct)
+    finally:
+        spark.conf.unset(KEYED_PANEL_CONF)

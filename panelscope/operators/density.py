@@ -13,7 +13,7 @@ The work never forms pairs of points: cells are counted with an aggregate,
 links are at most eight per dense cell, and components are found by
 iterative min-label propagation over the links, one join and one aggregate
 per round.  Rounds are bounded by the longest chain of dense cells; the
-labels are checkpointed every round so lineage stays short.
+labels are checkpointed every few rounds so lineage stays short.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from panelscope.session import cut_lineage
 
@@ -30,6 +31,7 @@ NOISE = -1
 DEFAULT_EPS = 0.5
 DEFAULT_MIN_POINTS = 3
 MAX_ROUNDS = 1000
+CHECKPOINT_EVERY = 4
 
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -68,17 +70,20 @@ def grid_density_clusters(
         F.floor(z(y, "_my", "_sy") / side).cast("long").alias("cy"),
     )
     counts = binned.groupBy(*fit, "cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+    # A cell's first label is its own coordinates; structs compare field by
+    # field, so the minimum label of a component is its lowest cell.
     dense = cut_lineage(
         counts.where(F.col("n") >= min_points)
         .select(*fit, "cx", "cy")
-        .withColumn("label", F.format_string("%019d:%019d", F.col("cx") + F.lit(2**62), F.col("cy") + F.lit(2**62)))
+        .withColumn("label", F.struct(F.col("cx").alias("lx"), F.col("cy").alias("ly")))
     )
     links = _neighbour_cells(dense.select(*fit, "cx", "cy"), fit).join(
         dense.select(*fit, F.col("cx").alias("nx"), F.col("cy").alias("ny")), [*fit, "nx", "ny"], "left_semi"
     )
 
     labels = dense
-    for _ in range(MAX_ROUNDS):
+    cached = []
+    for round_no in range(1, MAX_ROUNDS + 1):
         spread = (
             links.join(
                 labels.select(*fit, F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("label").alias("nl")),
@@ -87,7 +92,16 @@ def grid_density_clusters(
             .groupBy(*fit, "cx", "cy")
             .agg(F.min("nl").alias("label"))
         )
-        updated = cut_lineage(spread)
+        # Lineage is cut every CHECKPOINT_EVERY rounds; in between, the new
+        # labels are cached (and recomputed from the last checkpoint if lost).
+        if round_no % CHECKPOINT_EVERY == 0:
+            updated = cut_lineage(spread)
+            for c in cached:
+                c.unpersist()
+            cached = []
+        else:
+            updated = spread.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(updated)
         changed = (
             updated.join(labels.select(*fit, "cx", "cy", F.col("label").alias("old")), [*fit, "cx", "cy"])
             .where(F.col("label") != F.col("old"))
@@ -97,6 +111,9 @@ def grid_density_clusters(
         labels = updated
         if changed == 0:
             break
+    labels = cut_lineage(labels)
+    for c in cached:
+        c.unpersist()
 
     # Sparse cells next to a dense cell take the smallest neighbouring label.
     border = (

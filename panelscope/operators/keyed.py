@@ -20,14 +20,22 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelscope.functions.dates import strict_date
-from panelscope.spec import PANEL, PanelSpec
+from panelscope.spec import PANEL, RAW_PANEL_SCHEMA, PanelSpec
 
 BAD_DATE = "bad_date"
 CONFLICTING_KEY = "conflicting_key"
 
 
+# Quarantined delivered rows: the raw columns, why, and how many copies.
+QUARANTINE_SCHEMA = T.StructType(
+    list(RAW_PANEL_SCHEMA.fields)
+    + [T.StructField("reason", T.StringType(), True), T.StructField("copies", T.LongType(), True)]
+)
+
+
 class KeyedPanel(NamedTuple):
     panel: DataFrame
     quarantine: DataFrame

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscope.operators.cleaning import date_range, fill_labels, fill_measures
-from panelscope.operators.keyed import KeyedPanel, keyed_panel
+from panelscope.operators.keyed import QUARANTINE_SCHEMA, KeyedPanel, keyed_panel
+from panelscope.sources.sinks import read_partitioned
 from panelscope.sources.tables import read_country_days
 from panelscope.spec import (
+    KEYED_PANEL_SCHEMA,
     LABEL_FILLS,
     MEASURE_COLUMNS,
     PANEL_COLUMNS,
@@ -35,18 +37,10 @@ def _materialised(spark: SparkSession) -> KeyedPanel | None:
     path = spark.conf.get(KEYED_PANEL_CONF, None)
     if not path:
         return None
-    from panelscope.sources.sinks import read_partitioned
-    from panelscope.spec import KEYED_PANEL_SCHEMA, RAW_PANEL_SCHEMA
-    from pyspark.sql import types as T
-
-    quarantine_schema = T.StructType(
-        list(RAW_PANEL_SCHEMA.fields)
-        + [T.StructField("reason", T.StringType(), True), T.StructField("copies", T.LongType(), True)]
-    )
     path = path.rstrip("/")
     return KeyedPanel(
         read_partitioned(spark, f"{path}/panel", KEYED_PANEL_SCHEMA),
-        spark.read.schema(quarantine_schema).parquet(f"{path}/quarantine"),
+        spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{path}/quarantine"),
     )
 
 

@@ -39,10 +39,6 @@ FENCES_SCHEMA = T.StructType(
     [T.StructField("feature", T.StringType(), True)]
     + [T.StructField(c, T.DoubleType(), True) for c in ("q1", "q3", "lower", "upper")]
 )
-QUARANTINE_SCHEMA = T.StructType(
-    list(RAW_PANEL_SCHEMA.fields)
-    + [T.StructField("reason", T.StringType(), True), T.StructField("copies", T.LongType(), True)]
-)
 
 
 def ingest_panel(spark: SparkSession, data_dir: str) -> DataFrame:

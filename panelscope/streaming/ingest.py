@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelscope.functions.dates import strict_date
-from panelscope.operators.keyed import BAD_DATE, keyed_panel
+from panelscope.operators.keyed import BAD_DATE, QUARANTINE_SCHEMA, keyed_panel
 from panelscope.sources.sinks import job_output, read_partitioned
 from panelscope.spec import KEYED_PANEL_SCHEMA, PANEL_COLUMNS, RAW_PANEL_SCHEMA
 from panelscope.streaming.changelog import (
@@ -30,10 +30,6 @@ from panelscope.streaming.changelog import (
     touched_dates,
 )
 
-QUARANTINE_SCHEMA = T.StructType(
-    list(RAW_PANEL_SCHEMA.fields)
-    + [T.StructField("reason", T.StringType(), True), T.StructField("copies", T.LongType(), True)]
-)
 CONFLICTS_SCHEMA = T.StructType(
     [f for f in QUARANTINE_SCHEMA.fields if f.name != "date"] + [T.StructField("date", T.DateType(), True)]
 )

@@ -109,20 +109,33 @@ def _latest_progress(spark: SparkSession, root: str) -> tuple[int, int | None]:
     return int(row["version"]), row["max_update_id"]
 
 
+def _completed_panels(spark: SparkSession, root: str) -> set[int]:
+    """Versions whose refreshed panel was written completely."""
+    try:
+        return {int(r["version"]) for r in spark.read.parquet(f"{root}/panel_done").select("version").collect()}
+    except AnalysisException:
+        return set()
+
+
 def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts the latest valid revision of every cell into the keyed panel.
 
     Steps: read deliveries above the recorded highest update_id; quarantine
     invalid ones; merge their cell winners into the kept winners (a new
     version folder); record the new highest id; rewrite the refreshed panel
-    partitioned by date.  A stop between steps leaves the last committed
-    version in force, and the rerun redoes the same work.
+    partitioned by date, then mark that version's panel complete.  A stop
+    between steps leaves the last committed version in force and the rerun
+    redoes the same work; a rerun with nothing new returns the panel as is.
     """
     root = job_output(spark, "apply_indicator_updates", data_dir)
     version, applied = _latest_progress(spark, root)
     feed = read_indicator_updates(spark, data_dir)
     if applied is not None:
         feed = feed.where(F.col("update_id") > F.lit(applied))
+        # Nothing newer than the recorded id, and the panel of that version
+        # was completed: the refreshed panel is already current.
+        if version in _completed_panels(spark, root) and feed.limit(1).count() == 0:
+            return read_partitioned(spark, f"{root}/panel", KEYED_PANEL_SCHEMA)
     # The keyed panel is read by the validation, the upsert and the labels of
     # inserted rows; the validated feed by the quarantine and the winners.
     panel = keyed(spark, data_dir).panel.persist(StorageLevel.MEMORY_AND_DISK)
@@ -152,6 +165,9 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshed = apply_winners(panel, winners)
     write_partitioned(refreshed, f"{root}/panel", dynamic=False)
     panel.unpersist()
+    spark.createDataFrame([(new_version,)], "version int").write.mode("overwrite").parquet(
+        f"{root}/panel_done/v={new_version}"
+    )
     return read_partitioned(spark, f"{root}/panel", KEYED_PANEL_SCHEMA)
 
 

@@ -42,3 +42,27 @@ def test_leaderboard_export_has_one_path_per_metric(spark, sf0001):
         path = job_output(spark, "export_leaderboard_frames", sf0001, metric)
         assert _date_folders(path)
     assert rows.groupBy("metric", "date", "rank").count().where(F.col("count") > 1).count() == 0
+
+
+def test_incremental_upsert_equals_one_full_run(spark, sf0001, tmp_path):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from panelscope.plans import revisions
+    from tests.conftest import sorted_rows
+
+    data = tmp_path / "tables"
+    data.mkdir()
+    shutil.copy(os.path.join(sf0001, "country_days.parquet"), data / "country_days.parquet")
+    feed = pq.read_table(os.path.join(sf0001, "indicator_updates.parquet"))
+    # The first delivery holds the first half of the feed; the rest arrives later.
+    pq.write_table(feed.slice(0, feed.num_rows // 2), data / "indicator_updates.parquet")
+    revisions.apply_indicator_updates(spark, str(data)).count()
+    pq.write_table(feed, data / "indicator_updates.parquet")
+    spark.catalog.clearCache()
+    got = revisions.apply_indicator_updates(spark, str(data)).collect()
+    again = revisions.apply_indicator_updates(spark, str(data)).collect()
+    want = revisions.refreshed_panel(spark, sf0001).collect()
+    assert sorted_rows(got) == sorted_rows(want)
+    assert sorted_rows(again) == sorted_rows(want)

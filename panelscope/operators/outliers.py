@@ -64,25 +64,20 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", edges, accuracy).alias("q"),
     )
-    # One row per (feature, p): the bracket and the target rank.  The rank is
-    # computed in decimal so that p * n is not rounded up by binary floats.
-    targets = sketch.select(
-        "feature",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(float(p)).alias("p"),
-                        F.col("q")[edges.index(min(1.0, max(0.0, p - margin)))].alias("lo"),
-                        F.col("q")[edges.index(min(1.0, max(0.0, p + margin)))].alias("hi"),
-                        F.ceil(F.lit(Decimal(repr(float(p)))) * F.col("n")).cast("long").alias("rank"),
-                    )
-                    for p in probs
-                ]
-            )
-        ).alias("t"),
-    ).select("feature", "t.*")
-    # targets has len(features) * len(probs) rows: a bound set by the caller.
+    # One row per (feature, p): the bracket and the target rank.  The sketch
+    # has one row per feature, so it is collected and the targets enter the
+    # second pass as a small local table (len(features) * len(probs) rows).
+    # The rank is computed in decimal so p * n is not rounded up by floats.
+    targets_rows = []
+    for row in sketch.collect():
+        for p in probs:
+            lo = row["q"][edges.index(min(1.0, max(0.0, p - margin)))]
+            hi = row["q"][edges.index(min(1.0, max(0.0, p + margin)))]
+            rank = max(1, int((Decimal(repr(float(p))) * row["n"]).to_integral_value(rounding="ROUND_CEILING")))
+            targets_rows.append((row["feature"], float(p), lo, hi, rank))
+    targets = df.sparkSession.createDataFrame(
+        targets_rows, "feature string, p double, lo double, hi double, rank long"
+    )
     tally = (
         long.join(F.broadcast(targets), "feature")
         .select(

@@ -189,7 +189,7 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, fences and outlier counts of every double column."""
     base = clean_base(spark, data_dir)
     # Twenty rows, one per measure: fixed before counting the rows outside.
-    fences = spark.createDataFrame(iqr_bounds(base, MEASURE_COLUMNS).collect(), FENCES_SCHEMA)
+    fences = _fixed_fences(spark, base)
     outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
     counts = (
         base.select(*MEASURE_COLUMNS)
@@ -219,8 +219,19 @@ IQR_FENCES_SQL = f"WITH {CLEAN_PANEL_CTE}\n" + "\nUNION ALL".join(
 def iqr_outliers_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (location, date, feature) outside that feature's fences."""
     base = clean_base(spark, data_dir)
-    fences = spark.createDataFrame(iqr_bounds(base, MEASURE_COLUMNS).collect(), FENCES_SCHEMA)
-    return outlier_rows(base, MEASURE_COLUMNS, fences, ["location", "date"])
+    return outlier_rows(base, MEASURE_COLUMNS, _fixed_fences(spark, base), ["location", "date"])
+
+
+def _fixed_fences(spark: SparkSession, base: DataFrame) -> DataFrame:
+    """Exact fences of every measure as a small local table.
+
+    The clean panel is cached while the quantile passes read it, then
+    released; the returned table has one row per measure.
+    """
+    cached = base.select(*MEASURE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = iqr_bounds(cached, MEASURE_COLUMNS).collect()
+    cached.unpersist()
+    return spark.createDataFrame(rows, FENCES_SCHEMA)
 
 
 IQR_OUTLIERS_ALL_SQL = f"""

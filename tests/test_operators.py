@@ -255,3 +255,21 @@ def test_exact_quantiles_match_direct_selection(spark):
         for p in probs:
             rank = math.ceil(Decimal(repr(p)) * len(vals))
             assert got[p] == ordered[max(rank, 1) - 1], (name, p)
+
+
+def test_bordering_pairs_match_either_direction_once(spark):
+    from panelscope.operators.correlation import bordering_pairs
+
+    pairs = spark.createDataFrame(
+        [("A", "B", 0.9), ("A", "C", 0.95), ("B", "C", 0.85), ("C", "D", 0.99)],
+        "entity_a string, entity_b string, r double",
+    )
+    codes = spark.createDataFrame(
+        [("A", "AAA"), ("B", "BBB"), ("C", "CCC"), ("D", "DDD")], "entity string, code string"
+    )
+    borders = spark.createDataFrame(
+        [("BBB", "AAA", 10.0), ("AAA", "BBB", 12.0), ("AAA", "BBB", None), ("CCC", "BBB", 5.0), ("EEE", "DDD", 1.0)],
+        "iso_a string, iso_b string, border_km double",
+    )
+    got = sorted(tuple(r) for r in bordering_pairs(pairs, codes, borders).collect())
+    assert got == [("A", "B", 0.9), ("B", "C", 0.85)]

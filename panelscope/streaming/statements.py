@@ -8,7 +8,12 @@ from __future__ import annotations
 
 from panelscope.plans.base import CLEAN_COLUMNS_SQL
 from panelscope.plans.panel import INGEST_PANEL_SQL
-from panelscope.plans.revisions import APPLY_INDICATOR_UPDATES_SQL, CHECKED_FEED_CTE, REFRESHED_PANEL_CTE
+from panelscope.plans.revisions import (
+    APPLY_INDICATOR_UPDATES_SQL,
+    CHECKED_FEED_CTE,
+    REFRESHED_PANEL_CTE,
+    UPDATE_QUARANTINE_SQL,
+)
 from panelscope.spec import STUDY_END, STUDY_START
 
 STREAM_INDICATOR_UPDATES_SQL = APPLY_INDICATOR_UPDATES_SQL
@@ -32,3 +37,5 @@ SELECT * FROM (
          location, iso_code, total_deaths / population AS mortality
   FROM clean WHERE population <> 0
 ) WHERE rank <= 10"""
+
+STREAM_UPDATE_QUARANTINE_SQL = UPDATE_QUARANTINE_SQL

@@ -50,6 +50,9 @@ def kmeans_assign(
     data = assemble_features(points, features)
     if checkpoint:
         data = cut_lineage(data)
+    if data.limit(1).count() == 0:
+        # No points on this date: no fit and no assignments.
+        return points.withColumn("prediction", F.lit(None).cast("int")).limit(0)
     model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=0.0, featuresCol="features").fit(data)
     assigned = model.transform(data).drop("features")
     return assigned

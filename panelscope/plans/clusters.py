@@ -117,6 +117,8 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     clean = clean_base(spark, data_dir)
     last = clean.where(is_reported(BURDEN_Y)).agg(F.max("date")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "k int, date date, points long, clusters int, cost double")
     # Seven fits read the same points: materialise them once.
     pts = cut_lineage(burden_points(clean).where(F.col("date") == F.lit(last).cast("date")))
     rows = None

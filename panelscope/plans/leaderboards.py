@@ -22,7 +22,7 @@ from panelscope.operators.ranking import (
     rank_movement as _rank_movement,
 )
 from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base, countries
-from panelscope.sources.sinks import job_output, write_partitioned
+from panelscope.sources.sinks import job_output, read_partitioned, write_partitioned
 
 TOP_K = 10
 CONTINENT_TOP_K = 3
@@ -99,6 +99,16 @@ def continent_mortality_leaders(spark: SparkSession, data_dir: str) -> DataFrame
     return daily_top_k(rated, "mortality", CONTINENT_TOP_K, by=["date", "continent"])
 
 
+# The rows of one metric's frame folder (the metric is the folder).
+FRAME_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType(), True),
+        T.StructField("rank", T.IntegerType(), True),
+        T.StructField("location", T.StringType(), True),
+        T.StructField("value", T.DoubleType(), True),
+    ]
+)
+
 BOARD_FRAME_SCHEMA = T.StructType(
     [
         T.StructField("metric", T.StringType(), True),
@@ -128,12 +138,8 @@ def export_leaderboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         value = "mortality" if metric == "mortality" else metric
         path = job_output(spark, "export_leaderboard_frames", data_dir, metric)
         write_partitioned(board.select("date", "rank", "location", F.col(value).alias("value")), path)
-        written = spark.read.parquet(path).select(
-            F.lit(metric).alias("metric"),
-            F.col("date").cast("date").alias("date"),
-            F.col("rank").cast("int").alias("rank"),
-            "location",
-            F.col("value").cast("double").alias("value"),
+        written = read_partitioned(spark, path, FRAME_FILE_SCHEMA).select(
+            F.lit(metric).alias("metric"), "date", "rank", "location", "value"
         )
         out = written if out is None else out.unionByName(written)
     return out

@@ -7,13 +7,14 @@ Exact quantiles are found by selection, never by holding all values of a
 column in one task:
 
 1. one ``percentile_approx`` pass (rank error at most n / accuracy) gives,
-   for each target p, a bracket [lo, hi] of estimates at p -/+ 3 / accuracy,
+   for each target p, a bracket [lo, hi] of estimates at p -/+ 10 / accuracy,
    which therefore contains the exact quantile;
 2. one grouped count over the rows tallies, per target, the rows below the
    bracket and each distinct value inside it (map-side partial aggregation
    collapses repeated values such as the many zeros of a sparse measure);
 3. a window over the few values inside each bracket picks the first value
-   whose cumulative count reaches rank ceil(p * n).
+   whose cumulative count reaches rank ceil(p * n); a target not found in
+   its bracket is reported as an error, never dropped.
 
 The estimated form stops after step 1 (``relative_error > 0``).
 """
@@ -50,10 +51,14 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact discrete quantiles: one row per (feature, p) with ``value``.
 
-    Nulls are ignored; features without values give no row.
+    Nulls are ignored; features without values give no row.  The result has
+    len(features) * len(probs) rows and is returned as a small local table;
+    the selection checks that every target was found in its bracket.
     """
     features = list(features)
-    margin = 3.0 / accuracy
+    # The sketch's rank error is at most n / accuracy; the bracket is ten
+    # times wider, still a small fraction of the rows.
+    margin = 10.0 / accuracy
     edges = sorted({min(1.0, max(0.0, q)) for p in probs for q in (p - margin, p + margin)})
     long = (
         df.select(*features)
@@ -97,10 +102,17 @@ def exact_quantiles(
     cumulative = inside.join(below, ["feature", "p"], "left").withColumn(
         "reach", F.coalesce("before", F.lit(0)) + F.sum("c").over(running)
     )
-    return (
+    found = (
         cumulative.where(F.col("reach") >= F.col("rank"))
         .groupBy("feature", "p")
         .agg(F.min("inside").alias("value"))
+        .collect()
+    )
+    missed = {(f, p) for f, p, *_ in targets_rows} - {(r["feature"], r["p"]) for r in found}
+    if missed:
+        raise RuntimeError(f"quantile bracket missed its target for {sorted(missed)}")
+    return df.sparkSession.createDataFrame(
+        [(r["feature"], r["p"], r["value"]) for r in found], "feature string, p double, value double"
     )
 
 

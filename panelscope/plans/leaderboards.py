@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from panelscope.functions.text import join_names
 from panelscope.operators.cleaning import per_capita
@@ -127,7 +128,9 @@ def export_leaderboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite, so a rerun replaces a date's files.  Returns the union of the
     written boards.
     """
-    clean = clean_base(spark, data_dir)
+    # Three boards are written from one clean panel; it is cached only while
+    # they are written (the result reads the written folders).
+    clean = clean_base(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     boards = {
         "mortality": mortality_board(clean),
         "total_cases_per_million": metric_board(clean, "total_cases_per_million"),
@@ -142,6 +145,7 @@ def export_leaderboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(metric).alias("metric"), "date", "rank", "location", "value"
         )
         out = written if out is None else out.unionByName(written)
+    clean.unpersist()
     return out
 
 

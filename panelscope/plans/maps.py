@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from panelscope.operators.cleaning import is_reported, reported
 from panelscope.operators.geo import (
@@ -76,7 +77,8 @@ SELECT iso_code, 'boundary_only' FROM b WHERE iso_code NOT IN (SELECT iso_code F
 def world_case_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shape on every panel date with its total cases (null if none),
     the date's extent and a two-slope intensity; written by date."""
-    clean = clean_base(spark, data_dir)
+    # Read twice (its dates, then its values); cached only until written.
+    clean = clean_base(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     # The clean panel's dates lie inside the study window, so this list has
     # at most WINDOW_DAYS entries.
     dates = [r["date"] for r in clean.select("date").distinct().collect()]
@@ -89,7 +91,9 @@ def world_case_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         "date", "iso_code", "location", "geometry", "total_cases", "lo", "hi",
         two_slope_intensity("total_cases", WORLD_CASES_CENTER).alias("intensity"),
     )
-    return _write_frames(spark, "world_case_frames", data_dir, out, WORLD_FRAME_SCHEMA)
+    written = _write_frames(spark, "world_case_frames", data_dir, out, WORLD_FRAME_SCHEMA)
+    clean.unpersist()
+    return written
 
 
 WORLD_CASE_FRAMES_SQL = f"""WITH {CLEAN_PANEL_CTE},

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from panelscope.functions.text import join_names
 from panelscope.operators.cleaning import per_capita
@@ -100,16 +99,6 @@ def continent_mortality_leaders(spark: SparkSession, data_dir: str) -> DataFrame
     return daily_top_k(rated, "mortality", CONTINENT_TOP_K, by=["date", "continent"])
 
 
-# The rows of one metric's frame folder (the metric is the folder).
-FRAME_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType(), True),
-        T.StructField("rank", T.IntegerType(), True),
-        T.StructField("location", T.StringType(), True),
-        T.StructField("value", T.DoubleType(), True),
-    ]
-)
-
 BOARD_FRAME_SCHEMA = T.StructType(
     [
         T.StructField("metric", T.StringType(), True),
@@ -122,31 +111,33 @@ BOARD_FRAME_SCHEMA = T.StructType(
 
 
 def export_leaderboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the three daily boards, one output path per metric, by date.
+    """Writes the three daily boards, one output folder per metric, by date.
 
-    Each path is partitioned by date and written with dynamic partition
-    overwrite, so a rerun replaces a date's files.  Returns the union of the
-    written boards.
+    The boards are written in one job partitioned by metric and date, so each
+    metric has its own folder (``metric=<name>/date=<day>/``) and a rerun
+    replaces a date's files (dynamic partition overwrite).  Returns the
+    written rows.
     """
-    # Three boards are written from one clean panel; it is cached only while
-    # they are written (the result reads the written folders).
-    clean = clean_base(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    boards = {
-        "mortality": mortality_board(clean),
-        "total_cases_per_million": metric_board(clean, "total_cases_per_million"),
-        "total_deaths_per_million": metric_board(clean, "total_deaths_per_million"),
-    }
-    out = None
-    for metric, board in boards.items():
-        value = "mortality" if metric == "mortality" else metric
-        path = job_output(spark, "export_leaderboard_frames", data_dir, metric)
-        write_partitioned(board.select("date", "rank", "location", F.col(value).alias("value")), path)
-        written = read_partitioned(spark, path, FRAME_FILE_SCHEMA).select(
-            F.lit(metric).alias("metric"), "date", "rank", "location", "value"
+    clean = clean_base(spark, data_dir)
+    boards = [
+        ("mortality", mortality_board(clean), "mortality"),
+        ("total_cases_per_million", metric_board(clean, "total_cases_per_million"), "total_cases_per_million"),
+        ("total_deaths_per_million", metric_board(clean, "total_deaths_per_million"), "total_deaths_per_million"),
+    ]
+    rows = None
+    for metric, board, value in boards:
+        one = board.select(
+            F.lit(metric).alias("metric"), "date", "rank", "location", F.col(value).alias("value")
         )
-        out = written if out is None else out.unionByName(written)
-    clean.unpersist()
-    return out
+        rows = one if rows is None else rows.unionByName(one)
+    path = job_output(spark, "export_leaderboard_frames", data_dir)
+    write_partitioned(rows, path, by=["metric", "date"])
+    return read_partitioned(spark, path, BOARD_FRAME_SCHEMA)
+
+
+def metric_frames_path(spark: SparkSession, data_dir: str, metric: str) -> str:
+    """The folder holding one metric's exported board frames."""
+    return f"{job_output(spark, 'export_leaderboard_frames', data_dir)}/metric={metric}"
 
 
 def _board_sql(metric_expr: str, where: str, name: str, k: int = TOP_K, by: str = "date") -> str:

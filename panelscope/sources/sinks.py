@@ -26,16 +26,18 @@ def job_output(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: str = "date", dynamic: bool = True
+    df: DataFrame, path: str, by: str | list[str] = "date", dynamic: bool = True
 ) -> None:
-    """Writes ``df`` as Parquet partitioned by ``by`` (one folder per value).
+    """Writes ``df`` as Parquet partitioned by ``by`` (one folder per value;
+    nested folders when several columns are given).
 
     The ``rebalance`` hint lets adaptive execution size the write tasks: small
     partition values are coalesced into one file each and a large one is split
     into advisory-size files, instead of every task writing a sliver of every
     value.
     """
-    writer = df.hint("rebalance", by).write.mode("overwrite").partitionBy(by)
+    cols = [by] if isinstance(by, str) else list(by)
+    writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -39,8 +39,7 @@ def test_leaderboard_export_has_one_path_per_metric(spark, sf0001):
     rows = leaderboards.export_leaderboard_frames(spark, sf0001)
     assert rows.count() == n
     for metric in ["mortality", "total_cases_per_million", "total_deaths_per_million"]:
-        path = job_output(spark, "export_leaderboard_frames", sf0001, metric)
-        assert _date_folders(path)
+        assert _date_folders(leaderboards.metric_frames_path(spark, sf0001, metric))
     assert rows.groupBy("metric", "date", "rank").count().where(F.col("count") > 1).count() == 0
 
 

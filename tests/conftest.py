@@ -32,8 +32,11 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # spark.checkpoint.dir is a core setting that a running session refuses to
+    # change, so a session that names no shared folder gets the library's own
+    # output setting instead.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelscope-tests-"))
+        session.conf.set("panelscope.output.dir", tempfile.mkdtemp(prefix="panelscope-tests-"))
     yield session
     session.stop()
 

@@ -41,9 +41,9 @@ BASE_RULES = (
 )
 RULES = (
     Rule("mean_word_chars", 2, 15),
-    Rule("symbol_ratio", 0, 0.1),
+    Rule("symbol_ratio", 0, 0.05),
     Rule("n_stop_words", 2, float("inf")),
-    Rule("dup_line_ratio", 0, 0.3),
+    Rule("dup_line_ratio", 0, 0.5),
 )
 
 

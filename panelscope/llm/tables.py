@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +31,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = output_path(df.sparkSession, "llm", name, run_id())
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def slices(texts: list[bytes], size: int) -> Iterator[range]:
+    """Index ranges of consecutive texts with about ``size`` bytes together."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        if i > start and held + len(text) > size:
+            yield range(start, i)
+            start, held = i, 0
+        held += len(text)
+    if start < len(texts):
+        yield range(start, len(texts))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps.
+
+    Spark's cleaner drops them once the JVM has collected the plans that
+    wrote them, which on a driver with free memory may take very long.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

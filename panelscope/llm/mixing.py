@@ -114,6 +114,16 @@ def measured(documents: DataFrame) -> DataFrame:
     )
 
 
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with every row as often as the mix takes it."""
+    copies = mixed(measured(documents)).groupBy(F.col("draw").alias("__draw")).agg(F.max("copies").alias("__copies"))
+    return (
+        documents.join(copies.where("__copies > 0"), F.xxhash64("doc_id", "text") == F.col("__draw"))
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+        .select(documents.columns)
+    )
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all stored documents, one row per document."""
     return mixed(measured(read_table(spark, data_dir, "documents"))).select(

@@ -104,20 +104,33 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``documents``.
+    """The columns of ``documents`` but the text, with fingerprint and component.
 
-    ``component_id`` is the smallest doc_id reachable over links (null if the
-    component has none).  Rows with equal fingerprints are one node, so a
-    large group of copies adds one row to the search.
+    ``component_id`` is the smallest doc_id reachable over links, null if no
+    document of the component has one; ``root`` is the component's smallest
+    fingerprint.  Rows with equal fingerprints are one node, so a large group
+    of copies adds one row to the search.
     """
-    rows = stored(with_fingerprints(documents.select("doc_id", "text"), shingle_words), "fingerprints")
+    rows = stored(with_fingerprints(documents.drop("root", "component_id"), shingle_words), "fingerprints")
     nodes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = smallest_reachable(close_pairs(nodes, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rows.join(rooted.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    return rows.join(rooted.join(named, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
+def one_per_group(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """``documents`` with one row of each component: that with the smallest doc_id.
+
+    A null id comes last; rows equal in id and text count as one.
+    """
+    keyed = documents.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select("doc_id", "text", "__row"), shingle_words, max_distance)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    chosen = groups.groupBy("root").agg(F.min(order).getField("__row").alias("__row")).select("__row")
+    return keyed.join(chosen, "__row").dropDuplicates(["__row"]).drop("__row")
 
 
 def hexadecimal(fingerprint: Column) -> Column:
@@ -126,5 +139,5 @@ def hexadecimal(fingerprint: Column) -> Column:
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and component of every stored document."""
-    found = near_duplicates(read_table(spark, data_dir, "documents"))
-    return found.withColumn("fingerprint", hexadecimal(F.col("fingerprint")))
+    found = near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", hexadecimal(F.col("fingerprint")).alias("fingerprint"), "component_id")

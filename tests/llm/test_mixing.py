@@ -1,6 +1,6 @@
 import pytest
 
-from panelscope.llm.mixing import measured, mixed, source_targets
+from panelscope.llm.mixing import measured, mixed, mixed_documents, source_targets
 
 
 def targets(spark, sizes):
@@ -45,3 +45,7 @@ def test_heavier_weights_are_taken_more_often(spark):
 def test_odd_and_empty_tables(odd_documents, no_documents):
     assert mixed(measured(odd_documents)).count() == odd_documents.count()
     assert mixed(measured(no_documents)).count() == 0
+    assert mixed_documents(no_documents).count() == 0
+    taken = {(r.doc_id, r.text): r.copies for r in odd_documents.join(mixed(measured(odd_documents)).drop("source"), "doc_id").collect()}
+    mix = mixed_documents(odd_documents)
+    assert mix.columns == odd_documents.columns and all((r.doc_id, r.text) in taken for r in mix.collect() if r.doc_id)

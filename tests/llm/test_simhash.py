@@ -3,7 +3,7 @@ import random
 import xxhash
 
 from panelscope.llm.components import smallest_reachable
-from panelscope.llm.simhash import close_pairs, fingerprint, near_duplicates
+from panelscope.llm.simhash import close_pairs, fingerprint, near_duplicates, one_per_group
 from tests.llm.conftest import DOCUMENTS, words_of
 
 
@@ -66,3 +66,7 @@ def test_groups_of_documents(spark, odd_documents, no_documents):
     assert got[9] == (3 if near else 9)
     assert near_duplicates(odd_documents).count() == odd_documents.count()
     assert near_duplicates(no_documents).count() == 0
+    kept = one_per_group(df).collect()
+    assert sorted(r.doc_id for r in kept) == ([3, 6, 8] if near else [3, 6, 8, 9])
+    # The two rows "one" are equal, and the three texts without a word are one group.
+    assert sorted(str(r.doc_id) for r in one_per_group(odd_documents).collect()) == ["1", "4", "4", "5", "None"]

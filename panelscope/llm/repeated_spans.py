@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscope.llm.tables import read_table, release_shuffles, slices, stored
+from panelscope.llm.tables import discard, read_table, release_shuffles, slices, stored
 
 LENGTH = 200
 # Positions in a window, and bytes from an anchor on that all its strings hold.
@@ -124,17 +124,21 @@ def _settled(runs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     Counting is by aggregates, so a passage in a third of all texts is no
     large group anywhere.
     """
-    spark = runs.sparkSession
-    again = runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    alive = stored(runs.join(again, "core"), f"{name}-alive")
+    spark, runs = runs.sparkSession, stored(runs, name)
+    again = stored(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), f"{name}-shared")
     release_shuffles(spark)
+    alive = stored(runs.join(again, "core"), f"{name}-alive")
+    discard(runs, again)
     one = F.min(F.struct(*TEXT, "anchor", "low", "high")).alias("one")
     ranks = stored(alive.groupBy("core", "full").agg(F.count("*").alias("copies"), one), f"{name}-ranks")
     spans = alive.join(ranks.where("copies > 1").select("core", "full"), ["core", "full"]).select(
         *TEXT, F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end")
     )
     mixed = ranks.groupBy("core").agg(F.min("copies").alias("least"), F.count("*").alias("n")).where("least = 1 and n > 1")
-    return stored(spans.distinct(), f"{name}-spans"), ranks.join(mixed.select("core"), "core").select("one.*")
+    spans, left = stored(spans.distinct(), f"{name}-spans"), ranks.join(mixed.select("core"), "core").select("one.*")
+    left = stored(left, f"{name}-open")
+    discard(alive, ranks)
+    return spans, left
 
 
 def _excerpts(texts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -169,22 +173,29 @@ def _cut_runs(excerpts: DataFrame, width: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in batch.to_pylist():
-                shift, anchor = part["first"], part["anchor"]
-                ranks = _doubled(np.frombuffer(part["bytes"], np.uint8))[128]
-                far, near = (anchor - part["low"]) // width, (anchor - part["high"]) // width
-                block = np.arange(near, far + 1)
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                parts = [b.as_py() for b in part.column("bytes")]
+                # All excerpts are ranked as one string; no run reaches over an end.
+                sizes = np.array([len(b) for b in parts])
+                ranks = _doubled(np.frombuffer(b"".join(parts), np.uint8))[128]
+                anchor, lowest, highest, first = (
+                    part.column(c).to_numpy().astype(np.int64) for c in ("anchor", "low", "high", "first")
+                )
+                near, far = (anchor - highest) // width, (anchor - lowest) // width
+                row = np.repeat(np.arange(len(parts)), far - near + 1)
+                block = np.arange(len(row)) - np.searchsorted(row, row) + near[row]
+                shift, anchor = (first - np.cumsum(sizes) + sizes)[row], anchor[row]
                 # Bytes common to all strings of a whole block, then those that
                 # the block's own strings hold.
                 top = anchor - width * block
-                low, high = np.maximum(top - width + 1, part["low"]), np.minimum(top, part["high"])
+                low, high = np.maximum(top - width + 1, lowest[row]), np.minimum(top, highest[row])
                 core = _paired(_long_rank(ranks, top - shift, top - width + 1 + LENGTH - shift), block.astype(np.uint64))
                 shape = ((anchor - low) * 1000 + anchor - high).astype(np.uint64)
                 full = _paired(shape, _long_rank(ranks, low - shift, high + LENGTH - shift))
-                n = len(block)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part[c]] * n, t) for c, t in zip(TEXT, (pa.int64(), pa.int32()))]
-                    + [pa.array([anchor] * n, pa.int32()), pa.array(low, pa.int32()), pa.array(high, pa.int32())]
+                    [*(part.column(c).take(pa.array(row)) for c in TEXT)]
+                    + [pa.array(x, pa.int32()) for x in (anchor, low, high)]
                     + [pa.array(core.view(np.int64)), pa.array(full.view(np.int64))],
                     [*TEXT, "anchor", "low", "high", "core", "full"],
                 )
@@ -199,15 +210,14 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     of one text may overlap.
     """
     long = texts.where(F.col("text_bytes") >= LENGTH)
-    spans, runs = _settled(stored(_runs(long), "runs"), "anchors")
-    release_shuffles(texts.sparkSession)
+    spans, runs = _settled(_runs(long), "anchors")
     excerpts = stored(_excerpts(long, runs), "excerpts")
     release_shuffles(texts.sparkSession)
     found, runs = _settled(_cut_runs(excerpts, BLOCK), "blocks")
     spans = spans.union(found)
     pieces = excerpts.drop("low", "high").distinct().join(runs, [*TEXT, "anchor"])
     found, _ = _settled(_cut_runs(pieces.select(excerpts.columns), 1), "positions")
-    release_shuffles(texts.sparkSession)
+    discard(excerpts)
     return spans.union(found)
 
 

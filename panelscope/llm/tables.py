@@ -30,7 +30,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = output_path(df.sparkSession, "llm", name, run_id())
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    found = df.sparkSession.read.schema(df.schema).parquet(path)
+    found.stored_at = path
+    return found
+
+
+def discard(*frames: DataFrame) -> None:
+    """Deletes what ``stored`` wrote for these frames, and old shuffle files.
+
+    For steps whose own results are stored by now.  Spark's cleaner drops the
+    shuffle files of a finished step once the JVM has collected its plan, which
+    on a driver with free memory may take very long, so collection is asked for.
+    """
+    spark = frames[0].sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for frame in frames:
+        path = jvm.org.apache.hadoop.fs.Path(frame.stored_at)
+        path.getFileSystem(conf).delete(path, True)
+    release_shuffles(spark)
 
 
 def slices(texts: list[bytes], size: int) -> Iterator[range]:
@@ -46,10 +63,6 @@ def slices(texts: list[bytes], size: int) -> Iterator[range]:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of finished steps.
-
-    Spark's cleaner drops them once the JVM has collected the plans that
-    wrote them, which on a driver with free memory may take very long.
-    """
+    """Lets Spark delete the shuffle files of finished steps (see ``discard``)."""
     gc.collect()
     spark.sparkContext._jvm.System.gc()

@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscope.llm.tables import SPACES, read_table, release_shuffles, stored, words
+from panelscope.llm.tables import SPACES, discard, read_table, release_shuffles, stored, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Width of the frequency table that orders tokens; independent of the data.
 FREQUENCY_BUCKETS = 1 << 16
 
-LINE = ["line_hash", "line_check"]
 PLACE = ["doc_id", "text_hash", "line_no"]
 
 
@@ -32,13 +31,13 @@ def _shingles(tokens: Column) -> Column:
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """One row per line with a word: its place, its two hashes and its tokens."""
+    """One row per line with a word: its place, its hash and its tokens."""
     text = F.coalesce("text", F.lit(""))
     lines = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     return (
         lines.where(F.col("line").rlike(f"[^{SPACES}]"))
         .withColumn("words", words(F.col("line")))
-        .select(*PLACE, F.xxhash64("line").alias(LINE[0]), F.hash("line").alias(LINE[1]), _shingles(F.col("words")).alias("tokens"))
+        .select(*PLACE, F.xxhash64("line").alias("line"), _shingles(F.col("words")).alias("tokens"))
     )
 
 
@@ -61,16 +60,18 @@ def _prefixes(lines: DataFrame) -> DataFrame:
         + t.cast("long").bitwiseAND(0xFFFFFFFF),
     )
     length = (n - F.ceil(n * SIMILARITY) + 1).cast("int")
-    return lines.select(*PLACE, *LINE, n.alias("n"), F.posexplode(F.slice(F.sort_array(ranked), 1, length)).alias("at", "token"))
+    first = F.posexplode(F.slice(F.sort_array(ranked), 1, length)).alias("at", "ranked")
+    # The token alone is the key: its rank only served to order them.
+    return lines.select("line", n.alias("n"), first).select(F.shiftright(F.shiftleft("ranked", 32), 32).cast("int").alias("token"), "line", "n", "at")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Lines ``b`` of ``pairs (a, b)`` whose token sets reach the similarity."""
-    left = sets.select(F.struct(*LINE).alias("a"), F.col("tokens").alias("a_tokens"))
-    right = sets.select(F.struct(*LINE).alias("b"), F.col("tokens").alias("b_tokens"))
+    left = sets.select(F.col("line").alias("a"), F.col("tokens").alias("a_tokens"))
+    right = sets.select(F.col("line").alias("b"), F.col("tokens").alias("b_tokens"))
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
     all_tokens = F.size("a_tokens") + F.size("b_tokens") - shared
-    return pairs.join(left, "a").join(right, "b").where(shared >= SIMILARITY * all_tokens).select("b.*").distinct()
+    return pairs.join(left, "a").join(right, "b").where(shared >= SIMILARITY * all_tokens).select(F.col("b").alias("line")).distinct()
 
 
 def _can_match() -> Column:
@@ -82,31 +83,32 @@ def _can_match() -> Column:
 
 
 def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Distinct lines (their hashes) similar to another line that comes earlier.
+    """Hashes of the distinct lines similar to another line that comes earlier.
 
     ``firsts`` has the first place of each distinct line.  Each line is first compared
     with the earliest line under its tokens, which settles the many variants
     of one line without pairing them; only lines left over meet all others.
     """
-    spark = lines.sparkSession
-    index = stored(_prefixes(lines).select("token", *LINE, "n", "at"), "line-index")
-    shared = index.groupBy("token").agg(F.min(LINE[0]).alias("low"), F.max(LINE[0]).alias("high")).where("low < high")
-    index = index.join(shared.select("token"), "token").distinct()
-    index = stored(index.join(firsts, LINE), "shared-index")
+    spark, prefixes = lines.sparkSession, stored(_prefixes(lines), "line-index")
+    shared = prefixes.groupBy("token").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    shared = stored(shared.select("token"), "shared-tokens")
     release_shuffles(spark)
+    index = prefixes.join(shared.hint("shuffle_hash"), "token").distinct()
+    index = stored(index.join(firsts, "line"), "shared-index")
+    discard(prefixes, shared)
     sets = stored(
-        lines.join(index.select(*LINE).distinct(), LINE).groupBy(LINE).agg(F.first("tokens").alias("tokens")), "line-sets"
+        lines.join(index.select("line").distinct(), "line").groupBy("line").agg(F.first("tokens").alias("tokens")), "line-sets"
     )
     release_shuffles(spark)
 
     def pairs(a: DataFrame, b: DataFrame) -> DataFrame:
         met = a.alias("a").join(b.alias("b"), F.expr("a.token = b.token and a.first < b.first") & _can_match())
-        return met.select(*(F.struct(*(F.col(f"{s}.{c}") for c in LINE)).alias(s) for s in "ab")).distinct()
+        return met.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
 
-    columns = ["first", *LINE, "n", "at"]
+    columns = ["first", "line", "n", "at"]
     earliest = index.groupBy("token").agg(F.min(F.struct(*columns)).alias("e")).select("token", "e.*")
     found = stored(_similar(pairs(earliest, index), sets), "near-lines")
-    left = index.join(found, LINE, "left_anti")
+    left = index.join(found, "line", "left_anti")
     return found.union(_similar(pairs(index, left), sets))
 
 
@@ -120,18 +122,18 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = stored(lines_of(documents.select("doc_id", "text")), "lines")
     place = F.struct(*PLACE)
-    classes = stored(lines.groupBy(LINE).agg(F.min(place).alias("first"), F.max(place).alias("last")), "line-firsts")
-    near = near_repeats(lines, classes.select(*LINE, "first")).withColumn("near", F.lit(True))
-    marks = classes.join(near, LINE, "left").where("near or first <> last").select(*LINE, "first", "near")
+    classes = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")), "line-firsts")
+    near = near_repeats(lines, classes.select("line", "first")).withColumn("near", F.lit(True))
+    marks = classes.join(near, "line", "left").where("near or first <> last").select("line", "first", "near")
     gone = (
-        lines.select(*PLACE, *LINE)
-        .join(marks, LINE)
+        lines.select(*PLACE, "line")
+        .join(marks, "line")
         .where(F.col("near").isNotNull() | (place != F.col("first")))
         .groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__text"))
         .agg(F.collect_set("line_no").alias("__gone"))
     )
     gone = stored(gone, "repeated-lines")
-    release_shuffles(documents.sparkSession)
+    discard(lines, classes)
     same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__text"))
     removed, all_lines = F.col("__gone"), F.col("__lines")
     stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), removed)

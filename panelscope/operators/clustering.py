@@ -2,8 +2,8 @@
 
 Points are ``(fit keys..., entity, x, y, ...)``; every fit is one MLlib
 ``KMeans`` run (distributed: each iteration broadcasts k centres and reduces
-per-cluster sums).  Fits run with tolerance 0 and a generous iteration cap,
-so they stop only when no centre moves: every point is then assigned to its
+per-cluster sums).  Fits run with tolerance 0 and, if they use up their
+iterations, again with more, so they stop only when no centre moves: every point is then assigned to its
 nearest centre and every centre is the mean of its points.
 
 MLlib's raw cluster ids depend on partitioning, so clusters are renumbered
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelscope.session import cut_lineage
 from panelscope.spec import PANEL, PanelSpec
 
-MAX_ITER = 300
+FIRST_ITERATIONS = 300
 SEED = 1
 
 
@@ -53,7 +53,12 @@ def kmeans_assign(
     if data.limit(1).count() == 0:
         # No points on this date: no fit and no assignments.
         return points.withColumn("prediction", F.lit(None).cast("int")).limit(0)
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=0.0, featuresCol="features").fit(data)
+    iterations = FIRST_ITERATIONS
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=iterations, tol=0.0, featuresCol="features").fit(data)
+        if model.summary.numIter < iterations:
+            break
+        iterations *= 4
     assigned = model.transform(data).drop("features")
     return assigned
 
@@ -80,10 +85,10 @@ def cluster_snapshots(
     """One k-means per ``(k, date)`` in ``fits``, on that date's points.
 
     Output: the point columns plus ``k`` and ``cluster``.  The number of fits
-    is the length of ``fits``, independent of the data size.
+    is the length of ``fits``, independent of the data size; equal fits count once.
     """
     parts = []
-    for k, date in fits:
+    for k, date in dict.fromkeys(fits):
         pts = points.where(F.col(spec.date) == F.lit(date).cast("date"))
         assigned = kmeans_assign(pts, k, features).withColumn("k", F.lit(k).cast("int"))
         parts.append(renumber(assigned, ["k", spec.date], features))

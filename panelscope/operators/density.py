@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,6 @@ from panelscope.session import cut_lineage
 NOISE = -1
 DEFAULT_EPS = 0.5
 DEFAULT_MIN_POINTS = 3
-MAX_ROUNDS = 1000
 CHECKPOINT_EVERY = 4
 
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
@@ -83,7 +83,7 @@ def grid_density_clusters(
 
     labels = dense
     cached = []
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         spread = (
             links.join(
                 labels.select(*fit, F.col("cx").alias("nx"), F.col("cy").alias("ny"), F.col("label").alias("nl")),

@@ -7,18 +7,16 @@ is quarantined whole, together with rows whose report day is not a valid
 ``yyyy-MM-dd`` date.  Every input row ends up either in the keyed panel or in
 the quarantine (the quarantine keeps a ``copies`` count per distinct row).
 
-Plan shape: exact repeats are collapsed by an aggregate on all columns,
-whose partial (map-side) step merges the copies held by each task before
-the shuffle, so even a row repeated across a third of the input reaches the
-exchange once per map task.  The version count is then a window on the key
-over the distinct rows only.
+Plan shape: one aggregate per key keeps its smallest and largest row.  Its
+partial (map-side) step merges whatever a task holds of a key before the one
+shuffle, so a key with very many rows reaches it once per map task.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,27 +56,20 @@ def keyed_panel(raw: DataFrame, spec: PanelSpec = PANEL) -> KeyedPanel:
         .withColumn("copies", F.lit(1).cast("long"))
     )
 
-    # Grouping on all columns treats null = null and NaN = NaN.
-    distinct_rows = (
-        parsed.where(F.col("_day").isNotNull())
-        .drop("_day")
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn(
-            "_versions",
-            F.count(F.lit(1)).over(Window.partitionBy(spec.entity, spec.date)),
-        )
-    )
+    # A key has one version if its smallest and largest row are equal; null
+    # equals null and NaN equals NaN here.
+    valid = parsed.where(F.col("_day").isNotNull()).drop("_day")
+    whole = F.struct(*cols)
+    keys = valid.groupBy(spec.entity, spec.date).agg(F.min(whole).alias("_low"), F.max(whole).alias("_high"))
+    single = F.col("_low").eqNullSafe(F.col("_high"))
 
-    panel = distinct_rows.where(F.col("_versions") == 1).select(
-        *[
-            strict_date(c).alias(c) if c == spec.date else F.col(c)
-            for c in cols
-        ]
-    )
+    panel = keys.where(single).select("_low.*").withColumn(spec.date, strict_date(spec.date))
+    split = keys.where(~single).select(F.col(spec.entity).alias("_entity"), F.col(spec.date).alias("_date"))
+    same_key = F.col(spec.entity).eqNullSafe(F.col("_entity")) & (F.col(spec.date) == F.col("_date"))
     conflicts = (
-        distinct_rows.where(F.col("_versions") > 1)
-        .drop("_versions")
+        valid.join(split, same_key, "left_semi")
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("reason", F.lit(CONFLICTING_KEY))
         .select(*cols, "reason", "copies")
     )

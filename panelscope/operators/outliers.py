@@ -14,7 +14,7 @@ column in one task:
    collapses repeated values such as the many zeros of a sparse measure);
 3. a window over the few values inside each bracket picks the first value
    whose cumulative count reaches rank ceil(p * n); a target not found in
-   its bracket is reported as an error, never dropped.
+   its bracket is looked for again in a wider one.
 
 The estimated form stops after step 1 (``relative_error > 0``).
 """
@@ -52,8 +52,7 @@ def exact_quantiles(
     """Exact discrete quantiles: one row per (feature, p) with ``value``.
 
     Nulls are ignored; features without values give no row.  The result has
-    len(features) * len(probs) rows and is returned as a small local table;
-    the selection checks that every target was found in its bracket.
+    len(features) * len(probs) rows and is returned as a small local table.
     """
     features = list(features)
     # The sketch's rank error is at most n / accuracy; the bracket is ten
@@ -103,17 +102,18 @@ def exact_quantiles(
         "reach", F.coalesce("before", F.lit(0)) + F.sum("c").over(running)
     )
     found = (
-        cumulative.where(F.col("reach") >= F.col("rank"))
+        cumulative.where((F.col("reach") >= F.col("rank")) & (F.coalesce("before", F.lit(0)) < F.col("rank")))
         .groupBy("feature", "p")
         .agg(F.min("inside").alias("value"))
         .collect()
     )
     missed = {(f, p) for f, p, *_ in targets_rows} - {(r["feature"], r["p"]) for r in found}
+    values = [(r["feature"], r["p"], r["value"]) for r in found if r["value"] is not None]
     if missed:
-        raise RuntimeError(f"quantile bracket missed its target for {sorted(missed)}")
-    return df.sparkSession.createDataFrame(
-        [(r["feature"], r["p"], r["value"]) for r in found], "feature string, p double, value double"
-    )
+        # Brackets ten times as wide; the widest holds all values.
+        wider = exact_quantiles(df, sorted({f for f, _ in missed}), probs, max(1, accuracy // 10))
+        values += [tuple(r) for r in wider.collect() if (r["feature"], r["p"]) in missed]
+    return df.sparkSession.createDataFrame(values, "feature string, p double, value double")
 
 
 def iqr_bounds(

@@ -29,13 +29,16 @@ from panelscope.spec import (
 # Session setting naming a materialised keyed panel (the output folder of
 # ``ingest_panel``: ``<path>/panel`` and ``<path>/quarantine``).  When set,
 # analyses read it instead of keying the delivered file again, and a date
-# filter becomes partition pruning.
+# filter becomes partition pruning.  The second setting names the table folder
+# it was made from; analyses of other folders do not use it.
 KEYED_PANEL_CONF = "panelscope.keyed_panel.path"
+KEYED_PANEL_SOURCE_CONF = "panelscope.keyed_panel.source"
 
 
-def _materialised(spark: SparkSession) -> KeyedPanel | None:
+def _materialised(spark: SparkSession, data_dir: str) -> KeyedPanel | None:
     path = spark.conf.get(KEYED_PANEL_CONF, None)
-    if not path:
+    source = spark.conf.get(KEYED_PANEL_SOURCE_CONF, None)
+    if not path or not source or source.rstrip("/") != data_dir.rstrip("/"):
         return None
     path = path.rstrip("/")
     return KeyedPanel(
@@ -46,7 +49,7 @@ def _materialised(spark: SparkSession) -> KeyedPanel | None:
 
 def keyed(spark: SparkSession, data_dir: str) -> KeyedPanel:
     """Keyed panel (one row per location and date) and its quarantine."""
-    stored = _materialised(spark)
+    stored = _materialised(spark, data_dir)
     if stored is not None:
         return stored
     return keyed_panel(read_country_days(spark, data_dir))
@@ -66,7 +69,7 @@ def raw_window(raw: DataFrame, start=STUDY_START, end=STUDY_END) -> DataFrame:
 
 def window_keyed(spark: SparkSession, data_dir: str) -> KeyedPanel:
     """The keyed panel and quarantine of the study window only."""
-    stored = _materialised(spark)
+    stored = _materialised(spark, data_dir)
     if stored is not None:
         return KeyedPanel(date_range(stored.panel, STUDY_START, STUDY_END), stored.quarantine)
     return keyed_panel(raw_window(read_country_days(spark, data_dir)))

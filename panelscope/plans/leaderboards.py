@@ -131,7 +131,7 @@ def export_leaderboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         rows = one if rows is None else rows.unionByName(one)
     path = job_output(spark, "export_leaderboard_frames", data_dir)
-    write_partitioned(rows, path, by=["metric", "date"])
+    write_partitioned(rows, path, by=["metric", "date"], dynamic=False)
     return read_partitioned(spark, path, BOARD_FRAME_SCHEMA)
 
 

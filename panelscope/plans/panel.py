@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from panelscope.operators.outliers import approx_quantiles, iqr_bounds, outlier_
 from panelscope.operators.keyed import keyed_panel
 from panelscope.operators.profile import distinct_values, duplicate_keys as _duplicate_keys
 from panelscope.operators.cleaning import preview
-from panelscope.operators.profile import null_profile, schema_report, sorted_head as _sorted_head
+from panelscope.operators.profile import null_profile, sorted_head as _sorted_head
 from panelscope.plans.base import (
     CLEAN_PANEL_CTE,
     KEYED_PANEL_CTE,
@@ -35,7 +34,6 @@ from panelscope.spec import (
     STUDY_START,
 )
 
-LOG = logging.getLogger("panelscope")
 
 CLEAN_PANEL_SCHEMA = T.StructType(
     list(KEYED_PANEL_SCHEMA.fields) + [T.StructField("new_cases_outlier", T.BooleanType(), True)]
@@ -138,17 +136,11 @@ def check_clean(df: DataFrame) -> None:
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the delivered panel: position, type, nulls and row count.
 
-    Also reports, through the ``panelscope`` logger, the column count and
-    schema (read from metadata, no job) and five rows of the label columns
-    (a ``limit(5)``, which reads no more than it needs).
+    Also prints the schema and five rows of the label columns.
     """
     raw = read_country_days(spark, data_dir)
-    if LOG.isEnabledFor(logging.INFO):
-        LOG.info("country_days: %d columns", len(raw.columns))
-        for position, name, dtype in schema_report(raw):
-            LOG.info("  %2d %s: %s", position, name, dtype)
-        for row in preview(raw, LABEL_COLUMNS, 5).collect():
-            LOG.info("  %s", tuple(row))
+    raw.printSchema()
+    preview(raw, LABEL_COLUMNS, 5).show(truncate=False)
     return null_profile(raw)
 
 

@@ -24,7 +24,6 @@ EXCESS = "excess_mortality"
 EXCESS_CUMULATIVE = "excess_mortality_cumulative_per_million"
 
 # The widest side-by-side series table allowed; every entity is a column.
-MAX_ALIGNED_COLUMNS = 10000
 
 
 def excess_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +95,7 @@ def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
     column per location, holding its excess mortality."""
     clean = clean_base(spark, data_dir)
     members = _complete_reporters(clean, EXCESS).where(F.col("continent") == "Europe")
-    names = [
-        r["location"]
-        for r in members.select("location").orderBy("location").limit(MAX_ALIGNED_COLUMNS + 1).collect()
-    ]
-    if len(names) > MAX_ALIGNED_COLUMNS:
-        raise ValueError(
-            f"more than {MAX_ALIGNED_COLUMNS} complete reporters; use the long form "
-            "(operators.series.entity_series) instead of one column per location"
-        )
+    # The names become the result's columns.
+    names = [r["location"] for r in members.select("location").orderBy("location").collect()]
     rows = clean.where(is_reported(EXCESS))
     return align_series(rows, EXCESS, names).orderBy("date")

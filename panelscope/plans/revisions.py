@@ -1,11 +1,10 @@
 """Keeping the keyed panel current from the revision feed.
 
 ``apply_indicator_updates`` is incremental: it keeps the cell winners and the
-highest applied ``update_id`` under the job's output folder.  A rerun reads
-only deliveries above that id (pushed down to the Parquet scan), merges their
-winners into the kept ones and rewrites the refreshed panel.  Since winners
-merge by ``max``, the table after any sequence of runs equals the table from
-one run over the whole feed.
+applied ``update_id`` values under the job's output folder.  A rerun skips
+applied deliveries, merges the winners of all others into the kept ones and
+rewrites the refreshed panel.  Since winners merge by ``max``, the table after
+any sequence of runs equals the table from one run over the whole feed.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.storagelevel import StorageLevel
 
 from panelscope.operators.revisions import (
     CELL,
+    UNKNOWN_LOCATION,
     WINNER_COLUMNS,
     apply_winners,
     cell_winners,
@@ -31,7 +31,7 @@ from panelscope.operators.revisions import (
 )
 from panelscope.plans.base import KEYED_PANEL_CTE, keyed
 from panelscope.sources.sinks import job_output, read_partitioned, write_partitioned
-from panelscope.sources.tables import read_indicator_updates
+from panelscope.sources.tables import read_country_days, read_indicator_updates
 from panelscope.spec import KEYED_PANEL_SCHEMA, MEASURE_COLUMNS, UPDATES_SCHEMA
 
 DEFAULT_AS_OF = dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc)
@@ -97,16 +97,22 @@ valid AS (
 UPDATE_QUARANTINE_SQL = f"WITH {CHECKED_FEED_CTE}\nSELECT update_id, reason FROM reasons WHERE reason IS NOT NULL"
 
 
-def _latest_progress(spark: SparkSession, root: str) -> tuple[int, int | None]:
-    """(last committed version, highest applied update_id) or (0, None)."""
+def _latest_progress(spark: SparkSession, root: str) -> tuple[int, int | None, str | None]:
+    """Last committed version, highest applied update_id and mark of the panel
+    it was applied to; ``(0, None, None)`` before the first run."""
     try:
         progress = spark.read.parquet(f"{root}/progress")
     except AnalysisException:
-        return 0, None
-    row = progress.orderBy(F.col("version").desc()).select("version", "max_update_id").first()
-    if row is None:
-        return 0, None
-    return int(row["version"]), row["max_update_id"]
+        return 0, None, None
+    row = progress.orderBy(F.col("version").desc()).select("version", "max_update_id", "panel_mark").first()
+    return (int(row["version"]), row["max_update_id"], row["panel_mark"]) if row else (0, None, None)
+
+
+def _panel_mark(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes when any delivered panel row is added, lost or changed."""
+    raw = read_country_days(spark, data_dir)
+    row = raw.agg(F.count("*"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
 
 
 def _completed_panels(spark: SparkSession, root: str) -> set[int]:
@@ -120,21 +126,25 @@ def _completed_panels(spark: SparkSession, root: str) -> set[int]:
 def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts the latest valid revision of every cell into the keyed panel.
 
-    Steps: read deliveries above the recorded highest update_id; quarantine
-    invalid ones; merge their cell winners into the kept winners (a new
-    version folder); record the new highest id; rewrite the refreshed panel
-    partitioned by date, then mark that version's panel complete.  A stop
-    between steps leaves the last committed version in force and the rerun
-    redoes the same work; a rerun with nothing new returns the panel as is.
+    Steps: read deliveries whose id was not applied yet, in whatever order they
+    arrive; quarantine invalid ones; merge their cell winners into the kept
+    winners (a new version folder); record the ids; rewrite the refreshed
+    panel partitioned by date, then mark that version's panel complete.  A
+    stop between steps leaves the last committed version in force and the
+    rerun redoes the same work.  If the delivered panel changed, it is
+    refreshed again and updates of locations unknown so far are tried again;
+    a rerun with nothing new returns the panel as is.
     """
     root = job_output(spark, "apply_indicator_updates", data_dir)
-    version, applied = _latest_progress(spark, root)
+    version, applied, known_mark = _latest_progress(spark, root)
+    mark = _panel_mark(spark, data_dir)
     feed = read_indicator_updates(spark, data_dir)
-    if applied is not None:
-        feed = feed.where(F.col("update_id") > F.lit(applied))
-        # Nothing newer than the recorded id, and the panel of that version
-        # was completed: the refreshed panel is already current.
-        if version in _completed_panels(spark, root) and feed.limit(1).count() == 0:
+    if version:
+        seen = spark.read.parquet(f"{root}/applied").where(F.col("version") <= version)
+        if mark != known_mark:
+            seen = seen.where(~F.col("retry"))
+        feed = feed.join(seen.select("update_id"), "update_id", "left_anti").select(feed.columns)
+        if mark == known_mark and version in _completed_panels(spark, root) and feed.isEmpty():
             return read_partitioned(spark, f"{root}/panel", KEYED_PANEL_SCHEMA)
     # The keyed panel is read by the validation, the upsert and the labels of
     # inserted rows; the validated feed by the quarantine and the winners.
@@ -148,6 +158,10 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         *UPDATES_SCHEMA.fieldNames(), "reason"
     ).write.mode("overwrite").parquet(f"{root}/quarantine/version={new_version}")
 
+    checked.select(
+        "update_id", F.coalesce(F.col("reason") == UNKNOWN_LOCATION, F.lit(False)).alias("retry")
+    ).write.mode("overwrite").parquet(f"{root}/applied/version={new_version}")
+
     batch = cell_winners(valid_updates(checked))
     if version > 0:
         previous = spark.read.schema(WINNERS_SCHEMA).parquet(f"{root}/winners/version={version}")
@@ -155,9 +169,9 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     batch.write.mode("overwrite").parquet(f"{root}/winners/version={new_version}")
 
     max_id = checked.agg(F.max("update_id")).first()[0]
+    highest = max((i for i in (max_id, applied) if i is not None), default=None)
     spark.createDataFrame(
-        [(new_version, max_id if max_id is not None else applied)],
-        "version int, max_update_id long",
+        [(new_version, highest, mark)], "version int, max_update_id long, panel_mark string"
     ).coalesce(1).write.mode("overwrite").parquet(f"{root}/progress/v={new_version}")
 
     checked.unpersist()
@@ -205,6 +219,8 @@ SELECT w.iso_code, l.location, l.continent, w.date, l.tests_units,
     {fresh}
 FROM w JOIN labels l ON l.iso_code = w.iso_code
 WHERE NOT EXISTS (SELECT 1 FROM keyed k WHERE k.iso_code = w.iso_code AND k.date = w.date)
+  AND NOT EXISTS (SELECT 1 FROM keyed k WHERE k.location = l.location AND k.date = w.date)
+QUALIFY row_number() OVER (PARTITION BY l.location, w.date ORDER BY w.iso_code) = 1
 )"""
 
 

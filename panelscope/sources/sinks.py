@@ -1,8 +1,8 @@
 """Writers for job outputs.
 
-Outputs are Parquet folders partitioned by date.  Writes overwrite only the
-partitions present in the new data (dynamic partition overwrite), so a rerun
-replaces a date's files instead of adding to them and never doubles rows.
+Outputs are Parquet folders partitioned by date.  A job that computes its whole
+result replaces the whole folder, so a date that lost its rows goes too.  A job
+that refreshes some dates overwrites only those partitions.
 """
 
 from __future__ import annotations
@@ -48,8 +48,3 @@ def read_partitioned(
 ) -> DataFrame:
     """Reads a folder written by :func:`write_partitioned` in ``schema`` order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def export_frames(df: DataFrame, path: str, by: str = "date") -> None:
-    """Writes the rows behind per-date frames, one folder per ``by`` value."""
-    write_partitioned(df, path, by)

@@ -24,6 +24,7 @@ from panelscope.streaming.changelog import (
     file_stream,
     only_dates,
     read_log,
+    read_refreshed,
     refresh_dates,
     run_to_end,
     table_glob,
@@ -79,12 +80,12 @@ def stream_panel_ingest(
 
     stream = file_stream(spark, source or table_glob(data_dir, "country_days"), RAW_PANEL_SCHEMA, max_files)
     run_to_end(stream, layout.checkpoint, handle)
-    return read_partitioned(spark, layout.path("panel"), KEYED_PANEL_SCHEMA)
+    return read_refreshed(spark, layout.path("panel"), KEYED_PANEL_SCHEMA)
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined rows of a panel ingest stream: invalid days and conflicts."""
     layout = StreamLayout(root)
     bad = read_partitioned(spark, layout.path("quarantine_dates"), QUARANTINE_SCHEMA)
-    conflicts = read_partitioned(spark, layout.path("conflicts"), CONFLICTS_SCHEMA)
+    conflicts = read_refreshed(spark, layout.path("conflicts"), CONFLICTS_SCHEMA)
     return bad.unionByName(conflicts.withColumn("date", F.date_format("date", "yyyy-MM-dd")))

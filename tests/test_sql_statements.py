@@ -91,12 +91,13 @@ def test_matches_sql(spark, sf001, duck, module, name, sql):
 
 def test_analyses_read_a_materialised_keyed_panel(spark, sf001, capsys):
     from panelscope.plans import leaderboards, panel
-    from panelscope.plans.base import KEYED_PANEL_CONF
+    from panelscope.plans.base import KEYED_PANEL_CONF, KEYED_PANEL_SOURCE_CONF
     from panelscope.sources.sinks import job_output
 
     direct = leaderboards.mortality_leaderboard(spark, sf001).collect()
     panel.ingest_panel(spark, sf001)
     spark.conf.set(KEYED_PANEL_CONF, job_output(spark, "ingest_panel", sf001))
+    spark.conf.set(KEYED_PANEL_SOURCE_CONF, sf001)
     try:
         stored = leaderboards.mortality_leaderboard(spark, sf001)
         stored.explain("formatted")

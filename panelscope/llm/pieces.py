@@ -20,7 +20,7 @@ from panelscope.llm.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 # Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 4 << 20
+GROUP_CHARS = 1 << 20
 # Score of a byte piece: below that of any other segmentation of a character.
 BYTE_SCORE = -25.0
 

@@ -18,6 +18,8 @@ from panelscope.llm.tables import read_table
 
 PASSAGE_BYTES = 1000
 FEATURES = 512
+# Added to a passage's length, so that a few odd pairs in a short one weigh little.
+PRIOR_BYTES = 50
 HIDDEN, GATE = 16, 8
 # The training sample: documents per class, and evenly spaced passages of each.
 TRAIN_DOCUMENTS = 2000
@@ -40,7 +42,7 @@ def passage_features(text: str | None) -> np.ndarray:
         place = np.repeat(np.arange(passages, dtype=np.int32) * FEATURES, PASSAGE_BYTES)[: len(pairs)]
         counts.append(np.bincount(place + pairs, minlength=passages * FEATURES).reshape(passages, FEATURES))
     found = np.concatenate(counts).astype(np.float32)
-    return np.sqrt(found / np.maximum(found.sum(axis=1, keepdims=True), 1))
+    return np.sqrt(found / (found.sum(axis=1, keepdims=True) + PRIOR_BYTES))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -95,11 +97,15 @@ class AttentionModel:
             "bias": d_logit.sum(keepdims=True),
         }
 
-    def fit(self, bags: list[np.ndarray], labels: np.ndarray, seed: int = 6) -> AttentionModel:
-        """Adam over shuffled batches; both classes have the same total weight."""
+    def fit(self, bags: list[np.ndarray], labels: np.ndarray, counts: list[int], seed: int = 6) -> AttentionModel:
+        """Adam over shuffled batches.
+
+        Each class weighs as much as its ``counts`` among all labels, however
+        many of its documents are in the sample, so scores are probabilities.
+        """
         rng = np.random.default_rng(seed)
-        share = np.bincount(labels, minlength=2) / len(labels)
-        weight = (0.5 / np.maximum(share, 1e-9))[labels].astype(np.float32)
+        weight = np.array(counts) / np.maximum(np.bincount(labels, minlength=2), 1)
+        weight = (weight / weight.mean())[labels].astype(np.float32)
         mean, spread = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         step = 0
         for _ in range(EPOCHS):
@@ -159,9 +165,9 @@ def train(documents: DataFrame, labels: DataFrame) -> AttentionModel:
     quality = np.array([r.quality for r in rows], int)
     if len(set(quality.tolist())) < 2:
         return model
-    return model.fit(
-        [np.frombuffer(r.bag, np.float16).reshape(-1, FEATURES).astype(np.float32) for r in rows], quality
-    )
+    found = dict(usable.groupBy("quality").count().collect())
+    bags_of = [np.frombuffer(r.bag, np.float16).reshape(-1, FEATURES).astype(np.float32) for r in rows]
+    return model.fit(bags_of, quality, [found[0], found[1]])
 
 
 def with_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelscope.llm.quality_model import FEATURES, AttentionModel, held_out, passage_features, train, with_quality
+from panelscope.llm.quality_model import FEATURES, PRIOR_BYTES, AttentionModel, held_out, passage_features, train, with_quality
 from tests.llm.conftest import DOCUMENTS
 
 
@@ -11,7 +11,7 @@ def test_features_cover_the_whole_text():
     text = "ab" * 1_000_000 + "c"
     found = passage_features(text)
     assert found.shape == (2001, FEATURES)
-    assert np.allclose((found**2).sum(axis=1), 1)
+    assert np.allclose((found[:-1] ** 2).sum(axis=1), 1000 / (1000 + PRIOR_BYTES), rtol=1e-4)
     assert passage_features(None).shape == passage_features("").shape == (1, FEATURES)
 
 

@@ -26,39 +26,46 @@ PLACE = ["doc_id", "text_hash", "line_no"]
 def _shingles(tokens: Column) -> Column:
     """Distinct 32-bit hashes of the shingles of a word array."""
     n = F.size(tokens) - (SHINGLE_WORDS - 1)
-    windows = F.arrays_zip(*(F.slice(tokens, k + 1, F.greatest(n, F.lit(0))).alias(f"w{k}") for k in range(SHINGLE_WORDS)))
-    return F.when(n > 0, F.array_distinct(F.transform(windows, lambda w: F.hash(w)))).otherwise(F.array(F.hash(tokens)))
+
+    def shingle(word: Column, at: Column) -> Column:
+        return F.hash(word, *(F.get(tokens, at + k) for k in range(1, SHINGLE_WORDS)))
+
+    return F.when(n > 0, F.array_distinct(F.transform(F.slice(tokens, 1, F.greatest(n, F.lit(0))), shingle))).otherwise(
+        F.array(F.hash(tokens))
+    )
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """One row per line with a word: its place, its hash and its tokens."""
+    """One row per line with a word: its place, its hash and its text."""
     text = F.coalesce("text", F.lit(""))
-    lines = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return (
-        lines.where(F.col("line").rlike(f"[^{SPACES}]"))
-        .withColumn("words", words(F.col("line")))
-        .select(*PLACE, F.xxhash64("line").alias("line"), _shingles(F.col("words")).alias("tokens"))
-    )
+    lines = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "text"))
+    return lines.where(F.col("text").rlike(f"[^{SPACES}]")).withColumn("line", F.xxhash64("text"))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per distinct line: its hash, first and last place, and tokens."""
+    place = F.struct(*PLACE)
+    once = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("text").alias("text"))
+    return once.withColumn("words", words(F.col("text"))).select("line", "first", "last", _shingles(F.col("words")).alias("tokens"))
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """Array with the frequency rank of each token bucket, rare ones first."""
+    """Array with the frequency rank of each token bucket, rare ones first.
+
+    Ranks are shifted left, so that adding a token orders equal ranks by token.
+    """
     bucket = F.col("token").bitwiseAND(FREQUENCY_BUCKETS - 1).alias("bucket")
     counts = lines.select(F.explode("tokens").alias("token")).groupBy(bucket).count().collect()
     ranks = [0] * FREQUENCY_BUCKETS
     for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["bucket"]))):
-        ranks[row["bucket"]] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
+        ranks[row["bucket"]] = rank << 33
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
 
 
 def _prefixes(lines: DataFrame) -> DataFrame:
     """The first tokens of each line, enough for any similar line to share one."""
     ranks, n = _rarity(lines), F.size("tokens")
-    ranked = F.transform(
-        "tokens",
-        lambda t: F.shiftleft(F.get(ranks, t.bitwiseAND(FREQUENCY_BUCKETS - 1)).cast("long"), 32)
-        + t.cast("long").bitwiseAND(0xFFFFFFFF),
-    )
+    ranked = F.transform("tokens", lambda t: F.get(ranks, t.bitwiseAND(FREQUENCY_BUCKETS - 1)) + t)
     length = (n - F.ceil(n * SIMILARITY) + 1).cast("int")
     first = F.posexplode(F.slice(F.sort_array(ranked), 1, length)).alias("at", "ranked")
     # The token alone is the key: its rank only served to order them.
@@ -82,23 +89,23 @@ def _can_match() -> Column:
     return (shorter >= SIMILARITY * longer) & (still_possible >= least_shared)
 
 
-def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Hashes of the distinct lines similar to another line that comes earlier.
+def near_repeats(lines: DataFrame) -> DataFrame:
+    """Hashes of the ``distinct_lines`` similar to another line that comes earlier.
 
-    ``firsts`` has the first place of each distinct line.  Each line is first compared
-    with the earliest line under its tokens, which settles the many variants
-    of one line without pairing them; only lines left over meet all others.
+    Each line is first compared with the earliest line under its tokens, which
+    settles the many variants of one line without pairing them; only lines left
+    over meet all others.
     """
     spark, prefixes = lines.sparkSession, stored(_prefixes(lines), "line-index")
-    shared = prefixes.groupBy("token").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
+    # The shorter line of a similar pair has their first shared token among even fewer first ones.
+    leads = F.col("n") - F.col("at") >= F.ceil(F.col("n") * 2 * SIMILARITY / (1 + SIMILARITY) - 1e-9)
+    shared = prefixes.groupBy("token").agg(F.count("*").alias("lines"), F.max(leads).alias("leads")).where("lines > 1 and leads")
     shared = stored(shared.select("token"), "shared-tokens")
     release_shuffles(spark)
-    index = prefixes.join(shared.hint("shuffle_hash"), "token").distinct()
-    index = stored(index.join(firsts, "line"), "shared-index")
+    index = prefixes.join(shared.hint("shuffle_hash"), "token")
+    index = stored(index.join(lines.select("line", "first"), "line"), "shared-index")
     discard(prefixes, shared)
-    sets = stored(
-        lines.join(index.select("line").distinct(), "line").groupBy("line").agg(F.first("tokens").alias("tokens")), "line-sets"
-    )
+    sets = stored(lines.select("line", "tokens").join(index, "line", "left_semi"), "line-sets")
     release_shuffles(spark)
 
     def pairs(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -120,20 +127,19 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Lines without a word stay, and so do null texts.  Rows that repeat a
     document as a whole, id included, count as one and keep the same lines.
     """
-    lines = stored(lines_of(documents.select("doc_id", "text")), "lines")
-    place = F.struct(*PLACE)
-    classes = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")), "line-firsts")
-    near = near_repeats(lines, classes.select("line", "first")).withColumn("near", F.lit(True))
+    lines = lines_of(documents.select("doc_id", "text"))
+    classes = stored(distinct_lines(lines), "distinct-lines")
+    near = near_repeats(classes).withColumn("near", F.lit(True))
     marks = classes.join(near, "line", "left").where("near or first <> last").select("line", "first", "near")
     gone = (
         lines.select(*PLACE, "line")
         .join(marks, "line")
-        .where(F.col("near").isNotNull() | (place != F.col("first")))
+        .where(F.col("near").isNotNull() | (F.struct(*PLACE) != F.col("first")))
         .groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__text"))
         .agg(F.collect_set("line_no").alias("__gone"))
     )
     gone = stored(gone, "repeated-lines")
-    discard(lines, classes)
+    discard(classes)
     same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__text"))
     removed, all_lines = F.col("__gone"), F.col("__lines")
     stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), removed)

@@ -31,9 +31,10 @@ def format_metric(value: Column | str, digits: int = 2, percent: bool = False) -
     """Renders a number with fixed decimals, optionally times 100 with '%'.
 
     The value is rounded half away from zero before formatting, so the text
-    never depends on how the formatter breaks ties.
+    never depends on how the formatter breaks ties.  Zero has no sign.
     """
     c = F.col(value) if isinstance(value, str) else value
     scaled = c * F.lit(100.0) if percent else c
-    text = F.format_string(f"%.{digits}f", F.round(scaled, digits))
+    rounded = F.round(scaled, digits)
+    text = F.format_string(f"%.{digits}f", F.when(rounded == 0, F.lit(0.0)).otherwise(rounded))
     return F.concat(text, F.lit("%")) if percent else text

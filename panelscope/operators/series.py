@@ -108,10 +108,11 @@ def entity_groups(df: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
     """One group label per entity: its real group where any row has one.
 
     Rows whose group label was missing carry the roll-up fill value; a
-    location with such rows still belongs to the group its other rows name.
+    location with such rows still belongs to the group its other rows name, the
+    first in code point order if they name several.
     Entities with only filled labels keep the roll-up value.
     """
     real = F.when(F.col(spec.group) != ROLLUP_CONTINENT, F.col(spec.group))
     return df.groupBy(spec.entity).agg(
-        F.coalesce(F.max(real), F.lit(ROLLUP_CONTINENT)).alias(spec.group)
+        F.coalesce(F.min(real), F.lit(ROLLUP_CONTINENT)).alias(spec.group)
     )

@@ -137,3 +137,9 @@ clean AS (
   SELECT {CLEAN_COLUMNS_SQL} FROM keyed
   WHERE date BETWEEN DATE '{STUDY_START.isoformat()}' AND DATE '{STUDY_END.isoformat()}'
 )"""
+
+# Each location's continent: the first one that its clean-panel rows name.
+LOCATION_CONTINENT_CTE = """location_continent AS (
+  SELECT location, coalesce(min(continent) FILTER (WHERE continent <> 'OWID'), 'OWID') AS continent
+  FROM clean GROUP BY location
+)"""

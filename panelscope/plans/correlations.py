@@ -3,10 +3,13 @@ correlations of excess mortality with testing and vaccination."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscope.operators.cleaning import exclude_entities
+from panelscope.functions.stats import pearson_r
+from panelscope.operators.cleaning import exclude_entities, is_reported, snapshot
 from panelscope.operators.correlation import (
     bordering_pairs,
     correlation_extremes,
@@ -14,11 +17,11 @@ from panelscope.operators.correlation import (
     pair_correlations,
     strong_pairs,
 )
-from panelscope.operators.series import complete_reporters, entity_series
-from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base
+from panelscope.operators.series import complete_reporters, entity_groups, entity_series
+from panelscope.plans.base import CLEAN_PANEL_CTE, LOCATION_CONTINENT_CTE, clean_base, countries
 from panelscope.session import cut_lineage
 from panelscope.sources.tables import read_borders
-from panelscope.spec import CORRELATION_EXCLUDED_LOCATIONS
+from panelscope.spec import CORRELATION_EXCLUDED_LOCATIONS, MEASURE_COLUMNS
 
 EXCESS = "excess_mortality"
 STRONG_R = 0.8
@@ -48,10 +51,7 @@ def regional_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pairs_sql(member_filter: str) -> str:
     return f"""{CLEAN_PANEL_CTE},
 reports AS (SELECT * FROM clean WHERE excess_mortality <> 0),
-location_continent AS (
-  SELECT location, coalesce(max(continent) FILTER (WHERE continent <> 'OWID'), 'OWID') AS continent
-  FROM clean GROUP BY location
-),
+{LOCATION_CONTINENT_CTE},
 members AS (
   SELECT location FROM reports JOIN location_continent lc USING (location) WHERE {member_filter}
   GROUP BY location
@@ -147,3 +147,42 @@ TESTING_CORRELATION_SQL = f"WITH {_location_corr_cte('new_tests_smoothed')}\nSEL
 VACCINATION_CORRELATION_SQL = f"WITH {_location_corr_cte('total_vaccinations')}\nSELECT * FROM kept"
 TESTING_CORRELATION_EXTREMES_SQL = _extremes_sql("new_tests_smoothed")
 VACCINATION_CORRELATION_EXTREMES_SQL = _extremes_sql("total_vaccinations")
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """r of every two measures across countries on the last day.
+
+    A location counts for a pair if it reports both.  Pairs with too few such
+    locations, or with a constant side, give no row.
+    """
+    clean = clean_base(spark, data_dir)
+    last_day = snapshot(clean).join(countries(entity_groups(clean)).select("location"), "location", "left_semi")
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(a).alias("x"), F.col(b).alias("y")
+            )
+            for a, b in combinations(sorted(MEASURE_COLUMNS), 2)
+        ]
+    )
+    return (
+        last_day.select(F.inline(pairs))
+        .where(is_reported("x") & is_reported("y"))
+        .groupBy("feature_a", "feature_b")
+        .agg(F.count("*").alias("locations"), pearson_r("x", "y").alias("r"))
+        .where((F.col("locations") >= MIN_REPORTS) & F.col("r").isNotNull())
+    )
+
+
+FEATURE_CORRELATIONS_SQL = f"""WITH {CLEAN_PANEL_CTE},
+{LOCATION_CONTINENT_CTE},
+last_day AS (
+  SELECT c.* FROM clean c JOIN location_continent lc USING (location)
+  WHERE lc.continent <> 'OWID' AND date = (SELECT max(date) FROM clean)
+),
+long AS (UNPIVOT (SELECT location, {", ".join(MEASURE_COLUMNS)} FROM last_day)
+         ON {", ".join(MEASURE_COLUMNS)} INTO NAME feature VALUE value)
+SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS locations, corr(a.value, b.value) AS r
+FROM long a JOIN long b ON a.location = b.location AND a.feature < b.feature
+WHERE a.value <> 0 AND b.value <> 0
+GROUP BY ALL HAVING count(*) > 5 AND min(a.value) < max(a.value) AND min(b.value) < max(b.value)"""

@@ -22,6 +22,7 @@ from panelscope.operators.ranking import (
     rank_movement as _rank_movement,
 )
 from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base, countries
+from panelscope.session import cut_lineage
 from panelscope.sources.sinks import job_output, read_partitioned, write_partitioned
 
 TOP_K = 10
@@ -67,14 +68,14 @@ def case_rate_board_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mortality_endpoint_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full mortality board on its first and last board dates."""
     return endpoint_boards(
-        mortality_leaderboard(spark, data_dir), ["date", "rank", "location", "mortality"]
+        cut_lineage(mortality_leaderboard(spark, data_dir)), ["date", "rank", "location", "mortality"]
     )
 
 
 def case_rate_endpoint_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full case-rate board on its first and last board dates."""
     return endpoint_boards(
-        case_rate_leaderboard(spark, data_dir),
+        cut_lineage(case_rate_leaderboard(spark, data_dir)),
         ["date", "rank", "location", "total_cases_per_million"],
     )
 
@@ -84,15 +85,19 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rank_movement(mortality_leaderboard(spark, data_dir))
 
 
-def board_change_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's mortality-board entrants and leavers as ', '-joined names."""
-    changes = mortality_board_changes(spark, data_dir)
+def change_labels(changes: DataFrame) -> DataFrame:
+    """Each day's entrants and leavers as ', '-joined names."""
     return changes.groupBy("date").agg(
         join_names(F.collect_list(F.when(F.col("change") == ENTERED, F.col("location")))).alias("entered"),
         join_names(F.collect_list(F.when(F.col("change") == LEFT, F.col("location")))).alias("left"),
     )
 
 
+def board_change_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's mortality-board entrants and leavers as ', '-joined names."""
+    return change_labels(mortality_board_changes(spark, data_dir))
+
+
 def continent_mortality_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three highest deaths per inhabitant per continent and day, no roll-ups."""
     rated = per_capita(countries(clean_base(spark, data_dir)), "total_deaths", "population", "mortality")
@@ -149,8 +154,12 @@ SELECT * FROM (
 ) WHERE rank <= {k}"""
 
 
+def mortality_board_sql() -> str:
+    return _board_sql("total_deaths / population", "population <> 0", "mortality")
+
+
 MORTALITY_BOARD_CTE = f"""{CLEAN_PANEL_CTE},
-board AS ({_board_sql("total_deaths / population", "population <> 0", "mortality")})"""
+board AS ({mortality_board_sql()})"""
 
 MORTALITY_LEADERBOARD_SQL = f"WITH {MORTALITY_BOARD_CTE}\nSELECT * FROM board"
 

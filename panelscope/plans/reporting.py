@@ -18,13 +18,11 @@ from panelscope.operators.series import (
     report_dates,
     series_index as _series_index,
 )
-from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base
+from panelscope.plans.base import CLEAN_PANEL_CTE, LOCATION_CONTINENT_CTE, clean_base
 
 EXCESS = "excess_mortality"
 EXCESS_CUMULATIVE = "excess_mortality_cumulative_per_million"
 
-# The widest side-by-side series table allowed; every entity is a column.
-
 
 def excess_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which any row reports excess mortality, with the row count."""
@@ -77,10 +75,7 @@ def complete_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMPLETE_REPORTERS_CTE = f"""{CLEAN_PANEL_CTE},
 reports AS (SELECT * FROM clean WHERE excess_mortality <> 0),
-location_continent AS (
-  SELECT location, coalesce(max(continent) FILTER (WHERE continent <> 'OWID'), 'OWID') AS continent
-  FROM clean GROUP BY location
-),
+{LOCATION_CONTINENT_CTE},
 members AS (
   SELECT lc.continent, r.location, count(DISTINCT r.date) AS reports
   FROM reports r JOIN location_continent lc USING (location) GROUP BY lc.continent, r.location

@@ -29,10 +29,11 @@ from panelscope.operators.revisions import (
     valid_updates,
     validate_feed,
 )
-from panelscope.plans.base import KEYED_PANEL_CTE, keyed
+from panelscope.plans.base import CLEAN_COLUMNS_SQL, KEYED_PANEL_CTE, clean_from_keyed, keyed
+from panelscope.plans.leaderboards import mortality_board, mortality_leaderboard, mortality_board_sql
 from panelscope.sources.sinks import job_output, read_partitioned, write_partitioned
 from panelscope.sources.tables import read_country_days, read_indicator_updates
-from panelscope.spec import KEYED_PANEL_SCHEMA, MEASURE_COLUMNS, UPDATES_SCHEMA
+from panelscope.spec import KEYED_PANEL_SCHEMA, MEASURE_COLUMNS, STUDY_END, STUDY_START, UPDATES_SCHEMA
 
 DEFAULT_AS_OF = dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc)
 LATE_DAYS = 8
@@ -283,3 +284,42 @@ LATE_UPDATE_REPORT_SQL = f"""WITH {CHECKED_FEED_CTE},
 lags AS (SELECT date, CAST(CAST(published_at AS DATE) - date AS INTEGER) AS lag_days FROM valid)
 SELECT date, count(*) AS updates, count(*) FILTER (WHERE lag_days >= {LATE_DAYS}) AS late,
        max(lag_days) AS max_lag_days FROM lags GROUP BY date"""
+
+
+def board_corrections(published: DataFrame, revised: DataFrame) -> DataFrame:
+    """Entries that differ between two sets of daily mortality boards.
+
+    The columns of the board that lacks an entry are null.
+    """
+    sides = [
+        board.select("date", "location", F.col("rank").alias(f"{name}_rank"), F.col("mortality").alias(f"{name}_mortality"))
+        for name, board in (("published", published), ("revised", revised))
+    ]
+    same = F.col("published_rank").eqNullSafe(F.col("revised_rank")) & F.col("published_mortality").eqNullSafe(
+        F.col("revised_mortality")
+    )
+    return (
+        sides[0]
+        .join(sides[1], ["date", "location"], "full")
+        .where(~same)
+        .select("date", "location", "published_rank", "revised_rank", "published_mortality", "revised_mortality")
+    )
+
+
+def restated_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions of the daily mortality top ten that later revisions change."""
+    revised = mortality_board(clean_from_keyed(refreshed_panel(spark, data_dir)))
+    return board_corrections(mortality_leaderboard(spark, data_dir), revised)
+
+
+def _window_sql(panel: str) -> str:
+    return f"SELECT {CLEAN_COLUMNS_SQL} FROM {panel} WHERE date BETWEEN DATE '{STUDY_START}' AND DATE '{STUDY_END}'"
+
+
+RESTATED_LEADERBOARD_SQL = f"""WITH {REFRESHED_PANEL_CTE},
+published AS (WITH clean AS ({_window_sql("keyed")}) {mortality_board_sql()}),
+revised AS (WITH clean AS ({_window_sql("refreshed")}) {mortality_board_sql()})
+SELECT date, location, p.rank AS published_rank, r.rank AS revised_rank,
+  p.mortality AS published_mortality, r.mortality AS revised_mortality
+FROM published p FULL JOIN revised r USING (date, location)
+WHERE p.rank IS DISTINCT FROM r.rank OR p.mortality IS DISTINCT FROM r.mortality"""

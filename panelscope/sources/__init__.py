@@ -1,7 +1,7 @@
 """Readers for the input tables, always with their declared schemas."""
 
+from panelscope.sources.delivery import read_csv_delivery, write_csv_delivery
 from panelscope.sources.tables import (
-    csv_scan,
     read_borders,
     read_boundaries,
     read_country_days,
@@ -10,10 +10,11 @@ from panelscope.sources.tables import (
 )
 
 __all__ = [
-    "csv_scan",
+    "read_csv_delivery",
     "read_borders",
     "read_boundaries",
     "read_country_days",
     "read_indicator_updates",
     "table_path",
+    "write_csv_delivery",
 ]

@@ -47,15 +47,3 @@ def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of areas that share a land border."""
     return _read(spark, data_dir, "borders", BORDERS_SCHEMA)
-
-
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Reads a CSV export of the panel with a header.
-
-    With ``schema`` the columns are typed as declared; without it Spark infers
-    them, which costs a pass over the file and may read dates as dates.
-    """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)

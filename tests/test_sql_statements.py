@@ -54,6 +54,11 @@ CASES = [
     ("correlations", "testing_correlation_extremes", "TESTING_CORRELATION_EXTREMES_SQL"),
     ("correlations", "vaccination_correlation", "VACCINATION_CORRELATION_SQL"),
     ("correlations", "vaccination_correlation_extremes", "VACCINATION_CORRELATION_EXTREMES_SQL"),
+    ("correlations", "feature_correlations", "FEATURE_CORRELATIONS_SQL"),
+    ("findings", "findings_report", "FINDINGS_REPORT_SQL"),
+    ("totals", "peak_periods", "PEAK_PERIODS_SQL"),
+    ("totals", "rollup_reconciliation", "ROLLUP_RECONCILIATION_SQL"),
+    ("totals", "carried_forward_panel", "CARRIED_FORWARD_PANEL_SQL"),
     ("maps", "boundary_dimension", "BOUNDARY_DIMENSION_SQL"),
     ("maps", "boundary_coverage", "BOUNDARY_COVERAGE_SQL"),
     ("maps", "world_case_frames", "WORLD_CASE_FRAMES_SQL"),
@@ -65,6 +70,7 @@ CASES = [
     ("revisions", "update_quarantine", "UPDATE_QUARANTINE_SQL"),
     ("revisions", "apply_indicator_updates", "APPLY_INDICATOR_UPDATES_SQL"),
     ("revisions", "refreshed_panel", "APPLY_INDICATOR_UPDATES_SQL"),
+    ("revisions", "restated_leaderboard", "RESTATED_LEADERBOARD_SQL"),
     ("revisions", "panel_as_of", "PANEL_AS_OF_SQL"),
     ("revisions", "revision_activity", "REVISION_ACTIVITY_SQL"),
     ("revisions", "late_update_report", "LATE_UPDATE_REPORT_SQL"),

@@ -79,6 +79,14 @@ def standardized_series(series: DataFrame, col: str = "series") -> DataFrame:
     )
 
 
+def _unit_dot(za: str, zb: str) -> Column:
+    """r of two standardised series; null if either is."""
+    dot = F.aggregate(F.zip_with(za, zb, lambda p, q: p * q), F.lit(0.0), lambda acc, e: acc + e)
+    # Rounding can push a perfect correlation a hair past +-1.
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot))
+    return F.when(F.col(za).isNotNull() & F.col(zb).isNotNull(), r)
+
+
 def pair_correlations(
     series: DataFrame,
     n_members: int,
@@ -108,18 +116,13 @@ def pair_correlations(
         F.col("e").alias("eb"), F.col("z").alias("zb"), F.col("blk").alias("j"),
         F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("i"),
     )
-    dot = F.aggregate(
-        F.zip_with("za", "zb", lambda p, q: p * q), F.lit(0.0), lambda acc, e: acc + e
-    )
-    # Rounding can push a perfect correlation a hair past +-1.
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot))
     # Block pair (i, j) with i < j meets each of its member pairs exactly
     # once; within a block (i = j) each pair meets twice, so keep one order.
     pairs = left.join(right, ["i", "j"]).where((F.col("i") < F.col("j")) | (F.col("ea") < F.col("eb")))
     return pairs.select(
         F.least("ea", "eb").alias("entity_a"),
         F.greatest("ea", "eb").alias("entity_b"),
-        F.when(F.col("za").isNotNull() & F.col("zb").isNotNull(), r).alias("r"),
+        _unit_dot("za", "zb").alias("r"),
     )
 
 
@@ -128,39 +131,35 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return pairs.where(F.col("r") > threshold)
 
 
-def bordering_pairs(pairs: DataFrame, codes: DataFrame, borders: DataFrame) -> DataFrame:
-    """Pairs whose entities share a border, each pair once.
+def bordering_pairs(codes: DataFrame, borders: DataFrame) -> DataFrame:
+    """Entities that share a border, each pair once with ``entity_a < entity_b``.
 
     ``codes`` maps ``entity -> code``; ``borders`` lists ``iso_a, iso_b`` in
-    either order and possibly repeatedly.  Both code pairs and borders are
-    put in (least, greatest) order and matched with a semi join.
+    either order and possibly repeatedly.
     """
-    undirected = borders.select(
-        F.least("iso_a", "iso_b").alias("c1"), F.greatest("iso_a", "iso_b").alias("c2")
-    ).distinct()
-    ca = codes.select(F.col("entity").alias("entity_a"), F.col("code").alias("code_a"))
-    cb = codes.select(F.col("entity").alias("entity_b"), F.col("code").alias("code_b"))
-    coded = pairs.join(ca, "entity_a").join(cb, "entity_b").select(
-        "entity_a", "entity_b", "r",
-        F.least("code_a", "code_b").alias("c1"), F.greatest("code_a", "code_b").alias("c2"),
-    )
-    return coded.join(undirected, ["c1", "c2"], "left_semi").select("entity_a", "entity_b", "r").distinct()
+    a = codes.select(F.col("entity").alias("a"), F.col("code").alias("iso_a"))
+    b = codes.select(F.col("entity").alias("b"), F.col("code").alias("iso_b"))
+    pairs = borders.select("iso_a", "iso_b").join(a, "iso_a").join(b, "iso_b").where("a <> b")
+    return pairs.select(F.least("a", "b").alias("entity_a"), F.greatest("a", "b").alias("entity_b")).distinct()
 
 
-def sparse_members(series_rows: DataFrame, metric: str, members: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
-    """Reported rows of the member entities only (semi join on entity)."""
-    return series_rows.where(is_reported(metric)).join(
-        members.select(spec.entity), spec.entity, "left_semi"
-    )
+def listed_correlations(series: DataFrame, pairs: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
+    """Pearson r of the listed pairs ``entity_a, entity_b`` that both have a series.
+
+    Takes and gives what :func:`pair_correlations` does, for these pairs only.
+    """
+    z = standardized_series(series)
+    a = z.select(F.col(spec.entity).alias("entity_a"), F.col("z").alias("za"))
+    b = z.select(F.col(spec.entity).alias("entity_b"), F.col("z").alias("zb"))
+    return pairs.join(a, "entity_a").join(b, "entity_b").select("entity_a", "entity_b", _unit_dot("za", "zb").alias("r"))
 
 
 __all__ = [
     "bordering_pairs",
     "correlation_extremes",
     "entity_correlation",
+    "listed_correlations",
     "pair_correlations",
-    "sparse_members",
     "standardized_series",
     "strong_pairs",
 ]
-

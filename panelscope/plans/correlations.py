@@ -14,6 +14,7 @@ from panelscope.operators.correlation import (
     bordering_pairs,
     correlation_extremes,
     entity_correlation,
+    listed_correlations,
     pair_correlations,
     strong_pairs,
 )
@@ -29,18 +30,21 @@ MIN_REPORTS = 6
 EXTREMES = 10
 
 
-def comovement_pairs(clean: DataFrame, continent: str | None = None) -> DataFrame:
-    """Pearson r between the excess-mortality series of every pair of complete
-    reporters (report dates taken over all continents), optionally of one
-    continent only."""
+def complete_series(clean: DataFrame, continent: str | None = None) -> DataFrame:
+    """Excess-mortality series of the complete reporters (report dates taken over
+    all continents), optionally of one continent only."""
     members = complete_reporters(clean, EXCESS)
     if continent is not None:
         members = members.where(F.col("continent") == continent)
     # One short array per member, checkpointed in the shared folder so that
-    # counting the members and both sides of the block join read it once.
-    series = cut_lineage(entity_series(clean, members, EXCESS))
-    n_members = series.count()
-    return pair_correlations(series, n_members)
+    # counting the members and both sides of a join read it once.
+    return cut_lineage(entity_series(clean, members, EXCESS))
+
+
+def comovement_pairs(clean: DataFrame, continent: str | None = None) -> DataFrame:
+    """Pearson r between the series of every pair of complete reporters."""
+    series = complete_series(clean, continent)
+    return pair_correlations(series, series.count())
 
 
 def regional_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +76,9 @@ REGIONAL_COMOVEMENT_SQL = "WITH " + _pairs_sql("lc.continent = 'Europe'") + "\nS
 def bordering_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strongly co-moving European pairs (r > 0.8) that share a land border."""
     clean = clean_base(spark, data_dir)
-    pairs = strong_pairs(comovement_pairs(clean, "Europe"), STRONG_R)
     codes = clean.select(F.col("location").alias("entity"), F.col("iso_code").alias("code")).distinct()
-    return bordering_pairs(pairs, codes, read_borders(spark, data_dir))
+    neighbours = bordering_pairs(codes, read_borders(spark, data_dir))
+    return strong_pairs(listed_correlations(complete_series(clean, "Europe"), neighbours), STRONG_R)
 
 
 BORDERING_COMOVEMENT_SQL = "WITH " + _pairs_sql("lc.continent = 'Europe'") + """,

@@ -9,6 +9,7 @@ from panelscope.functions.text import signed_percent_label
 from panelscope.operators.aggregates import divergence_from_mean, reported_means
 from panelscope.operators.ranking import extreme_entities
 from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base
+from panelscope.session import cut_lineage
 from panelscope.spec import HEALTH_FEATURES
 
 RANKED_BY = "excess_mortality_cumulative_per_million"
@@ -41,7 +42,8 @@ HEALTH_RISK_MEANS_SQL = f"WITH {HEALTH_SNAPSHOT_CTE}\nSELECT * FROM means"
 def health_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest and lowest cumulative excess deaths, per health
     attribute: value, mean, relative divergence and a signed label."""
-    snap = last_day(clean_base(spark, data_dir))
+    # One row per location, read by the means and both lists.
+    snap = cut_lineage(last_day(clean_base(spark, data_dir)).select("location", RANKED_BY, *HEALTH_FEATURES))
     means = reported_means(snap, HEALTH_FEATURES)
     listed = extreme_entities(snap, RANKED_BY, HEALTH_FEATURES, PROFILE_SIZE, keep=HEALTH_FEATURES)
     compared = divergence_from_mean(

@@ -258,18 +258,23 @@ def test_exact_quantiles_match_direct_selection(spark):
 
 
 def test_bordering_pairs_match_either_direction_once(spark):
-    from panelscope.operators.correlation import bordering_pairs
+    from panelscope.operators.correlation import bordering_pairs, listed_correlations
 
-    pairs = spark.createDataFrame(
-        [("A", "B", 0.9), ("A", "C", 0.95), ("B", "C", 0.85), ("C", "D", 0.99)],
-        "entity_a string, entity_b string, r double",
-    )
     codes = spark.createDataFrame(
-        [("A", "AAA"), ("B", "BBB"), ("C", "CCC"), ("D", "DDD")], "entity string, code string"
+        [("A", "AAA"), ("A", "AA2"), ("B", "BBB"), ("C", "CCC"), ("D", "DDD")], "entity string, code string"
     )
     borders = spark.createDataFrame(
-        [("BBB", "AAA", 10.0), ("AAA", "BBB", 12.0), ("AAA", "BBB", None), ("CCC", "BBB", 5.0), ("EEE", "DDD", 1.0)],
+        [
+            ("BBB", "AAA", 10.0), ("AAA", "BBB", 12.0), ("AAA", "BBB", None), ("CCC", "BBB", 5.0), ("EEE", "DDD", 1.0),
+            ("AAA", "AA2", 1.0), ("DDD", "CCC", 1.0), ("AAA", "DDD", 2.0),
+        ],
         "iso_a string, iso_b string, border_km double",
     )
-    got = sorted(tuple(r) for r in bordering_pairs(pairs, codes, borders).collect())
-    assert got == [("A", "B", 0.9), ("B", "C", 0.85)]
+    pairs = bordering_pairs(codes, borders)
+    assert sorted(tuple(r) for r in pairs.collect()) == [("A", "B"), ("A", "D"), ("B", "C"), ("C", "D")]
+    # D has no series and C's is constant.
+    series = spark.createDataFrame(
+        [("A", [1.0, 2.0, 3.0]), ("B", [2.0, 4.0, 6.0]), ("C", [1.0, 1.0, 1.0])], "location string, series array<double>"
+    )
+    got = sorted((r.entity_a, r.entity_b, r.r and round(r.r, 9)) for r in listed_correlations(series, pairs).collect())
+    assert got == [("A", "B", 1.0), ("B", "C", None)]

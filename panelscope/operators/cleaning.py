@@ -26,24 +26,6 @@ def date_range(
     return df.where(F.col(spec.date).between(lo, hi))
 
 
-def slice_by(df: DataFrame, **equals: object) -> DataFrame:
-    """ANDs equality tests, e.g. ``slice_by(df, continent='Europe')``."""
-    cond = F.lit(True)
-    for name, value in equals.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
-
-
-def project(
-    df: DataFrame,
-    cols: Iterable[str],
-    rename: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Selects columns, optionally renaming some of them."""
-    rename = dict(rename or {})
-    return df.select(*[F.col(c).alias(rename.get(c, c)) for c in cols])
-
-
 def is_reported(c: Column | str) -> Column:
     """True when a measure is a real report: not null, not NaN and not 0.
 
@@ -99,11 +81,6 @@ def per_capita(
     )
 
 
-def dedupe(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Keeps one row per key (any one of its rows)."""
-    return df.dropDuplicates(list(keys))
-
-
 def snapshot(df: DataFrame, at: str = "last", spec: PanelSpec = PANEL) -> DataFrame:
     """Rows of the first date, the last date, or both (``at`` = 'first',
     'last' or 'both'); the end dates enter as scalar subqueries."""

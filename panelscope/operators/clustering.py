@@ -125,14 +125,3 @@ def cluster_composition(assignments: DataFrame, fit: Sequence[str], by: str = "c
     return counts.withColumn("cluster_size", size).withColumn(
         "share", F.col("members") / F.col("cluster_size")
     )
-
-
-def cluster_members(assignments: DataFrame, cluster: int | None = None) -> DataFrame:
-    """The rows of one cluster, or all rows when ``cluster`` is None."""
-    return assignments if cluster is None else assignments.where(F.col("cluster") == cluster)
-
-
-def attach_clusters(assignments: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Joins cluster labels back to source rows on ``keys`` (inner join)."""
-    labels = assignments.select(*keys, *[c for c in ("k", "cluster") if c in assignments.columns])
-    return df.join(labels, list(keys))

@@ -40,13 +40,6 @@ def null_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries), F.col("_rows").cast("long").alias("row_count"))
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row: ``rows`` and ``columns``."""
-    return df.agg(F.count(F.lit(1)).alias("rows")).withColumn(
-        "columns", F.lit(len(df.columns)).cast("int")
-    )
-
-
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per label column and distinct value (null included), the row count."""
     return (
@@ -85,21 +78,3 @@ def sorted_head(
     order = [F.col(by).asc_nulls_first()] + [F.col(c).asc() for c in tiebreak]
     out = df.orderBy(*order).limit(n)
     return out.select(*cols) if cols else out
-
-
-def completeness_check(df: DataFrame) -> bool:
-    """True when no column holds a null (one aggregate over the table)."""
-    profile = null_profile(df)
-    return profile.agg(F.sum("null_count")).first()[0] == 0
-
-
-def duplicate_check(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: ``rows``, ``distinct_keys`` and ``unique`` for the key columns.
-
-    Keys are counted with a grouped count, so a null key is a key of its own
-    (``count_distinct`` would skip it).
-    """
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(
-        F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_keys")
-    ).withColumn("unique", F.col("rows") == F.col("distinct_keys"))

@@ -17,11 +17,6 @@ from panelscope.operators.cleaning import is_reported
 from panelscope.spec import PANEL, ROLLUP_CONTINENT, PanelSpec
 
 
-def date_spine(df: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
-    """Observed dates, one row each (gaps are not filled)."""
-    return df.select(spec.date).distinct()
-
-
 def report_dates(df: DataFrame, metric: str, spec: PanelSpec = PANEL) -> DataFrame:
     """Dates on which any row reports ``metric``, with the reporting row count."""
     return (

@@ -6,7 +6,6 @@ import bisect
 import datetime as dt
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from panelscope.operators.density import NOISE, grid_density_clusters

@@ -5,11 +5,14 @@ DataFrame functions only.  The tokens of a line are its five-word shingles
 (a shorter line is one token).  Ordered from rare to frequent, two lines with a Jaccard
 similarity of 0.8 share one of their first tokens, so only those are indexed.
 Length and position filters drop pairs that cannot reach the similarity, and
-the full token sets decide on the rest.
+the full token sets decide on the rest.  Sets of few tokens are also compared
+by 64-bit hashes, as two unrelated short lines may share all their 32-bit ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,21 +20,24 @@ from panelscope.llm.tables import SPACES, discard, read_table, release_shuffles,
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# Up to this many tokens, lines are also compared by 64-bit hashes.  Among more
+# tokens, one chance match of 32 bits only counts for lines that are 0.7 similar anyway.
+FEW_TOKENS = 16
 # Width of the frequency table that orders tokens; independent of the data.
 FREQUENCY_BUCKETS = 1 << 16
 
 PLACE = ["doc_id", "text_hash", "line_no"]
 
 
-def _shingles(tokens: Column) -> Column:
-    """Distinct 32-bit hashes of the shingles of a word array."""
+def _shingles(tokens: Column, hashed: Callable[..., Column] = F.hash) -> Column:
+    """Distinct hashes, of 32 bits by default, of the shingles of a word array."""
     n = F.size(tokens) - (SHINGLE_WORDS - 1)
 
     def shingle(word: Column, at: Column) -> Column:
-        return F.hash(word, *(F.get(tokens, at + k) for k in range(1, SHINGLE_WORDS)))
+        return hashed(word, *(F.get(tokens, at + k) for k in range(1, SHINGLE_WORDS)))
 
     return F.when(n > 0, F.array_distinct(F.transform(F.slice(tokens, 1, F.greatest(n, F.lit(0))), shingle))).otherwise(
-        F.array(F.hash(tokens))
+        F.array(hashed(tokens))
     )
 
 
@@ -43,10 +49,15 @@ def lines_of(documents: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct line: its hash, first and last place, and tokens."""
+    """One row per distinct line: its hash, first and last place, and tokens.
+
+    ``wide`` has the tokens as 64-bit hashes if they are few, else null.
+    """
     place = F.struct(*PLACE)
     once = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("text").alias("text"))
-    return once.withColumn("words", words(F.col("text"))).select("line", "first", "last", _shingles(F.col("words")).alias("tokens"))
+    tokens = once.withColumn("words", words(F.col("text"))).withColumn("tokens", _shingles(F.col("words")))
+    wide = F.when(F.size("tokens") <= FEW_TOKENS, _shingles(F.col("words"), F.xxhash64))
+    return tokens.select("line", "first", "last", "tokens", wide.alias("wide"))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -74,11 +85,14 @@ def _prefixes(lines: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Lines ``b`` of ``pairs (a, b)`` whose token sets reach the similarity."""
-    left = sets.select(F.col("line").alias("a"), F.col("tokens").alias("a_tokens"))
-    right = sets.select(F.col("line").alias("b"), F.col("tokens").alias("b_tokens"))
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    all_tokens = F.size("a_tokens") + F.size("b_tokens") - shared
-    return pairs.join(left, "a").join(right, "b").where(shared >= SIMILARITY * all_tokens).select(F.col("b").alias("line")).distinct()
+    left, right = (sets.select(F.col("line").alias(s), F.col("tokens").alias(f"{s}_tokens"), F.col("wide").alias(f"{s}_wide")) for s in "ab")
+
+    def reached(kind: str) -> Column:
+        shared = F.size(F.array_intersect(f"a_{kind}", f"b_{kind}"))
+        return shared >= SIMILARITY * (F.size(f"a_{kind}") + F.size(f"b_{kind}") - shared)
+
+    similar = reached("tokens") & (F.col("a_wide").isNull() | F.col("b_wide").isNull() | reached("wide"))
+    return pairs.join(left, "a").join(right, "b").where(similar).select(F.col("b").alias("line")).distinct()
 
 
 def _can_match() -> Column:
@@ -105,7 +119,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     index = prefixes.join(shared.hint("shuffle_hash"), "token")
     index = stored(index.join(lines.select("line", "first"), "line"), "shared-index")
     discard(prefixes, shared)
-    sets = stored(lines.select("line", "tokens").join(index, "line", "left_semi"), "line-sets")
+    sets = stored(lines.select("line", "tokens", "wide").join(index, "line", "left_semi"), "line-sets")
     release_shuffles(spark)
 
     def pairs(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from panelscope.llm.line_dedup import without_repeated_lines
 from tests.llm.conftest import DOCUMENTS, words_of
 
@@ -53,6 +55,14 @@ def test_equals_brute_force(spark):
     assert [i for i in texts if got[i] != want[i]] == []
 
 
+def test_lines_with_equal_32_bit_hashes_stay(spark):
+    """Made-up words: Spark's 32-bit hash is the same for both of them."""
+    one, other = "item195768", "item282336"
+    assert spark.range(1).select(F.hash(F.lit(one)) == F.hash(F.lit(other))).first()[0]
+    texts = {1: f"{one}\n{one} was added to the list", 2: f"{other}\n{other} was added to the list"}
+    assert cleaned(spark, texts) == texts
+
+
 def test_odd_and_empty_tables(spark, odd_documents, no_documents):
     more = odd_documents.selectExpr("*", "doc_id as gone", "lang as words", "'x' as n_lines")
     rows = without_repeated_lines(more).collect()

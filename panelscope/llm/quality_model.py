@@ -21,9 +21,8 @@ FEATURES = 512
 # Added to a passage's length, so that a few odd pairs in a short one weigh little.
 PRIOR_BYTES = 50
 HIDDEN, GATE = 16, 8
-# The training sample: documents per class, and evenly spaced passages of each.
+# The training sample: documents per class, each with all its passages.
 TRAIN_DOCUMENTS = 2000
-TRAIN_PASSAGES = 32
 EPOCHS, BATCH, RATE = 40, 64, 0.01
 SLICE_BYTES = 1000 * PASSAGE_BYTES
 
@@ -113,7 +112,7 @@ class AttentionModel:
             for first in range(0, len(order), BATCH):
                 own = order[first : first + BATCH]
                 starts = np.cumsum([0, *(len(bags[i]) for i in own[:-1])])
-                grads = self.gradients(np.concatenate([bags[i] for i in own]), starts, labels[own], weight[own])
+                grads = self.gradients(np.concatenate([bags[i] for i in own], dtype=np.float32), starts, labels[own], weight[own])
                 step += 1
                 for k, g in grads.items():
                     mean[k] += 0.1 * (g - mean[k])
@@ -132,7 +131,7 @@ def train(documents: DataFrame, labels: DataFrame) -> AttentionModel:
     """Fits on a bounded sample of the labelled documents not held out.
 
     The sample has at most ``TRAIN_DOCUMENTS`` documents of each class, chosen
-    by a hash of the id.  With labels of one class or none the model is
+    by a hash of the id, and reads their whole texts.  With labels of one class or none the model is
     untrained and scores are near one half.
     """
     usable = (
@@ -145,11 +144,7 @@ def train(documents: DataFrame, labels: DataFrame) -> AttentionModel:
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                rows = passage_features(text.as_py())
-                places = np.linspace(0, len(rows) - 1, min(len(rows), TRAIN_PASSAGES)).astype(int)
-                found.append(rows[places].astype(np.float16).tobytes())
+            found = [passage_features(text.as_py()).astype(np.float16).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(found)], ["quality", "bag"])
 
     # At most 2 * TRAIN_DOCUMENTS ids, so the broadcast has a fixed bound.
@@ -166,7 +161,7 @@ def train(documents: DataFrame, labels: DataFrame) -> AttentionModel:
     if len(set(quality.tolist())) < 2:
         return model
     found = dict(usable.groupBy("quality").count().collect())
-    bags_of = [np.frombuffer(r.bag, np.float16).reshape(-1, FEATURES).astype(np.float32) for r in rows]
+    bags_of = [np.frombuffer(r.bag, np.float16).reshape(-1, FEATURES) for r in rows]
     return model.fit(bags_of, quality, [found[0], found[1]])
 
 

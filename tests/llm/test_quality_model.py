@@ -61,3 +61,14 @@ def test_learns_without_the_held_out_labels(spark, odd_documents, no_documents):
     scores = with_quality(odd_documents, model).collect()
     assert len(scores) == odd_documents.count() and all(0 <= r.quality_score <= 1 for r in scores)
     assert with_quality(no_documents, train(no_documents, labels.limit(0))).count() == 0
+
+
+def test_trains_on_every_passage(spark, monkeypatch):
+    """Made-up texts, one of them long."""
+    ids = [r.id for r in spark.range(20).where(~held_out(F.col("id"))).limit(2).collect()]
+    docs = spark.createDataFrame([(ids[0], "a" * 100_000, None, None, None), (ids[1], "b", None, None, None)], DOCUMENTS)
+    labels = spark.createDataFrame([(ids[0], 0, 0), (ids[1], 1, 0)], "doc_id long, quality int, toxic int")
+    seen = []
+    monkeypatch.setattr(AttentionModel, "fit", lambda self, bags, *_: seen.extend(map(len, bags)))
+    train(docs, labels)
+    assert sorted(seen) == [1, 100]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -46,7 +47,8 @@ NAMED = re.compile(
     re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-CLOSED_BY_BLOCK = {"p"}
+# Elements that a block closes, so that they contain none.
+WITHIN_CONTAINER = INLINE | {"p"}
 
 
 def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
@@ -58,13 +60,16 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
     return bool(NAMED.search(named)) or not in_article and "header" in named.lower().split()
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """``(text, length outside links, inside the marked article)`` per block.
+def page_lines(page: str) -> tuple[list[tuple[str, int, bool, int]], list[list[int]]]:
+    """``(text, length outside links, inside the marked article, container)`` per block.
 
-    A boilerplate region leaves a gap of ``WINDOW`` empty lines.
+    A boilerplate region leaves a gap of ``WINDOW`` empty lines.  A container is
+    an index into the second list, which has its first line and the one after its last.
     """
-    lines: list[tuple[str, int, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # name, dropped, inside the article
+    lines: list[tuple[str, int, bool, int]] = []
+    spans = [[0, 0]]  # the page, then each container
+    # Name, dropped, inside the article, container of blocks in it, container around its block.
+    stack: list[tuple[str, bool, bool, int, int]] = []
     pieces: list[str] = []
     linked = at = 0
 
@@ -72,7 +77,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), bool(stack) and stack[-1][2]))
+            lines.append((text, max(0, len(text) - linked), bool(stack) and stack[-1][2], stack[-1][4] if stack else 0))
         pieces.clear()
         linked = 0
 
@@ -81,7 +86,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if not dropped and token.start() > at:
             text = page[at : token.start()]
             pieces.append(text)
-            if any(name == "a" for name, _, _ in stack[-3:]):
+            if any(name == "a" for name, *_ in stack[-3:]):
                 linked += len(text)
         at = token.end()
         name = (token["name"] or "").lower()
@@ -92,24 +97,35 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if token["end"]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if depth is not None:
+                for closed, _, _, container, _ in stack[depth:]:
+                    if closed not in WITHIN_CONTAINER:
+                        spans[container][1] = len(lines)
                 del stack[depth:]
         elif name in EMPTY:
             if name == "br" and not dropped:
                 pieces.append(" ")
         else:
             if name not in INLINE:
-                while stack and stack[-1][0] in INLINE | CLOSED_BY_BLOCK:
+                while stack and stack[-1][0] in WITHIN_CONTAINER:
                     stack.pop()
             inside = bool(stack) and stack[-1][2]
             dropped = bool(stack) and stack[-1][1]
             drop = dropped or _is_boilerplate(name, token["attributes"], inside)
             if drop and not dropped and name not in INLINE:
-                lines.extend([("", 0, inside)] * WINDOW)
-            stack.append((name, drop, inside or name in ARTICLE))
+                lines.extend([("", 0, inside, 0)] * WINDOW)
+            container, around = stack[-1][3:] if stack else (0, 0)
+            if name not in INLINE:
+                around = container
+            if name not in WITHIN_CONTAINER:
+                container = len(spans)
+                spans.append([len(lines), 0])
+            stack.append((name, drop, inside or name in ARTICLE, container, around))
     if not (stack and stack[-1][1]):
         pieces.append(page[at:])
         flush()
-    return lines
+    for container in {0, *(entry[3] for entry in stack)}:
+        spans[container][1] = len(lines)
+    return lines, spans
 
 
 def text_ranges(lengths: list[int], surge: int) -> list[tuple[int, int]]:
@@ -131,21 +147,27 @@ def text_ranges(lengths: list[int], surge: int) -> list[tuple[int, int]]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line; empty for a null or empty page."""
-    lines = page_lines(page or "")
+    lines, spans = page_lines(page or "")
     marked = [line for line in lines if line[2]]
-    if any(text for text, _, _ in marked):
+    if any(text for text, *_ in marked):
         # The page marks its article: any text in there makes a surge.
         lines, surge = marked, 1
-        lengths = [len(text) for text, _, _ in lines]
+        lengths = [len(text) for text, *_ in lines]
     else:
-        lengths = [own for _, own, _ in lines]
+        # What was dropped beside the body text does not part it from its title or last lines.
+        held: Counter[int] = Counter()
+        for _, own, _, container in lines:
+            held[container] += own
+        first, end = spans[max(held, key=held.__getitem__, default=0)]
+        lines = [line for i, line in enumerate(lines) if line[0] or not first <= i < end]
+        lengths = [own for _, own, *_ in lines]
         peak = max((sum(lengths[i : i + WINDOW]) for i in range(len(lengths))), default=0)
         surge = max(1, min(SURGE_CHARS, peak))
     ranges = text_ranges(lengths, surge)
     if not ranges:
         return ""
     # Short blocks between two ranges belong to the article too.
-    return "\n".join(text for text, _, _ in lines[ranges[0][0] : ranges[-1][1]] if text)
+    return "\n".join(text for text, *_ in lines[ranges[0][0] : ranges[-1][1]] if text)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

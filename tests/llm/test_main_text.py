@@ -29,6 +29,14 @@ def test_unmarked_page_keeps_text_between_surge_and_dive():
     assert "Site name" not in main_text(page) and "End" not in main_text(page)
 
 
+def test_dropped_region_beside_the_body_text_cuts_nothing_off():
+    long = "A sentence that goes on for a good while, as prose tends to do. " * 3
+    body = f"""<h1>Title</h1><div class="ad">Buy now</div><p>{long}</p><div class="share">Share</div><p>The end.</p>"""
+    text = f"Title\n{long.strip()}\nThe end."
+    assert main_text(body) == main_text(body.replace("<p>", "<div>").replace("</p>", "</div>")) == text
+    assert main_text(f"<body><div>Site</div><div class='menu'>Menu</div><div>{body}</div></body>") == text
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -50,6 +50,14 @@ def discard(*frames: DataFrame) -> None:
     release_shuffles(spark)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, to be broadcast in a join if it has at most ``rows`` (short) rows.
+
+    Beyond that, the join is left to Spark, which splits large partitions.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def slices(texts: list[bytes], size: int) -> Iterator[range]:
     """Index ranges of consecutive texts with about ``size`` bytes together."""
     start = held = 0

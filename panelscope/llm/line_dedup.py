@@ -29,15 +29,18 @@ FREQUENCY_BUCKETS = 1 << 16
 PLACE = ["doc_id", "text_hash", "line_no"]
 
 
-def _shingles(tokens: Column, hashed: Callable[..., Column] = F.hash) -> Column:
-    """Distinct hashes, of 32 bits by default, of the shingles of a word array."""
-    n = F.size(tokens) - (SHINGLE_WORDS - 1)
+def _shingles(hashes: Column, hashed: Callable[..., Column] = F.hash) -> Column:
+    """Distinct hashes, of 32 bits by default, of the shingles of a line.
+
+    ``hashes`` has the 64-bit hash of each word.
+    """
+    n = F.size(hashes) - (SHINGLE_WORDS - 1)
 
     def shingle(word: Column, at: Column) -> Column:
-        return hashed(word, *(F.get(tokens, at + k) for k in range(1, SHINGLE_WORDS)))
+        return hashed(word, *(F.get(hashes, at + k) for k in range(1, SHINGLE_WORDS)))
 
-    return F.when(n > 0, F.array_distinct(F.transform(F.slice(tokens, 1, F.greatest(n, F.lit(0))), shingle))).otherwise(
-        F.array(hashed(tokens))
+    return F.when(n > 0, F.array_distinct(F.transform(F.slice(hashes, 1, F.greatest(n, F.lit(0))), shingle))).otherwise(
+        F.array(hashed(hashes))
     )
 
 
@@ -55,8 +58,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """
     place = F.struct(*PLACE)
     once = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("text").alias("text"))
-    tokens = once.withColumn("words", words(F.col("text"))).withColumn("tokens", _shingles(F.col("words")))
-    wide = F.when(F.size("tokens") <= FEW_TOKENS, _shingles(F.col("words"), F.xxhash64))
+    hashes = F.transform(words(F.col("text")), lambda word: F.xxhash64(word))
+    tokens = once.withColumn("hashes", hashes).withColumn("tokens", _shingles(F.col("hashes")))
+    wide = F.when(F.size("tokens") <= FEW_TOKENS, _shingles(F.col("hashes"), F.xxhash64))
     return tokens.select("line", "first", "last", "tokens", wide.alias("wide"))
 
 
@@ -130,7 +134,9 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     earliest = index.groupBy("token").agg(F.min(F.struct(*columns)).alias("e")).select("token", "e.*")
     found = stored(_similar(pairs(earliest, index), sets), "near-lines")
     left = index.join(found, "line", "left_anti")
-    return found.union(_similar(pairs(index, left), sets))
+    near = stored(found.union(_similar(pairs(index, left), sets)), "near-repeats")
+    discard(index, sets, found)
+    return near
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -143,8 +149,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = lines_of(documents.select("doc_id", "text"))
     classes = stored(distinct_lines(lines), "distinct-lines")
-    near = near_repeats(classes).withColumn("near", F.lit(True))
-    marks = classes.join(near, "line", "left").where("near or first <> last").select("line", "first", "near")
+    near = near_repeats(classes)
+    marks = classes.select("line", "first", "last").join(near.withColumn("near", F.lit(True)), "line", "left").where("near or first <> last").select("line", "first", "near")
     gone = (
         lines.select(*PLACE, "line")
         .join(marks, "line")
@@ -153,7 +159,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
         .agg(F.collect_set("line_no").alias("__gone"))
     )
     gone = stored(gone, "repeated-lines")
-    discard(classes)
+    discard(classes, near)
     same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("__text"))
     removed, all_lines = F.col("__gone"), F.col("__lines")
     stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), removed)

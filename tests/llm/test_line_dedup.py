@@ -56,9 +56,10 @@ def test_equals_brute_force(spark):
 
 
 def test_lines_with_equal_32_bit_hashes_stay(spark):
-    """Made-up words: Spark's 32-bit hash is the same for both of them."""
-    one, other = "item195768", "item282336"
-    assert spark.range(1).select(F.hash(F.lit(one)) == F.hash(F.lit(other))).first()[0]
+    """Made-up words: as lines, both have the same 32-bit token."""
+    one, other = "item343051", "item389137"
+    token = lambda word: F.hash(F.array(F.xxhash64(F.lit(word))))
+    assert spark.range(1).select(token(one) == token(other)).first()[0]
     texts = {1: f"{one}\n{one} was added to the list", 2: f"{other}\n{other} was added to the list"}
     assert cleaned(spark, texts) == texts
 

@@ -7,16 +7,17 @@ is quarantined whole, together with rows whose report day is not a valid
 ``yyyy-MM-dd`` date.  Every input row ends up either in the keyed panel or in
 the quarantine (the quarantine keeps a ``copies`` count per distinct row).
 
-Plan shape: one aggregate per key keeps its smallest and largest row.  Its
-partial (map-side) step merges whatever a task holds of a key before the one
-shuffle, so a key with very many rows reaches it once per map task.
+Plan shape: one aggregate per key keeps one row and the smallest and largest
+hash of its versions.  Its partial (map-side) step merges whatever a task holds
+of a key before the one shuffle, so a key with very many rows reaches it once
+per map task.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,14 @@ class KeyedPanel(NamedTuple):
     quarantine: DataFrame
 
 
+def row_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of a whole row.  Null equals null and NaN equals NaN.
+
+    Hash functions skip nulls, so where the nulls are is hashed as well.
+    """
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def keyed_panel(raw: DataFrame, spec: PanelSpec = PANEL) -> KeyedPanel:
     """Validates report days, collapses exact repeats and isolates conflicts.
 
@@ -56,14 +65,15 @@ def keyed_panel(raw: DataFrame, spec: PanelSpec = PANEL) -> KeyedPanel:
         .withColumn("copies", F.lit(1).cast("long"))
     )
 
-    # A key has one version if its smallest and largest row are equal; null
-    # equals null and NaN equals NaN here.
+    # A key has one version if all its rows have the same hash.
     valid = parsed.where(F.col("_day").isNotNull()).drop("_day")
-    whole = F.struct(*cols)
-    keys = valid.groupBy(spec.entity, spec.date).agg(F.min(whole).alias("_low"), F.max(whole).alias("_high"))
-    single = F.col("_low").eqNullSafe(F.col("_high"))
+    version = row_hash(cols)
+    keys = valid.groupBy(spec.entity, spec.date).agg(
+        F.first(F.struct(*cols)).alias("_row"), F.min(version).alias("_low"), F.max(version).alias("_high")
+    )
+    single = F.col("_low") == F.col("_high")
 
-    panel = keys.where(single).select("_low.*").withColumn(spec.date, strict_date(spec.date))
+    panel = keys.where(single).select("_row.*").withColumn(spec.date, strict_date(spec.date))
     split = keys.where(~single).select(F.col(spec.entity).alias("_entity"), F.col(spec.date).alias("_date"))
     same_key = F.col(spec.entity).eqNullSafe(F.col("_entity")) & (F.col(spec.date) == F.col("_date"))
     conflicts = (

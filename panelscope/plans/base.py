@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscope.operators.cleaning import date_range, fill_labels, fill_measures
-from panelscope.operators.keyed import QUARANTINE_SCHEMA, KeyedPanel, keyed_panel
-from panelscope.sources.sinks import read_partitioned
+from panelscope.operators.keyed import KeyedPanel, keyed_panel
+from panelscope.plans.panel_store import as_keyed, read_store
 from panelscope.sources.tables import read_country_days
 from panelscope.spec import (
-    KEYED_PANEL_SCHEMA,
     LABEL_FILLS,
     MEASURE_COLUMNS,
     PANEL_COLUMNS,
@@ -27,7 +26,7 @@ from panelscope.spec import (
 
 
 # Session setting naming a materialised keyed panel (the output folder of
-# ``ingest_panel``: ``<path>/panel`` and ``<path>/quarantine``).  When set,
+# ``ingest_panel``).  When set,
 # analyses read it instead of keying the delivered file again, and a date
 # filter becomes partition pruning.  The second setting names the table folder
 # it was made from; analyses of other folders do not use it.
@@ -40,11 +39,7 @@ def _materialised(spark: SparkSession, data_dir: str) -> KeyedPanel | None:
     source = spark.conf.get(KEYED_PANEL_SOURCE_CONF, None)
     if not path or not source or source.rstrip("/") != data_dir.rstrip("/"):
         return None
-    path = path.rstrip("/")
-    return KeyedPanel(
-        read_partitioned(spark, f"{path}/panel", KEYED_PANEL_SCHEMA),
-        spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{path}/quarantine"),
-    )
+    return as_keyed(read_store(spark, path))
 
 
 def keyed(spark: SparkSession, data_dir: str) -> KeyedPanel:

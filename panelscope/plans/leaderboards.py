@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelscope.functions.text import join_names
 from panelscope.operators.cleaning import per_capita
@@ -23,7 +22,7 @@ from panelscope.operators.ranking import (
 )
 from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base, countries
 from panelscope.session import cut_lineage
-from panelscope.sources.sinks import job_output, read_partitioned, write_partitioned
+from panelscope.sources.sinks import job_output, publish_partitioned, published_folder
 
 TOP_K = 10
 CONTINENT_TOP_K = 3
@@ -104,24 +103,12 @@ def continent_mortality_leaders(spark: SparkSession, data_dir: str) -> DataFrame
     return daily_top_k(rated, "mortality", CONTINENT_TOP_K, by=["date", "continent"])
 
 
-BOARD_FRAME_SCHEMA = T.StructType(
-    [
-        T.StructField("metric", T.StringType(), True),
-        T.StructField("date", T.DateType(), True),
-        T.StructField("rank", T.IntegerType(), True),
-        T.StructField("location", T.StringType(), True),
-        T.StructField("value", T.DoubleType(), True),
-    ]
-)
-
-
 def export_leaderboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the three daily boards, one output folder per metric, by date.
 
     The boards are written in one job partitioned by metric and date, so each
-    metric has its own folder (``metric=<name>/date=<day>/``) and a rerun
-    replaces a date's files (dynamic partition overwrite).  Returns the
-    written rows.
+    metric has its own folder (``metric=<name>/date=<day>/``) in the newest
+    release.  Returns the written rows.
     """
     clean = clean_base(spark, data_dir)
     boards = [
@@ -136,13 +123,12 @@ def export_leaderboard_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         rows = one if rows is None else rows.unionByName(one)
     path = job_output(spark, "export_leaderboard_frames", data_dir)
-    write_partitioned(rows, path, by=["metric", "date"], dynamic=False)
-    return read_partitioned(spark, path, BOARD_FRAME_SCHEMA)
+    return publish_partitioned(rows, path, by=["metric", "date"])
 
 
 def metric_frames_path(spark: SparkSession, data_dir: str, metric: str) -> str:
-    """The folder holding one metric's exported board frames."""
-    return f"{job_output(spark, 'export_leaderboard_frames', data_dir)}/metric={metric}"
+    """The folder holding one metric's latest exported board frames."""
+    return f"{published_folder(spark, job_output(spark, 'export_leaderboard_frames', data_dir))}/metric={metric}"
 
 
 def _board_sql(metric_expr: str, where: str, name: str, k: int = TOP_K, by: str = "date") -> str:

@@ -18,7 +18,7 @@ from panelscope.operators.geo import (
     with_daily_extent,
 )
 from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base
-from panelscope.sources.sinks import write_partitioned, job_output, read_partitioned
+from panelscope.sources.sinks import job_output, publish_partitioned
 from panelscope.sources.tables import read_boundaries
 from panelscope.spec import CONTINENTS, STUDY_END, STUDY_START, WORLD_CASES_CENTER
 
@@ -48,8 +48,7 @@ SCATTER_SCHEMA = _schema(("date", DT), ("location", S), ("continent", S), ("x",
 
 def _write_frames(spark: SparkSession, job: str, data_dir: str, df: DataFrame, schema: T.StructType) -> DataFrame:
     path = job_output(spark, job, data_dir)
-    write_partitioned(df.select(*schema.fieldNames()), path, dynamic=False)
-    return read_partitioned(spark, path, schema)
+    return publish_partitioned(df.select(*schema.fieldNames()), path)
 
 
 def boundary_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.storagelevel import StorageLevel
 
 from panelscope.operators.cleaning import is_reported
 from panelscope.operators.outliers import approx_quantiles, iqr_bounds, outlier_rows
-from panelscope.operators.keyed import keyed_panel
 from panelscope.operators.profile import distinct_values, duplicate_keys as _duplicate_keys
 from panelscope.operators.cleaning import preview
 from panelscope.operators.profile import null_profile, sorted_head as _sorted_head
+from panelscope.plans.panel_store import stored_panel
 from panelscope.plans.base import (
     CLEAN_PANEL_CTE,
     KEYED_PANEL_CTE,
@@ -22,7 +22,7 @@ from panelscope.plans.base import (
     keyed,
     window_rows,
 )
-from panelscope.sources.sinks import job_output, read_partitioned, write_partitioned
+from panelscope.sources.sinks import job_output, publish_partitioned
 from panelscope.sources.tables import read_country_days
 from panelscope.spec import (
     KEYED_PANEL_SCHEMA,
@@ -35,9 +35,6 @@ from panelscope.spec import (
 )
 
 
-CLEAN_PANEL_SCHEMA = T.StructType(
-    list(KEYED_PANEL_SCHEMA.fields) + [T.StructField("new_cases_outlier", T.BooleanType(), True)]
-)
 # One row per feature of the fence table (bounded by the number of columns).
 FENCES_SCHEMA = T.StructType(
     [T.StructField("feature", T.StringType(), True)]
@@ -49,16 +46,11 @@ def ingest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates and keys the delivered panel and writes it partitioned by date.
 
     Rows with an invalid report day and all rows of keys delivered with
-    conflicting values go to a quarantine folder beside it.  Both writes
-    overwrite, so a rerun replaces the output instead of adding to it.
-    Returns the written keyed panel.
+    conflicting values go to a quarantine folder beside it.  A rerun keys and
+    writes only the days whose delivered rows have changed and never doubles
+    anything.  Returns the stored keyed panel.
     """
-    kp = keyed_panel(read_country_days(spark, data_dir))
-    panel_path = job_output(spark, "ingest_panel", data_dir, "panel")
-    quarantine_path = job_output(spark, "ingest_panel", data_dir, "quarantine")
-    write_partitioned(kp.panel, panel_path, dynamic=False)
-    kp.quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return read_partitioned(spark, panel_path, KEYED_PANEL_SCHEMA)
+    return stored_panel(spark, data_dir).panel
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +101,9 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     check_clean(flagged)
     path = job_output(spark, "clean_panel", data_dir)
-    write_partitioned(flagged, path, dynamic=False)
+    written = publish_partitioned(flagged, path)
     base.unpersist()
-    return read_partitioned(spark, path, CLEAN_PANEL_SCHEMA)
+    return written
 
 
 def check_clean(df: DataFrame) -> None:

@@ -29,10 +29,11 @@ from panelscope.operators.revisions import (
     valid_updates,
     validate_feed,
 )
-from panelscope.plans.base import CLEAN_COLUMNS_SQL, KEYED_PANEL_CTE, clean_from_keyed, keyed
-from panelscope.plans.leaderboards import mortality_board, mortality_leaderboard, mortality_board_sql
+from panelscope.plans.base import CLEAN_COLUMNS_SQL, KEYED_PANEL_CTE, clean_from_keyed
+from panelscope.plans.leaderboards import mortality_board, mortality_board_sql
+from panelscope.plans.panel_store import stored_panel
 from panelscope.sources.sinks import job_output, read_partitioned, write_partitioned
-from panelscope.sources.tables import read_country_days, read_indicator_updates
+from panelscope.sources.tables import read_indicator_updates
 from panelscope.spec import KEYED_PANEL_SCHEMA, MEASURE_COLUMNS, STUDY_END, STUDY_START, UPDATES_SCHEMA
 
 DEFAULT_AS_OF = dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc)
@@ -50,14 +51,17 @@ WINNERS_SCHEMA = T.StructType(
 )
 
 
-def checked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated feed with its validation columns."""
-    panel = keyed(spark, data_dir).panel
+def checked_feed(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
+    """The deduplicated feed with its validation columns.
+
+    ``panel`` is the keyed panel, if the caller has it already.
+    """
+    panel = panel or stored_panel(spark, data_dir).panel
     return validate_feed(dedupe_feed(read_indicator_updates(spark, data_dir)), panel.select("iso_code"))
 
 
-def valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_updates(checked_feed(spark, data_dir))
+def valid_feed(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
+    return valid_updates(checked_feed(spark, data_dir, panel))
 
 
 def update_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +113,6 @@ def _latest_progress(spark: SparkSession, root: str) -> tuple[int, int | None, s
     return (int(row["version"]), row["max_update_id"], row["panel_mark"]) if row else (0, None, None)
 
 
-def _panel_mark(spark: SparkSession, data_dir: str) -> str:
-    """A text that changes when any delivered panel row is added, lost or changed."""
-    raw = read_country_days(spark, data_dir)
-    row = raw.agg(F.count("*"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
-    return f"{row[0]}:{row[1]}"
-
-
 def _completed_panels(spark: SparkSession, root: str) -> set[int]:
     """Versions whose refreshed panel was written completely."""
     try:
@@ -138,7 +135,7 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = job_output(spark, "apply_indicator_updates", data_dir)
     version, applied, known_mark = _latest_progress(spark, root)
-    mark = _panel_mark(spark, data_dir)
+    panel, _, mark = stored_panel(spark, data_dir)
     feed = read_indicator_updates(spark, data_dir)
     if version:
         seen = spark.read.parquet(f"{root}/applied").where(F.col("version") <= version)
@@ -146,10 +143,8 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
             seen = seen.where(~F.col("retry"))
         feed = feed.join(seen.select("update_id"), "update_id", "left_anti").select(feed.columns)
         if mark == known_mark and version in _completed_panels(spark, root) and feed.isEmpty():
-            return read_partitioned(spark, f"{root}/panel", KEYED_PANEL_SCHEMA)
-    # The keyed panel is read by the validation, the upsert and the labels of
-    # inserted rows; the validated feed by the quarantine and the winners.
-    panel = keyed(spark, data_dir).panel.persist(StorageLevel.MEMORY_AND_DISK)
+            return read_partitioned(spark, f"{root}/panel/version={version}", KEYED_PANEL_SCHEMA)
+    # The validated feed is read by the quarantine and the winners.
     checked = validate_feed(dedupe_feed(feed), panel.select("iso_code")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -178,18 +173,17 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     checked.unpersist()
     winners = spark.read.schema(WINNERS_SCHEMA).parquet(f"{root}/winners/version={new_version}")
     refreshed = apply_winners(panel, winners)
-    write_partitioned(refreshed, f"{root}/panel", dynamic=False)
-    panel.unpersist()
+    write_partitioned(refreshed, f"{root}/panel/version={new_version}", dynamic=False)
     spark.createDataFrame([(new_version,)], "version int").write.mode("overwrite").parquet(
         f"{root}/panel_done/v={new_version}"
     )
-    return read_partitioned(spark, f"{root}/panel", KEYED_PANEL_SCHEMA)
+    return read_partitioned(spark, f"{root}/panel/version={new_version}", KEYED_PANEL_SCHEMA)
 
 
-def refreshed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def refreshed_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """The keyed panel with every cell winner of the whole feed applied (lazy)."""
-    kp = keyed(spark, data_dir)
-    return apply_winners(kp.panel, cell_winners(valid_feed(spark, data_dir)))
+    panel = panel or stored_panel(spark, data_dir).panel
+    return apply_winners(panel, cell_winners(valid_feed(spark, data_dir, panel)))
 
 
 def _refreshed_cte() -> str:
@@ -308,8 +302,9 @@ def board_corrections(published: DataFrame, revised: DataFrame) -> DataFrame:
 
 def restated_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions of the daily mortality top ten that later revisions change."""
-    revised = mortality_board(clean_from_keyed(refreshed_panel(spark, data_dir)))
-    return board_corrections(mortality_leaderboard(spark, data_dir), revised)
+    panel = stored_panel(spark, data_dir).panel
+    revised = mortality_board(clean_from_keyed(refreshed_panel(spark, data_dir, panel)))
+    return board_corrections(mortality_board(clean_from_keyed(panel)), revised)
 
 
 def _window_sql(panel: str) -> str:

@@ -36,7 +36,7 @@ def shared_root(spark: SparkSession) -> str:
 # Version of the on-disk layout of job outputs and stream state.  Bumped when
 # a change makes earlier state unreadable or different in meaning, so a new
 # release never resumes from state it does not understand.
-LAYOUT_VERSION = "layout-3"
+LAYOUT_VERSION = "layout-4"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

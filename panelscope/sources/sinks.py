@@ -1,8 +1,9 @@
 """Writers for job outputs.
 
 Outputs are Parquet folders partitioned by date.  A job that computes its whole
-result replaces the whole folder, so a date that lost its rows goes too.  A job
-that refreshes some dates overwrites only those partitions.
+result publishes a new release of it, so a date that lost its rows goes too and
+readers of the previous release are not disturbed.  A stream that refreshes some
+dates overwrites only those partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from panelscope.session import output_path
+from panelscope.sources.releases import Releases
 
 
 def dataset_slug(data_dir: str) -> str:
@@ -48,3 +50,17 @@ def read_partitioned(
 ) -> DataFrame:
     """Reads a folder written by :func:`write_partitioned` in ``schema`` order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def publish_partitioned(df: DataFrame, path: str, by: str | list[str] = "date") -> DataFrame:
+    """Writes ``df`` as the newest release under ``path`` and reads it back."""
+    releases = Releases(df.sparkSession, path)
+    name = releases.publish(lambda name: write_partitioned(df, releases.folder(name), by, dynamic=False))
+    return read_partitioned(df.sparkSession, releases.folder(name), df.schema)
+
+
+def published_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest release under ``path``; null before the first."""
+    releases = Releases(spark, path)
+    newest = releases.newest()
+    return releases.folder(newest) if newest else None

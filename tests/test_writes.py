@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from panelscope.plans import leaderboards, maps, panel
-from panelscope.sources.sinks import job_output
+from panelscope.sources.sinks import job_output, published_folder
 
 
 def _date_folders(path: str) -> set[str]:
@@ -20,16 +20,16 @@ def test_ingest_rerun_replaces_output(spark, sf0001):
     again = panel.ingest_panel(spark, sf0001)
     assert again.count() == first
     assert again.groupBy("location", "date").count().where(F.col("count") > 1).count() == 0
-    folders = _date_folders(job_output(spark, "ingest_panel", sf0001, "panel"))
+    (release,) = os.listdir(job_output(spark, "ingest_panel", sf0001, "panel").removeprefix("file:"))
+    folders = _date_folders(job_output(spark, "ingest_panel", sf0001, "panel", release))
     assert len(folders) == again.select("date").distinct().count()
 
 
 def test_frames_are_written_one_folder_per_date(spark, sf0001):
     frames = maps.world_case_frames(spark, sf0001)
     n, dates = frames.count(), frames.select("date").distinct().count()
-    # A DataFrame over a folder is read again after the folder is rewritten.
     assert maps.world_case_frames(spark, sf0001).count() == n
-    folders = _date_folders(job_output(spark, "world_case_frames", sf0001))
+    folders = _date_folders(published_folder(spark, job_output(spark, "world_case_frames", sf0001)))
     assert len(folders) == dates
 
 

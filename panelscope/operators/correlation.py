@@ -11,16 +11,25 @@ Pairs are formed block by block: members are hashed into B blocks and the
 block pair (i, j), i <= j, is the join key, so each task multiplies at most
 ``block_size x block_size`` arrays and no key carries all pairs of a date.
 The output itself has n(n-1)/2 rows, which is the result asked for.
+
+If only strong correlations are wanted, :func:`pairs_above` does not form all pairs.
+Two standardised series lie ``sqrt(2 - 2r)`` apart, and their first Fourier
+coefficients are never further apart than they are.  Series are
+put into grid cells by these coefficients, with cells as wide as the distance
+that the threshold allows, so only neighbouring cells can hold a strong pair.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscope.functions.stats import pearson_r
 from panelscope.operators.cleaning import is_reported
+from panelscope.session import cut_lineage
 from panelscope.spec import PANEL, PanelSpec
 
 DEFAULT_BLOCK_SIZE = 512
@@ -131,6 +140,58 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return pairs.where(F.col("r") > threshold)
 
 
+def _fourier(z: str, frequency: int) -> list[Column]:
+    """The cosine and sine coefficient of a series; 0 beyond what its length carries."""
+    n = F.size(z)
+    scale = F.when(n > 2 * frequency, F.sqrt(F.lit(2.0) / n)).otherwise(0.0)
+
+    def coefficient(wave) -> Column:
+        waves = F.transform(z, lambda v, i: v * wave(i * (2 * math.pi * frequency) / n))
+        return F.aggregate(waves, F.lit(0.0), lambda acc, e: acc + e) * scale
+
+    return [coefficient(F.cos), coefficient(F.sin)]
+
+
+def near_pairs(series: DataFrame, distance: float, block_size: int, spec: PanelSpec = PANEL) -> DataFrame:
+    """``ea, za, eb, zb``: pairs whose first coefficients are at most ``distance`` apart.
+
+    ``series`` has the standardised ``z``.  A crowded cell is dealt to blocks,
+    so no task meets more than ``block_size`` series of a side.
+    """
+    coefficients = F.array(*[c for f in (1, 2) for c in _fourier("z", f)])
+    placed = series.where(F.col("z").isNotNull()).select(F.col(spec.entity).alias("e"), "z", coefficients.alias("c"))
+    placed = cut_lineage(placed.withColumn("cell", F.transform("c", lambda x: F.floor(x / distance))))
+    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
+    around = F.array(*[F.array(*map(F.lit, step)) for step in product((-1, 0, 1), repeat=4)])
+    steps = cells.select(F.col("cell").alias("a"), F.col("blocks").alias("na"), F.explode(around).alias("step"))
+    steps = steps.withColumn("b", F.zip_with("a", "step", lambda x, y: x + y)).where("a <= b").drop("step")
+    met = steps.join(cells.select(F.col("cell").alias("b"), F.col("blocks").alias("nb")), "b")
+
+    def side(own: str, other: str) -> DataFrame:
+        members = placed.select(F.col("e").alias(f"e{own}"), F.col("z").alias(f"z{own}"), F.col("c").alias(f"c{own}"), F.col("cell").alias(own))
+        return members.join(met, own).select(
+            "a", "b", f"e{own}", f"z{own}", f"c{own}",
+            F.pmod(F.xxhash64(f"e{own}"), F.col(f"n{own}")).cast("int").alias(f"i{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"n{other}") - 1)).alias(f"i{other}"),
+        )
+
+    pairs = side("a", "b").join(side("b", "a"), ["a", "b", "ia", "ib"]).where("a < b or ea < eb")
+    apart = F.aggregate(F.zip_with("ca", "cb", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, e: acc + e)
+    return pairs.where(apart <= distance * distance).select("ea", "za", "eb", "zb")
+
+
+def pairs_above(
+    series: DataFrame, threshold: float = 0.8, block_size: int = DEFAULT_BLOCK_SIZE, spec: PanelSpec = PANEL
+) -> DataFrame:
+    """The pairs of :func:`pair_correlations` with r strictly above ``threshold``."""
+    # A hair wider, so that rounding loses no pair.
+    distance = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6
+    pairs = near_pairs(standardized_series(series), distance, block_size, spec).select(
+        F.least("ea", "eb").alias("entity_a"), F.greatest("ea", "eb").alias("entity_b"), _unit_dot("za", "zb").alias("r")
+    )
+    return strong_pairs(pairs, threshold)
+
+
 def bordering_pairs(codes: DataFrame, borders: DataFrame) -> DataFrame:
     """Entities that share a border, each pair once with ``entity_a < entity_b``.
 
@@ -160,6 +221,7 @@ __all__ = [
     "entity_correlation",
     "listed_correlations",
     "pair_correlations",
+    "pairs_above",
     "standardized_series",
     "strong_pairs",
 ]

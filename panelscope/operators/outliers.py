@@ -3,33 +3,32 @@
 Quartiles are discrete: Qp is the smallest value with at least a fraction p
 of the rows at or below it, i.e. the value at rank ceil(p * n).
 
-Exact quantiles are found by selection, never by holding all values of a
-column in one task:
-
-1. one ``percentile_approx`` pass (rank error at most n / accuracy) gives,
-   for each target p, a bracket [lo, hi] of estimates at p -/+ 10 / accuracy,
-   which therefore contains the exact quantile;
-2. one grouped count over the rows tallies, per target, the rows below the
-   bracket and each distinct value inside it (map-side partial aggregation
-   collapses repeated values such as the many zeros of a sparse measure);
-3. a window over the few values inside each bracket picks the first value
-   whose cumulative count reaches rank ceil(p * n); a target not found in
-   its bracket is looked for again in a wider one.
-
-The estimated form stops after step 1 (``relative_error > 0``).
+Exact quantiles are found by selection.  Every target has a bracket of values
+that holds it, at first all of them.  A ``percentile_approx`` over the bracket
+proposes two edges close to the target, and an exact count of the rows below,
+at, between and above the edges tells which of these parts the target is in.
+Each step leaves a few thousandths of the rows at most, so their number hardly
+grows with the data.  Once a bracket holds few rows, its distinct values are
+counted and the target is read off.  All targets narrow together, and each
+step is one aggregate over the columns as they are.
+
+The estimated form is a single ``percentile_approx`` (``relative_error > 0``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
+from dataclasses import dataclass
+from decimal import ROUND_CEILING, Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscope.spec import IQR_ALPHA
 
 DEFAULT_ACCURACY = 10000
+# Up to so many rows, the values of a bracket are sent to the driver.
+FEW_ROWS = 1000
 
 
 def _fences(q: DataFrame, alpha: float) -> DataFrame:
@@ -43,6 +42,83 @@ def _fences(q: DataFrame, alpha: float) -> DataFrame:
     )
 
 
+@dataclass
+class _Bracket:
+    """The values strictly between ``low`` and ``high`` (null: no limit) of a column.
+
+    ``rank`` is the target's rank among the ``rows`` inside.
+    """
+
+    feature: str
+    p: float
+    rank: int
+    rows: int
+    low: float | None = None
+    high: float | None = None
+    value: float | None = None
+
+    def inside(self) -> Column:
+        v = F.col(self.feature)
+        above = F.lit(True) if self.low is None else v > F.lit(self.low)
+        below = F.lit(True) if self.high is None else v < F.lit(self.high)
+        return v.isNotNull() & above & below
+
+    def narrow(self, edges: tuple[float, float], counts: tuple[int, int, int, int]) -> None:
+        """Keeps the part that holds the target.
+
+        ``counts`` are the rows below, at the first edge, between, and at the
+        second edge, where only the first two count if the edges are equal.
+        """
+        parts = [(None, edges[0]), edges[0], edges, edges[1], (edges[1], None)]
+        for part, n in zip(parts, [*counts, self.rows]):
+            if self.rank > n:
+                self.rank -= n
+                self.rows -= n
+            elif isinstance(part, tuple):
+                self.low = self.low if part[0] is None else part[0]
+                self.high = self.high if part[1] is None else part[1]
+                self.rows = n
+                return
+            else:
+                self.value = part
+                return
+
+
+def _edges(df: DataFrame, brackets: list[_Bracket], accuracy: int) -> list[tuple[float, float]]:
+    """Two estimates around the target of each bracket."""
+    # The estimates may be off by 1 / accuracy of the rows.
+    around = [[min(1.0, max(0.0, b.rank / b.rows + side * 3 / accuracy)) for side in (-1, 1)] for b in brackets]
+    row = df.agg(
+        *[
+            F.percentile_approx(F.when(b.inside(), F.col(b.feature)), p, accuracy).alias(f"q{i}")
+            for i, (b, p) in enumerate(zip(brackets, around))
+        ]
+    ).first()
+    return [tuple(q) for q in row]
+
+
+def _counts(df: DataFrame, brackets: list[_Bracket], edges: list[tuple[float, float]]) -> list[tuple[int, int, int, int]]:
+    """Exact counts of the rows of each bracket below, at, between and at its edges."""
+    tallies = []
+    for i, (b, (low, high)) in enumerate(zip(brackets, edges)):
+        v, own = F.col(b.feature), b.inside()
+        parts = [v < F.lit(low), v == F.lit(low), (v > F.lit(low)) & (v < F.lit(high)), (v > F.lit(low)) & (v == F.lit(high))]
+        tallies += [F.count_if(own & part).alias(f"n{i}_{j}") for j, part in enumerate(parts)]
+    row = df.agg(*tallies).first()
+    return [tuple(row[4 * i : 4 * i + 4]) for i in range(len(brackets))]
+
+
+def _read_off(df: DataFrame, brackets: list[_Bracket]) -> None:
+    """Solves brackets of at most ``FEW_ROWS`` rows from their distinct values."""
+    each = [F.when(b.inside(), F.struct(F.lit(i).alias("i"), F.col(b.feature).alias("v"))) for i, b in enumerate(brackets)]
+    values = df.select(F.explode(F.array_compact(F.array(*each))).alias("e")).groupBy("e.i", "e.v").count()
+    reached = [0] * len(brackets)
+    for i, value, n in values.orderBy("i", "v").collect():
+        if reached[i] < brackets[i].rank <= reached[i] + n:
+            brackets[i].value = value
+        reached[i] += n
+
+
 def exact_quantiles(
     df: DataFrame,
     features: Sequence[str],
@@ -51,68 +127,26 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact discrete quantiles: one row per (feature, p) with ``value``.
 
-    Nulls are ignored; features without values give no row.  The result has
+    Nulls are ignored; features without values give no row.  ``df`` is read a
+    few times, so cache the result of a long plan first.  The result has
     len(features) * len(probs) rows and is returned as a small local table.
     """
     features = list(features)
-    # The sketch's rank error is at most n / accuracy; the bracket is ten
-    # times wider, still a small fraction of the rows.
-    margin = 10.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, q)) for p in probs for q in (p - margin, p + margin)})
-    long = (
-        df.select(*features)
-        .unpivot([], features, "feature", "value")
-        .where(F.col("value").isNotNull())
-    )
-    sketch = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", edges, accuracy).alias("q"),
-    )
-    # One row per (feature, p): the bracket and the target rank.  The sketch
-    # has one row per feature, so it is collected and the targets enter the
-    # second pass as a small local table (len(features) * len(probs) rows).
+    sizes = df.agg(*[F.count(c).alias(c) for c in features]).first()
     # The rank is computed in decimal so p * n is not rounded up by floats.
-    targets_rows = []
-    for row in sketch.collect():
-        for p in probs:
-            lo = row["q"][edges.index(min(1.0, max(0.0, p - margin)))]
-            hi = row["q"][edges.index(min(1.0, max(0.0, p + margin)))]
-            rank = max(1, int((Decimal(repr(float(p))) * row["n"]).to_integral_value(rounding="ROUND_CEILING")))
-            targets_rows.append((row["feature"], float(p), lo, hi, rank))
-    targets = df.sparkSession.createDataFrame(
-        targets_rows, "feature string, p double, lo double, hi double, rank long"
-    )
-    tally = (
-        long.join(F.broadcast(targets), "feature")
-        .select(
-            "feature", "p", "rank",
-            (F.col("value") < F.col("lo")).alias("below"),
-            F.when(F.col("value").between(F.col("lo"), F.col("hi")), F.col("value")).alias("inside"),
-        )
-        .where(F.col("below") | F.col("inside").isNotNull())
-        .groupBy("feature", "p", "rank", "below", "inside")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    below = tally.where(F.col("below")).groupBy("feature", "p").agg(F.sum("c").alias("before"))
-    inside = tally.where(F.col("inside").isNotNull())
-    running = Window.partitionBy("feature", "p").orderBy("inside").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cumulative = inside.join(below, ["feature", "p"], "left").withColumn(
-        "reach", F.coalesce("before", F.lit(0)) + F.sum("c").over(running)
-    )
-    found = (
-        cumulative.where((F.col("reach") >= F.col("rank")) & (F.coalesce("before", F.lit(0)) < F.col("rank")))
-        .groupBy("feature", "p")
-        .agg(F.min("inside").alias("value"))
-        .collect()
-    )
-    missed = {(f, p) for f, p, *_ in targets_rows} - {(r["feature"], r["p"]) for r in found}
-    values = [(r["feature"], r["p"], r["value"]) for r in found if r["value"] is not None]
-    if missed:
-        # Brackets ten times as wide; the widest holds all values.
-        wider = exact_quantiles(df, sorted({f for f, _ in missed}), probs, max(1, accuracy // 10))
-        values += [tuple(r) for r in wider.collect() if (r["feature"], r["p"]) in missed]
+    brackets = [
+        _Bracket(c, float(p), max(1, int((Decimal(repr(float(p))) * sizes[c]).to_integral_value(ROUND_CEILING))), sizes[c])
+        for c in features
+        for p in probs
+        if sizes[c]
+    ]
+    while large := [b for b in brackets if b.value is None and b.rows > FEW_ROWS]:
+        edges = _edges(df, large, accuracy)
+        for b, e, n in zip(large, edges, _counts(df, large, edges)):
+            b.narrow(e, n)
+    if small := [b for b in brackets if b.value is None]:
+        _read_off(df, small)
+    values = [(b.feature, b.p, b.value) for b in brackets]
     return df.sparkSession.createDataFrame(values, "feature string, p double, value double")
 
 

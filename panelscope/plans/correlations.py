@@ -16,6 +16,7 @@ from panelscope.operators.correlation import (
     entity_correlation,
     listed_correlations,
     pair_correlations,
+    pairs_above,
     strong_pairs,
 )
 from panelscope.operators.series import complete_reporters, entity_groups, entity_series
@@ -92,7 +93,7 @@ WHERE p.r > 0.8"""
 
 def global_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of complete reporters of any continent with r > 0.8."""
-    return strong_pairs(comovement_pairs(clean_base(spark, data_dir)), STRONG_R)
+    return pairs_above(complete_series(clean_base(spark, data_dir)), STRONG_R)
 
 
 GLOBAL_COMOVEMENT_SQL = "WITH " + _pairs_sql("TRUE") + "\nSELECT * FROM pairs WHERE r > 0.8"

@@ -25,7 +25,6 @@ from panelscope.plans.base import (
 from panelscope.sources.sinks import job_output, publish_partitioned
 from panelscope.sources.tables import read_country_days
 from panelscope.spec import (
-    KEYED_PANEL_SCHEMA,
     LABEL_COLUMNS,
     MEASURE_COLUMNS,
     PANEL_COLUMNS,

@@ -81,13 +81,20 @@ def test_kmeans_continues_until_stable(spark, monkeypatch):
     assert [centres.index[k] for k in nearest] == a["prediction"].tolist()
 
 
-def test_missed_bracket_widens(spark, monkeypatch):
+def test_poor_estimates_only_take_more_steps(spark, monkeypatch):
+    """Edges that lie on either side of the target, or nowhere near it."""
     df = spark.range(1, 1001).select(F.col("id").cast("double").alias("v"))
-    real = F.percentile_approx
-    monkeypatch.setattr(
-        outliers.F, "percentile_approx", lambda c, q, a: real(c, q, a) if a < 1000 else F.array(*(F.max(c) for _ in q))
-    )
+    monkeypatch.setattr(outliers, "FEW_ROWS", 3)
+    real, calls = outliers._edges, []
+
+    def poor(df, brackets, accuracy):
+        calls.append(1)
+        wrong = [(900.0, 950.0), (2.0, 3.0), (3.0, 3.0)]
+        return [wrong[len(calls) - 1] for _ in brackets] if len(calls) <= 3 else real(df, brackets, accuracy)
+
+    monkeypatch.setattr(outliers, "_edges", poor)
     assert [r["value"] for r in outliers.exact_quantiles(df, ["v"], [0.25]).collect()] == [250.0]
+    assert len(calls) > 3
 
 
 def test_clean_check_raises(spark):

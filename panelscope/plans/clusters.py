@@ -17,11 +17,9 @@ from panelscope.operators.clustering import (
     cluster_centroids,
     cluster_composition,
     cluster_snapshots,
-    kmeans_assign,
 )
 from panelscope.operators.density import grid_density_clusters
 from panelscope.plans.base import clean_base
-from panelscope.session import cut_lineage
 
 FIT = ["k", "date"]
 BURDEN_X = "total_cases_per_million"
@@ -119,18 +117,12 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     last = clean.where(is_reported(BURDEN_Y)).agg(F.max("date")).first()[0]
     if last is None:
         return spark.createDataFrame([], "k int, date date, points long, clusters int, cost double")
-    # Seven fits read the same points: materialise them once.
-    pts = cut_lineage(burden_points(clean).where(F.col("date") == F.lit(last).cast("date")))
-    rows = None
-    for k in ELBOW_KS:
-        a = kmeans_assign(pts, k, checkpoint=False).withColumn("k", F.lit(k).cast("int")).withColumnRenamed("prediction", "cluster")
-        per_fit = cluster_centroids(a, FIT).groupBy(*FIT).agg(
-            F.sum("size").cast("long").alias("points"),
-            F.count(F.lit(1)).cast("int").alias("clusters"),
-            F.first("cost").alias("cost"),
-        )
-        rows = per_fit if rows is None else rows.unionByName(per_fit)
-    return rows.select("k", "date", "points", "clusters", "cost")
+    fits = cluster_snapshots(burden_points(clean), [(k, last) for k in ELBOW_KS])
+    return cluster_centroids(fits, FIT).groupBy(*FIT).agg(
+        F.sum("size").cast("long").alias("points"),
+        F.count(F.lit(1)).cast("int").alias("clusters"),
+        F.first("cost").alias("cost"),
+    )
 
 
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,8 +71,7 @@ def test_one_day_panel_has_one_fit(spark, tmp_path):
     assert found.count() == 6
 
 
-def test_kmeans_continues_until_stable(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "FIRST_ITERATIONS", 1)
+def test_kmeans_continues_until_stable(spark):
     points = spark.range(400).select((F.rand(1) * 10).alias("x"), (F.rand(2) * 10).alias("y"))
     a = clustering.kmeans_assign(points, 5).toPandas()
     centres = a.groupby("prediction")[["x", "y"]].mean()

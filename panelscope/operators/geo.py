@@ -75,14 +75,30 @@ def shapes_on_dates(shapes: DataFrame, dates: Sequence[object], spec: PanelSpec
     return shapes.select(F.explode(arr).alias(spec.date), *shapes.columns)
 
 
+def valued_shapes(
+    shapes: DataFrame, dates: Sequence[object], values: DataFrame, value: str, spec: PanelSpec = PANEL
+) -> DataFrame:
+    """Every shape on every listed date with its code's ``value`` and the daily extent.
+
+    Values and extents are found by code, and the shapes join last.
+    """
+    codes = shapes_on_dates(shapes.select(F.col(spec.code)).distinct(), dates, spec)
+    found = with_daily_extent(codes.join(values, [spec.date, spec.code], "left"), value, spec)
+    found = found.withColumnRenamed(spec.code, "_code")
+    return shapes.join(found, F.col(spec.code).eqNullSafe(F.col("_code"))).drop("_code")
+
+
 def reported_frames(
     rows: DataFrame, shapes: DataFrame, value: str, keep: Sequence[str] = (), spec: PanelSpec = PANEL
 ) -> DataFrame:
     """Inner join of reported rows to shapes on code, with the daily extent
-    and a linear intensity; location and geometry come from the shape."""
-    joined = rows.select(spec.date, spec.code, *keep, value).join(shapes, spec.code)
-    framed = with_daily_extent(joined, value, spec)
-    return framed.select(
+    and a linear intensity; location and geometry come from the shape.
+
+    The shapes join last, so that no other join carries them.
+    """
+    shaped = rows.select(spec.date, spec.code, *keep, value).join(shapes.select(spec.code), spec.code, "left_semi")
+    framed = with_daily_extent(shaped, value, spec)
+    return framed.join(shapes, spec.code).select(
         spec.date, *keep, spec.code, "location", "geometry", value, "lo", "hi",
         linear_intensity(value).alias("intensity"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelscope.operators.cleaning import date_range, fill_labels, fill_measures
 from panelscope.operators.keyed import KeyedPanel, keyed_panel
+from panelscope.operators.series import entity_groups
 from panelscope.plans.panel_store import as_keyed, read_store
 from panelscope.sources.tables import read_country_days
 from panelscope.spec import (
@@ -80,9 +81,19 @@ def clean_from_keyed(panel: DataFrame) -> DataFrame:
     return fill_measures(fill_labels(date_range(panel, STUDY_START, STUDY_END), LABEL_FILLS))
 
 
-def clean_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel without the outlier flag (what later analyses read)."""
-    return clean_from_keyed(window_keyed(spark, data_dir).panel)
+def clean_base(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
+    """The clean panel without the outlier flag (what later analyses read).
+
+    ``countries_only`` leaves out roll-ups such as the world, a continent or
+    an income band.  Analyses that would rank or count them offer the same choice.
+    """
+    clean = clean_from_keyed(window_keyed(spark, data_dir).panel)
+    return only_countries(clean) if countries_only else clean
+
+
+def only_countries(clean: DataFrame) -> DataFrame:
+    """All rows of the locations that any row gives a continent."""
+    return clean.join(countries(entity_groups(clean)), "location", "left_semi")
 
 
 def countries(df: DataFrame) -> DataFrame:

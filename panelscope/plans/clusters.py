@@ -43,16 +43,16 @@ def development_points(clean: DataFrame) -> DataFrame:
     return _points(clean, DEVELOPMENT_X, DEVELOPMENT_Y, [DEVELOPMENT_X, DEVELOPMENT_Y])
 
 
-def _burden_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_base(spark, data_dir)
+def _burden_assignments(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
+    clean = clean_base(spark, data_dir, countries_only)
     ends = clean.where(is_reported(BURDEN_Y)).agg(F.min("date"), F.max("date")).first()
     if ends[0] is None:
         return burden_points(clean).limit(0).withColumn("k", F.lit(0)).withColumn("cluster", F.lit(0))
     return cluster_snapshots(burden_points(clean), [(2, ends[0]), (3, ends[1])])
 
 
-def _development_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_base(spark, data_dir)
+def _development_assignments(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
+    clean = clean_base(spark, data_dir, countries_only)
     ends = clean.agg(F.min("date"), F.max("date")).first()
     if ends[0] is None:
         return development_points(clean).limit(0).withColumn("k", F.lit(0)).withColumn("cluster", F.lit(0))
@@ -76,44 +76,44 @@ def _composition_rows(a: DataFrame) -> DataFrame:
     )
 
 
-def burden_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def burden_clusters(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Burden cluster of every point on the first and last report day."""
-    return _assignment_rows(_burden_assignments(spark, data_dir))
+    return _assignment_rows(_burden_assignments(spark, data_dir, countries_only))
 
 
-def burden_cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def burden_cluster_centroids(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Size, centre and fit cost of each burden cluster."""
-    return _centroid_rows(_burden_assignments(spark, data_dir))
+    return _centroid_rows(_burden_assignments(spark, data_dir, countries_only))
 
 
-def burden_cluster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def burden_cluster_composition(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Continents of each burden cluster, as counts and shares."""
-    return _composition_rows(_burden_assignments(spark, data_dir))
+    return _composition_rows(_burden_assignments(spark, data_dir, countries_only))
 
 
-def development_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def development_clusters(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Development cluster of every point on the first and last day."""
-    return _assignment_rows(_development_assignments(spark, data_dir))
+    return _assignment_rows(_development_assignments(spark, data_dir, countries_only))
 
 
-def development_cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def development_cluster_centroids(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Size, centre and fit cost of each development cluster."""
-    return _centroid_rows(_development_assignments(spark, data_dir))
+    return _centroid_rows(_development_assignments(spark, data_dir, countries_only))
 
 
-def development_cluster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def development_cluster_composition(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Continents of each development cluster, as counts and shares."""
-    return _composition_rows(_development_assignments(spark, data_dir))
+    return _composition_rows(_development_assignments(spark, data_dir, countries_only))
 
 
-def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_cost_by_k(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Cost of the last-report-day burden fit for k = 2..8, for the elbow.
 
     Output: ``k, date, points, clusters, cost`` where ``clusters`` counts the
     non-empty clusters and ``cost`` is the sum of squared distances of the
     points to their own centre.
     """
-    clean = clean_base(spark, data_dir)
+    clean = clean_base(spark, data_dir, countries_only)
     last = clean.where(is_reported(BURDEN_Y)).agg(F.max("date")).first()[0]
     if last is None:
         return spark.createDataFrame([], "k int, date date, points long, clusters int, cost double")
@@ -125,14 +125,14 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_clusters(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Burden points of the first and last report day clustered by density.
 
     Unlike k-means, density clustering leaves outlying locations as noise
     (cluster -1) instead of forcing them into a cluster.  Output:
     ``date, location, continent, x, y, cluster, core``.
     """
-    clean = clean_base(spark, data_dir)
+    clean = clean_base(spark, data_dir, countries_only)
     ends = clean.where(is_reported(BURDEN_Y)).agg(F.min("date"), F.max("date")).first()
     pts = burden_points(clean)
     if ends[0] is not None:

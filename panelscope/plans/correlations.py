@@ -91,37 +91,37 @@ JOIN b ON b.c1 = least(ca.iso_code, cb.iso_code) AND b.c2 = greatest(ca.iso_code
 WHERE p.r > 0.8"""
 
 
-def global_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_comovement(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Pairs of complete reporters of any continent with r > 0.8."""
-    return pairs_above(complete_series(clean_base(spark, data_dir)), STRONG_R)
+    return pairs_above(complete_series(clean_base(spark, data_dir, countries_only)), STRONG_R)
 
 
 GLOBAL_COMOVEMENT_SQL = "WITH " + _pairs_sql("TRUE") + "\nSELECT * FROM pairs WHERE r > 0.8"
 
 
-def _location_correlation(spark: SparkSession, data_dir: str, y: str) -> DataFrame:
-    clean = exclude_entities(clean_base(spark, data_dir), CORRELATION_EXCLUDED_LOCATIONS)
+def _location_correlation(spark: SparkSession, data_dir: str, y: str, countries_only: bool) -> DataFrame:
+    clean = exclude_entities(clean_base(spark, data_dir, countries_only), CORRELATION_EXCLUDED_LOCATIONS)
     return entity_correlation(clean, EXCESS, y, MIN_REPORTS)
 
 
-def testing_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def testing_correlation(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Per location: r of excess mortality with smoothed daily tests."""
-    return _location_correlation(spark, data_dir, "new_tests_smoothed")
+    return _location_correlation(spark, data_dir, "new_tests_smoothed", countries_only)
 
 
-def vaccination_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccination_correlation(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Per location: r of excess mortality with cumulative vaccinations."""
-    return _location_correlation(spark, data_dir, "total_vaccinations")
+    return _location_correlation(spark, data_dir, "total_vaccinations", countries_only)
 
 
-def testing_correlation_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def testing_correlation_extremes(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Ten highest and ten lowest per-location testing correlations."""
-    return correlation_extremes(testing_correlation(spark, data_dir), EXTREMES)
+    return correlation_extremes(testing_correlation(spark, data_dir, countries_only), EXTREMES)
 
 
-def vaccination_correlation_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccination_correlation_extremes(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Ten highest and ten lowest per-location vaccination correlations."""
-    return correlation_extremes(vaccination_correlation(spark, data_dir), EXTREMES)
+    return correlation_extremes(vaccination_correlation(spark, data_dir, countries_only), EXTREMES)
 
 
 _EXCLUDED_SQL = ", ".join(f"'{n}'" for n in CORRELATION_EXCLUDED_LOCATIONS)

@@ -45,16 +45,16 @@ def _correlation_lines(corrs: DataFrame, name: str) -> DataFrame:
     )
 
 
-def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_report(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Report lines by section: top tens, their changes, strongest correlations.
 
     Boards and correlations are a few rows per day or location; each is kept
     once in the shared folder, since several sections read it.
     """
-    mortality = cut_lineage(leaderboards.mortality_leaderboard(spark, data_dir))
-    cases = cut_lineage(leaderboards.case_rate_leaderboard(spark, data_dir))
-    testing = cut_lineage(correlations.testing_correlation(spark, data_dir))
-    vaccination = cut_lineage(correlations.vaccination_correlation(spark, data_dir))
+    mortality = cut_lineage(leaderboards.mortality_leaderboard(spark, data_dir, countries_only))
+    cases = cut_lineage(leaderboards.case_rate_leaderboard(spark, data_dir, countries_only))
+    testing = cut_lineage(correlations.testing_correlation(spark, data_dir, countries_only))
+    vaccination = cut_lineage(correlations.vaccination_correlation(spark, data_dir, countries_only))
     # A location has a handful of neighbours, so this list stays short.
     neighbours = correlations.bordering_comovement(spark, data_dir).select(
         F.lit("neighbours").alias("section"),

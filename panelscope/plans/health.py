@@ -21,9 +21,9 @@ def last_day(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("date") == clean.agg(F.max("date")).scalar())
 
 
-def health_risk_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_risk_means(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Mean of each health attribute over the last day's reported values."""
-    return reported_means(last_day(clean_base(spark, data_dir)), HEALTH_FEATURES)
+    return reported_means(last_day(clean_base(spark, data_dir, countries_only)), HEALTH_FEATURES)
 
 
 _HEALTH_MEANS_SQL = "\nUNION ALL\n".join(
@@ -39,11 +39,11 @@ means AS ({_HEALTH_MEANS_SQL})"""
 HEALTH_RISK_MEANS_SQL = f"WITH {HEALTH_SNAPSHOT_CTE}\nSELECT * FROM means"
 
 
-def health_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_risk_profile(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """The five highest and lowest cumulative excess deaths, per health
     attribute: value, mean, relative divergence and a signed label."""
     # One row per location, read by the means and both lists.
-    snap = cut_lineage(last_day(clean_base(spark, data_dir)).select("location", RANKED_BY, *HEALTH_FEATURES))
+    snap = cut_lineage(last_day(clean_base(spark, data_dir, countries_only)).select("location", RANKED_BY, *HEALTH_FEATURES))
     means = reported_means(snap, HEALTH_FEATURES)
     listed = extreme_entities(snap, RANKED_BY, HEALTH_FEATURES, PROFILE_SIZE, keep=HEALTH_FEATURES)
     compared = divergence_from_mean(

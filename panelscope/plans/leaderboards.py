@@ -39,49 +39,49 @@ def metric_board(clean: DataFrame, metric: str, k: int = TOP_K) -> DataFrame:
     return daily_top_k(clean, metric, k, keep=["iso_code"])
 
 
-def mortality_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_leaderboard(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Ten highest deaths per inhabitant on every day of the study window."""
-    return mortality_board(clean_base(spark, data_dir))
+    return mortality_board(clean_base(spark, data_dir, countries_only))
 
 
-def case_rate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_rate_leaderboard(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Ten highest cumulative cases per million on every day."""
-    return metric_board(clean_base(spark, data_dir), "total_cases_per_million")
+    return metric_board(clean_base(spark, data_dir, countries_only), "total_cases_per_million")
 
 
-def death_rate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def death_rate_leaderboard(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Ten highest cumulative deaths per million on every day."""
-    return metric_board(clean_base(spark, data_dir), "total_deaths_per_million")
+    return metric_board(clean_base(spark, data_dir, countries_only), "total_deaths_per_million")
 
 
-def mortality_board_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_board_changes(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Entrants and leavers of the mortality board since the previous board date."""
-    return board_changes(mortality_leaderboard(spark, data_dir))
+    return board_changes(mortality_leaderboard(spark, data_dir, countries_only))
 
 
-def case_rate_board_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_rate_board_changes(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Entrants and leavers of the case-rate board since the previous board date."""
-    return board_changes(case_rate_leaderboard(spark, data_dir))
+    return board_changes(case_rate_leaderboard(spark, data_dir, countries_only))
 
 
-def mortality_endpoint_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_endpoint_boards(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """The full mortality board on its first and last board dates."""
     return endpoint_boards(
-        cut_lineage(mortality_leaderboard(spark, data_dir)), ["date", "rank", "location", "mortality"]
+        cut_lineage(mortality_leaderboard(spark, data_dir, countries_only)), ["date", "rank", "location", "mortality"]
     )
 
 
-def case_rate_endpoint_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_rate_endpoint_boards(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """The full case-rate board on its first and last board dates."""
     return endpoint_boards(
-        cut_lineage(case_rate_leaderboard(spark, data_dir)),
+        cut_lineage(case_rate_leaderboard(spark, data_dir, countries_only)),
         ["date", "rank", "location", "total_cases_per_million"],
     )
 
 
-def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_movement(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Each mortality leader's rank change since the previous board date."""
-    return _rank_movement(mortality_leaderboard(spark, data_dir))
+    return _rank_movement(mortality_leaderboard(spark, data_dir, countries_only))
 
 
 def change_labels(changes: DataFrame) -> DataFrame:
@@ -92,9 +92,9 @@ def change_labels(changes: DataFrame) -> DataFrame:
     )
 
 
-def board_change_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_change_labels(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Each day's mortality-board entrants and leavers as ', '-joined names."""
-    return change_labels(mortality_board_changes(spark, data_dir))
+    return change_labels(mortality_board_changes(spark, data_dir, countries_only))
 
 
 def continent_mortality_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from panelscope.operators.cleaning import is_reported, reported
+from panelscope.operators.cleaning import is_reported
 from panelscope.operators.geo import (
     boundary_dimension as _boundary_dimension,
     code_coverage,
     reported_frames,
-    shapes_on_dates,
     two_slope_intensity,
-    with_daily_extent,
+    valued_shapes,
 )
 from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base
+from panelscope.plans.clusters import burden_points, development_points
 from panelscope.sources.sinks import job_output, publish_partitioned
 from panelscope.sources.tables import read_boundaries
 from panelscope.spec import CONTINENTS, STUDY_END, STUDY_START, WORLD_CASES_CENTER
@@ -83,9 +83,8 @@ def world_case_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = [r["date"] for r in clean.select("date").distinct().collect()]
     if len(dates) > WINDOW_DAYS:
         raise ValueError("more panel dates than days in the study window")
-    grid = shapes_on_dates(boundary_dimension(spark, data_dir), sorted(dates))
     values = clean.select("date", "iso_code", "total_cases")
-    frames = with_daily_extent(grid.join(values, ["date", "iso_code"], "left"), "total_cases")
+    frames = valued_shapes(boundary_dimension(spark, data_dir), sorted(dates), values, "total_cases")
     out = frames.select(
         "date", "iso_code", "location", "geometry", "total_cases", "lo", "hi",
         two_slope_intensity("total_cases", WORLD_CASES_CENTER).alias("intensity"),
@@ -148,19 +147,10 @@ CONTINENT_REPRODUCTION_FRAMES_SQL = _linear_frames_sql(
 )
 
 
-def _scatter(clean: DataFrame, x: str, y: str, require: list[str]) -> DataFrame:
-    return reported(clean, require).select(
-        "date", "location", "continent", F.col(x).alias("x"), F.col(y).alias("y")
-    )
-
-
 def burden_scatter_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: cumulative cases per million against cumulative excess deaths
     per million for locations reporting the latter; written by date."""
-    out = _scatter(
-        clean_base(spark, data_dir), "total_cases_per_million",
-        "excess_mortality_cumulative_per_million", ["excess_mortality_cumulative_per_million"],
-    )
+    out = burden_points(clean_base(spark, data_dir))
     return _write_frames(spark, "burden_scatter_frames", data_dir, out, SCATTER_SCHEMA)
 
 
@@ -172,10 +162,7 @@ FROM clean WHERE excess_mortality_cumulative_per_million <> 0"""
 def development_scatter_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: human development index against reproduction rate where both
     are reported; written by date."""
-    out = _scatter(
-        clean_base(spark, data_dir), "human_development_index", "reproduction_rate",
-        ["human_development_index", "reproduction_rate"],
-    )
+    out = development_points(clean_base(spark, data_dir))
     return _write_frames(spark, "development_scatter_frames", data_dir, out, SCATTER_SCHEMA)
 
 

@@ -24,18 +24,18 @@ EXCESS = "excess_mortality"
 EXCESS_CUMULATIVE = "excess_mortality_cumulative_per_million"
 
 
-def excess_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def excess_report_dates(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Days on which any row reports excess mortality, with the row count."""
-    return report_dates(clean_base(spark, data_dir), EXCESS)
+    return report_dates(clean_base(spark, data_dir, countries_only), EXCESS)
 
 
 EXCESS_REPORT_DATES_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT date, count(*) AS reporting FROM clean WHERE excess_mortality <> 0 GROUP BY date"""
 
 
-def location_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_report_counts(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Per location: days reporting excess mortality and all its days."""
-    return report_counts(clean_base(spark, data_dir), EXCESS)
+    return report_counts(clean_base(spark, data_dir, countries_only), EXCESS)
 
 
 LOCATION_REPORT_COUNTS_SQL = f"""WITH {CLEAN_PANEL_CTE}
@@ -43,9 +43,9 @@ SELECT location, count(*) FILTER (WHERE excess_mortality <> 0) AS reports, count
 FROM clean GROUP BY location"""
 
 
-def date_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_report_coverage(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Per date: locations reporting cumulative excess mortality, all locations."""
-    return clean_base(spark, data_dir).groupBy("date").agg(
+    return clean_base(spark, data_dir, countries_only).groupBy("date").agg(
         F.count_if(is_reported(EXCESS_CUMULATIVE)).cast("long").alias("reporting"),
         F.count(F.lit(1)).cast("long").alias("locations"),
     )
@@ -56,9 +56,9 @@ SELECT date, count(*) FILTER (WHERE {EXCESS_CUMULATIVE} <> 0) AS reporting, coun
 FROM clean GROUP BY date"""
 
 
-def series_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_index(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Each location's excess-mortality reports numbered in date order."""
-    return _series_index(clean_base(spark, data_dir), EXCESS)
+    return _series_index(clean_base(spark, data_dir, countries_only), EXCESS)
 
 
 SERIES_INDEX_SQL = f"""WITH {CLEAN_PANEL_CTE}
@@ -67,9 +67,9 @@ SELECT location, date, CAST(row_number() OVER (PARTITION BY location ORDER BY da
 FROM clean WHERE excess_mortality <> 0"""
 
 
-def complete_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_reporters(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Locations reporting excess mortality on every report date, by continent."""
-    out = _complete_reporters(clean_base(spark, data_dir), EXCESS)
+    out = _complete_reporters(clean_base(spark, data_dir, countries_only), EXCESS)
     return out.select("continent", "location", "reports")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -237,6 +237,47 @@ FROM valid WHERE published_at <= TIMESTAMPTZ '2021-03-01 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY iso_code, date, indicator ORDER BY published_at DESC, update_id DESC) = 1"""
 
 
+def publication_periods(valid: DataFrame) -> DataFrame:
+    """Per cell the periods in which its published value stayed the same.
+
+    Of updates published at the same instant, the one with the largest id counts.
+    """
+    at_once = valid.groupBy(*CELL, "published_at").agg(F.max_by("value", "update_id").alias("value"))
+    history = Window.partitionBy(*CELL).orderBy("published_at")
+    first = F.row_number().over(history) == 1
+    changed = at_once.withColumn("new", first | ~F.col("value").eqNullSafe(F.lag("value").over(history))).where("new")
+    return changed.select(
+        *CELL,
+        F.row_number().over(history).alias("period"),
+        "value",
+        F.col("published_at").alias("valid_from"),
+        F.lead("published_at").over(history).alias("valid_to"),
+    )
+
+
+def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full publication history of every cell, as validity periods.
+
+    The rows valid at an instant hold what :func:`panel_as_of` gives for it.
+    """
+    return publication_periods(valid_feed(spark, data_dir))
+
+
+VALUE_HISTORY_SQL = f"""WITH {CHECKED_FEED_CTE},
+at_once AS (
+  SELECT iso_code, date, indicator, published_at, value FROM valid
+  QUALIFY row_number() OVER (PARTITION BY iso_code, date, indicator, published_at ORDER BY update_id DESC) = 1
+),
+changes AS (
+  SELECT * FROM at_once
+  WINDOW w AS (PARTITION BY iso_code, date, indicator ORDER BY published_at)
+  QUALIFY row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w
+)
+SELECT iso_code, date, indicator, CAST(row_number() OVER w AS INTEGER) AS period, value,
+  published_at AS valid_from, lead(published_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY iso_code, date, indicator ORDER BY published_at)"""
+
+
 def revision_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location code: updates, cells, revised cells, withdrawals and the
     first and last publication, over valid updates."""

@@ -18,9 +18,9 @@ from panelscope.spec import CONTINENTS
 HOSPITAL_MEASURES = ["hosp_patients", "icu_patients"]
 
 
-def hospital_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_load(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Patients in hospital and in intensive care summed over all rows per day."""
-    totals = daily_totals(clean_base(spark, data_dir), HOSPITAL_MEASURES)
+    totals = daily_totals(clean_base(spark, data_dir, countries_only), HOSPITAL_MEASURES)
     return totals.select("date", date_label("date").alias("date_label"), *HOSPITAL_MEASURES)
 
 
@@ -30,9 +30,9 @@ SELECT date, strftime(date, '%m-%d') AS date_label, sum(hosp_patients) AS hosp_p
 FROM clean GROUP BY date"""
 
 
-def hospital_load_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_load_change(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Percentage change of the daily hospital and ICU totals over the window."""
-    totals = daily_totals(clean_base(spark, data_dir), HOSPITAL_MEASURES)
+    totals = daily_totals(clean_base(spark, data_dir, countries_only), HOSPITAL_MEASURES)
     long = totals.unpivot(["date"], HOSPITAL_MEASURES, "measure", "value")
     return period_change(long, "value", by=["measure"]).select(
         "measure", "first_date", "last_date", "first_value", "last_value", "pct_change"
@@ -118,9 +118,9 @@ SELECT g.date, g.continent, CASE WHEN den <> 0 THEN num / den END AS weighted_ra
 FROM grid g LEFT JOIN sums USING (date, continent)"""
 
 
-def location_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_period_change(spark: SparkSession, data_dir: str, countries_only: bool = False) -> DataFrame:
     """Each location's growth in cumulative cases over its days in the window."""
-    return period_change(clean_base(spark, data_dir), "total_cases", by=["location"]).select(
+    return period_change(clean_base(spark, data_dir, countries_only), "total_cases", by=["location"]).select(
         "location", "first_date", "last_date", "first_value", "last_value", "pct_change"
     )
 

@@ -74,6 +74,9 @@ CASES = [
     ("revisions", "panel_as_of", "PANEL_AS_OF_SQL"),
     ("revisions", "revision_activity", "REVISION_ACTIVITY_SQL"),
     ("revisions", "late_update_report", "LATE_UPDATE_REPORT_SQL"),
+    ("revisions", "value_history", "VALUE_HISTORY_SQL"),
+    ("countries", "countries_only_findings", "COUNTRIES_ONLY_FINDINGS_SQL"),
+    ("countries", "outbreak_regions", "OUTBREAK_REGIONS_SQL"),
 ]
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from panelscope.sources.delivery import read_csv_delivery, write_csv_delivery
+from panelscope.sources.delivery import inferred_schema, read_csv_delivery, write_csv_delivery
+from panelscope.sources.tables import read_country_days
+from panelscope.spec import RAW_PANEL_SCHEMA
+from tests.conftest import sorted_rows
 
 SCHEMA = "name string, note string, value double, whole double, unused double"
 TEXTS = [
@@ -38,3 +41,31 @@ def test_empty_table(spark, tmp_path):
     sent = spark.createDataFrame([], SCHEMA)
     write_csv_delivery(sent, str(tmp_path / "delivery"))
     assert read_csv_delivery(spark, str(tmp_path / "delivery"), sent.schema).collect() == []
+
+
+def test_types_come_from_the_files_alone(spark, sf001, tmp_path):
+    raw = read_country_days(spark, sf001)
+    write_csv_delivery(raw, str(tmp_path / "panel"))
+    assert inferred_schema(spark, str(tmp_path / "panel")) == RAW_PANEL_SCHEMA
+    got = read_csv_delivery(spark, str(tmp_path / "panel"), schema=None)
+    assert sorted_rows(got.collect()) == sorted_rows(raw.collect())
+
+
+def test_inferred_types_keep_every_value(spark, tmp_path):
+    """Made-up columns, each with a text that a hasty guess would change."""
+    columns = {
+        "day": ("date", ["2021-02-28", None]),
+        "no_day": ("string", ["2021-02-28", "2021-02-30"]),
+        "whole": ("bigint", ["-5", "9007199254740993"]),
+        "too_long": ("string", ["1", "99999999999999999999"]),
+        "number": ("double", ["1", "-2.5E-7"]),
+        "code": ("string", ["007", "12"]),
+        "blank": ("string", ["", "1"]),
+        "yes": ("boolean", ["true", "false"]),
+        "at": ("timestamp", ["2021-02-28 10:00:00", None]),
+        "empty": ("string", [None, None]),
+    }
+    rows = list(zip(*[values for _, values in columns.values()]))
+    write_csv_delivery(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)), str(tmp_path / "odd"))
+    found = inferred_schema(spark, str(tmp_path / "odd"))
+    assert {f.name: f.dataType.simpleString() for f in found} == {c: kind for c, (kind, _) in columns.items()}

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from panelscope.llm.main_text import main_text, with_main_text
@@ -37,6 +39,31 @@ def test_dropped_region_beside_the_body_text_cuts_nothing_off():
     assert main_text(f"<body><div>Site</div><div class='menu'>Menu</div><div>{body}</div></body>") == text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="elementor-widget-container">',
+        '<div class="main-content sidebar-right"><div class="inner widget">',
+        '<div id="search-results-article">',
+        '<form method="post" action="./page.aspx">',
+    ],
+)
+def test_wrappers_do_not_go_by_their_name(wrapper):
+    long = "A sentence that goes on for a good while, as prose tends to do. " * 3
+    beside = f"""<nav>{long}</nav><div class="comments"><p>{long * 9}</p></div><div class="sidebar"><p>{long}</p></div>"""
+    text = f"Title\n{long.strip()}\nThe end."
+    body = f"<h1>Title</h1><p>{long}</p><p>The end.</p>"
+    assert main_text(f"<body>{wrapper}{body}{beside}") == text
+    assert main_text(f"<body>{beside}<article>{wrapper}{body}</article></body>") == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", '<a "', "<svg ", "<div>", "</b>", "<div class='widget'>x "])
+def test_a_megabyte_of_broken_markup_takes_little_time(part):
+    start = time.process_time()
+    main_text(part * (10**6 // len(part)))
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

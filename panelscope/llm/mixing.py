@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelscope.llm.quality_model import AttentionModel, train, with_quality
 from panelscope.llm.tables import read_table, stored, words
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
@@ -19,10 +20,9 @@ KEY_BINS = 1024
 MIN_WEIGHT = 1e-3
 
 
-def clean_share(text: Column) -> Column:
-    """Quality weight of a text: its share of characters that are no symbols."""
-    symbols = r"#*$%&|<>{}[]\^~=_+!"
-    return F.length(F.translate(text, symbols, "")) / F.greatest(F.length(text), F.lit(1))
+def quality_weight(score: Column) -> Column:
+    """Weight for a quality score from 0 to 1: it grows as doubt in the document falls."""
+    return -F.log(F.lit(1.0) - F.least(score, F.lit(1 - 1e-6)))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS) -> DataFrame:
@@ -99,24 +99,29 @@ def mixed(documents: DataFrame, seed: int = 17) -> DataFrame:
     )
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """The small columns that ``mixed`` reads, computed once from the texts."""
-    text = F.coalesce("text", F.lit(""))
+def measured(documents: DataFrame, model: AttentionModel | None = None) -> DataFrame:
+    """The small columns that ``mixed`` reads, computed once from the texts.
+
+    The quality score that ``model`` gives a text sets its weight; without a
+    model all texts weigh the same.
+    """
+    rows = documents.select("doc_id", "source", "text")
+    scored = with_quality(rows, model) if model else rows.withColumn("quality_score", F.lit(0.5))
     return stored(
-        documents.select(
+        scored.select(
             "doc_id",
             "source",
             F.size(words(F.col("text"))).cast("long").alias("size"),
-            clean_share(text).alias("weight"),
+            quality_weight(F.col("quality_score")).alias("weight"),
             F.xxhash64("doc_id", "text").alias("draw"),
         ),
         "text-sizes",
     )
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
+def mixed_documents(documents: DataFrame, model: AttentionModel | None = None) -> DataFrame:
     """``documents`` with every row as often as the mix takes it."""
-    copies = mixed(measured(documents)).groupBy(F.col("draw").alias("__draw")).agg(F.max("copies").alias("__copies"))
+    copies = mixed(measured(documents, model)).groupBy(F.col("draw").alias("__draw")).agg(F.max("copies").alias("__copies"))
     return (
         documents.join(copies.where("__copies > 0"), F.xxhash64("doc_id", "text") == F.col("__draw"))
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
@@ -125,7 +130,12 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of all stored documents, one row per document."""
-    return mixed(measured(read_table(spark, data_dir, "documents"))).select(
+    """The mix of all stored documents, one row per document.
+
+    Their quality is learned from the stored labels.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    model = train(documents, read_table(spark, data_dir, "labels"))
+    return mixed(measured(documents, model)).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies"
     )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from panelscope.llm.tables import read_table, stored
 
-BLOCK_ROWS = 8192
+# Vectors in a block: as many as fit, fewer if some cores would have no block.
+BLOCK_BYTES, LEAST_ROWS = 1 << 26, 4096
 # Queries and candidates multiplied at once inside a task.
 TILE_QUERIES, TILE_ROWS = 256, 4096
 FLOAT_SLACK = 1e-6
@@ -108,8 +109,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         flat = [(q, v, -s) for q, found in zip(ids.tolist(), best) for s, v in found]
         return pd.DataFrame(flat, columns=["query_id", "vec_id", "score"])
 
-    n_query_blocks = max(1, ceil(queries.count() / BLOCK_ROWS))
-    n_blocks = max(1, ceil(vectors.count() / BLOCK_ROWS))
+    def n_blocks_of(df: DataFrame, at_least: int) -> int:
+        rows, numbers = df.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+        return max(1, ceil(8 * (numbers or 0) / BLOCK_BYTES), min(at_least, ceil(rows / LEAST_ROWS)))
+
+    n_query_blocks = n_blocks_of(queries, 1)
+    n_blocks = n_blocks_of(vectors, vectors.sparkSession.sparkContext.defaultParallelism)
     key = ["width", "query_block", "block"]
     found = (
         in_blocks(queries, "query_block", "block", n_query_blocks, n_blocks)

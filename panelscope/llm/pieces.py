@@ -21,8 +21,6 @@ from panelscope.llm.tables import read_table
 VOCABULARY = "piece_bpe_32k.model"
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 1 << 20
-# Score of a byte piece: below that of any other segmentation of a character.
-BYTE_SCORE = -25.0
 
 
 def unigram_model(path: str) -> bytes:
@@ -43,9 +41,6 @@ def unigram_model(path: str) -> bytes:
         total = math.log(sum(1 / r for r in range(1, len(ranked) + 1)))
         for rank, piece in enumerate(ranked, 1):
             piece.score = -math.log(rank) - total
-        for piece in model.pieces:
-            if piece.type == kinds.BYTE:
-                piece.score = BYTE_SCORE
     return model.SerializeToString()
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -88,6 +89,14 @@ def encode_record(
     return packer.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+def file_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it.
+
+    Spark names S3 folders by its own connectors, as ``s3a://`` or ``s3n://``.
+    """
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", folder))
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Writes the records of ``with_record_types``; returns the finished files.
 
@@ -96,7 +105,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         store.create_dir(root, recursive=True)
         out, name, records = None, "", 0
         for batch in batches:
@@ -206,7 +215,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
     """One row per record of the listed archives (``RECORD_SCHEMA``)."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         for batch in batches:
             for name in batch["file"]:
                 found = []

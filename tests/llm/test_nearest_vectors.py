@@ -15,7 +15,7 @@ def brute_force(vectors, queries, k):
 
 
 def test_equals_brute_force_over_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(nearest_vectors, "BLOCK_ROWS", 90)
+    monkeypatch.setattr(nearest_vectors, "BLOCK_BYTES", 90 * 16 * 8)
     rng = np.random.default_rng(3)
     plain = rng.normal(size=(400, 16)).astype(np.float32)
     plain[100:250] = plain[7]  # a large group of equal vectors: ties everywhere

@@ -1,8 +1,13 @@
+import gzip
 import hashlib
 import io
+import os
+import random
+from types import SimpleNamespace
 
 import pytest
 
+from panelscope.llm import warc
 from panelscope.llm.warc import encode_record, read_archives, read_records, with_record_types, write_archives
 from panelscope.session import output_path, run_id
 
@@ -56,3 +61,33 @@ def test_damage_is_an_error():
         list(read_records(io.BytesIO(encode_record("1", "u", payload, digest[::-1], None))))
     with pytest.raises(EOFError):
         list(read_records(io.BytesIO(good[:-20])))
+
+
+def test_equals_plain_reading(spark):
+    """Made-up pages; the archives are unpacked whole and cut by their lengths."""
+    rng = random.Random(9)
+    bodies = ["".join(rng.choices("aü\r\n", k=rng.choice([0, 10, 999, 1000, 1500]))) for _ in range(12)]
+    pages = {i: rng.choice([None, *bodies]) for i in range(200)}
+    folder = output_path(spark, "tests", run_id())
+    rows = [(i, f"u{i}", html) for i, html in pages.items()]
+    files = write_archives(with_record_types(spark.createDataFrame(rows, PAGES).repartition(3)), folder)
+    last = {html: i for i, html in pages.items() if len((html or "").encode()) >= 1000}
+    want = {i: last[html] if last.get(html, i) != i else None for i, html in pages.items()}
+    assert {r.page_id: r.refers_to for r in read_archives(files, folder).collect()} == want
+    held = []
+    for row in files.collect():
+        with open(os.path.join(folder.removeprefix("file:"), row.file), "rb") as file:
+            data = gzip.decompress(file.read())
+        while data:
+            head, _, rest = data.partition(b"\r\n\r\n")
+            length = int(head.lower().split(b"content-length: ")[1].split(b"\r\n")[0])
+            if b"WARC-Type: response" in head:
+                held.append(rest[:length].partition(b"\r\n\r\n")[2].decode())
+            data = rest[length + 4 :]
+    assert sorted(held) == sorted(pages[i] or "" for i, other in want.items() if other is None)
+
+
+def test_spark_names_of_s3_folders(monkeypatch):
+    monkeypatch.setattr(warc, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=lambda uri: uri)))
+    assert warc.file_store("s3a://bucket/a/s3a://b") == "s3://bucket/a/s3a://b"
+    assert warc.file_store("hdfs://host/s3a") == "hdfs://host/s3a"

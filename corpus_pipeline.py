@@ -32,8 +32,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return mixing.mixed_documents(docs)
+    """Documents as often as the mix of sources takes them, good ones first."""
+    model = quality_model.train(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return mixing.mixed_documents(docs, model)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

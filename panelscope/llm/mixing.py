@@ -16,7 +16,8 @@ from panelscope.llm.tables import read_table, stored, words
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
-KEY_BINS = 1024
+# Bins for each doubling of the key.
+KEY_BINS = 256
 MIN_WEIGHT = 1e-3
 
 
@@ -68,11 +69,8 @@ def mixed(documents: DataFrame, seed: int = 17) -> DataFrame:
     """
     uniform = (F.pmod(F.xxhash64("draw", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rate = F.greatest(F.coalesce("weight", F.lit(MIN_WEIGHT)), F.lit(MIN_WEIGHT))
-    # Keys of documents with the average weight fall evenly into the bins.
-    average = documents.agg(F.avg(rate)).first()[0] or 1.0
-    keyed = documents.withColumn("key", -F.log(uniform) / rate).withColumn(
-        "bin", F.floor((1 - F.exp(-F.col("key") * average)) * KEY_BINS).cast("int")
-    )
+    # On a log scale, keys spread over the bins whatever the weights are.
+    keyed = documents.withColumn("key", -F.log(uniform) / rate).withColumn("bin", F.floor(F.log2("key") * KEY_BINS).cast("int"))
     earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy("source", "bin").orderBy("key", "draw").rowsBetween(Window.unboundedPreceding, -1)
     bins = (

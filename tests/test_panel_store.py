@@ -90,7 +90,7 @@ def test_update_stream_follows_the_panel(spark, tmp_path):
 
     def stream(job):
         spark.catalog.clearCache()
-        return sorted_rows(getattr(updates, job)(spark, folder, root=os.path.join(root, job)).collect())
+        return sorted_rows(getattr(updates, job)(spark, folder, root=f"{root}/{job}").collect())
 
     assert len(stream("stream_indicator_updates")) == 2
     assert [r[0] for r in stream("stream_update_quarantine")] == [2, 3]

@@ -7,12 +7,20 @@ round at most.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelscope.session import cut_lineage
 
 
+# Links that a round of ``steps_from`` follows one after another.
+STEPS_AT_ONCE = 4
+SENT_LINKS = 1_000_000
+
+
 def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``layer, node, group``: the smallest node that each node hangs together with.
 
@@ -43,9 +51,19 @@ def steps_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     ``links`` has ``a, b`` in one direction or both.
     """
     both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
-    reached = edge = cut_lineage(starts.select("start", "node", F.lit(0).alias("steps")).distinct())
-    while not edge.isEmpty():
-        onward = edge.join(both, F.col("node") == F.col("a")).select("start", F.col("b").alias("node"), (F.col("steps") + 1).alias("steps"))
-        edge = cut_lineage(onward.distinct().join(reached, ["start", "node"], "left_anti").select("start", "node", "steps"))
-        reached = reached.union(edge)
-    return reached
+    # Short rows, sent to every task only if there are few of them.
+    both = F.broadcast(both) if both.count() <= SENT_LINKS else both
+    found = [cut_lineage(starts.select("start", "node", F.lit(0).alias("steps")).distinct())]
+    for last in count(0, STEPS_AT_ONCE):
+        walk = found[-1].where(F.col("steps") == last)
+        ahead = walk.limit(0)
+        for _ in range(STEPS_AT_ONCE):
+            walk = walk.join(both, F.col("node") == F.col("a")).select("start", F.col("b").alias("node"), (F.col("steps") + 1).alias("steps"))
+            ahead = ahead.union(walk)
+        # Links go both ways, so a walk can only come back to what the last two rounds found.
+        recent = reduce(DataFrame.union, found[-2:])
+        nearest = ahead.groupBy("start", "node").agg(F.min("steps").alias("steps"))
+        new = cut_lineage(nearest.join(recent, ["start", "node"], "left_anti"))
+        if new.isEmpty():
+            return reduce(DataFrame.union, found)
+        found.append(new)

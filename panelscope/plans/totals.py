@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelscope.functions.stats import safe_pct_change
@@ -30,6 +30,8 @@ CUMULATIVE_MEASURES = [
     "total_vaccinations",
 ]
 LAST_WEEK = STUDY_END - dt.timedelta(days=6)
+# Mondays of the weeks that lie wholly in the study window.
+MONDAYS = [LAST_WEEK - dt.timedelta(weeks=n) for n in reversed(range((LAST_WEEK - STUDY_START).days // 7 + 1))]
 
 
 def peak_weeks(days: DataFrame) -> DataFrame:
@@ -68,17 +70,18 @@ def peak_weeks(days: DataFrame) -> DataFrame:
     )
 
 
+def _levels() -> Column:
+    """The groups that a location counts for: itself, its continent and the world."""
+    names = [("location", F.col("location")), ("continent", F.col("continent")), ("world", F.lit(WORLD))]
+    return F.inline(F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in names]))
+
+
 def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worst week of new cases of every country, continent and the world."""
     clean = clean_base(spark, data_dir).select("location", "continent", "date", "new_cases")
     rows = clean.drop("continent").join(countries(entity_groups(clean)), "location")
-    levels = F.array(
-        F.struct(F.lit("location").alias("level"), F.col("location").alias("name")),
-        F.struct(F.lit("continent").alias("level"), F.col("continent").alias("name")),
-        F.struct(F.lit("world").alias("level"), F.lit(WORLD).alias("name")),
-    )
     days = (
-        rows.select(F.inline(levels), "date", "new_cases")
+        rows.select(_levels(), "date", "new_cases")
         .groupBy("level", "name", "date")
         .agg(F.sum("new_cases").alias("cases"))
     )
@@ -197,3 +200,76 @@ SELECT d.location, d.date,
   k.location IS NOT NULL AS in_panel
 FROM days d LEFT JOIN keyed k ON k.location = d.location AND k.date = d.date
 WINDOW w AS (PARTITION BY d.location ORDER BY d.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
+def weekly_totals(clean: DataFrame, panel: DataFrame) -> DataFrame:
+    """``location, population`` and per week ``week_start, cases, deaths, doses``.
+
+    Cases add up the week's days.  Deaths and doses are cumulative, so a week
+    has the latest report up to its end, for deaths less the latest one before it.  The
+    study window has eight weeks, so a location stays one row until the end.
+    """
+
+    def latest(measure: str, day: dt.date) -> Column:
+        told = (F.col("date") <= F.lit(day)) & F.col(measure).isNotNull() & ~F.isnan(measure)
+        return F.max_by(measure, F.when(told, F.col("date")))
+
+    cases, known = [], []
+    for i, monday in enumerate(MONDAYS):
+        end, before = monday + dt.timedelta(days=6), monday - dt.timedelta(days=1)
+        in_week = F.col("date").between(F.lit(monday), F.lit(end))
+        cases.append(F.sum(F.when(in_week, F.col("new_cases")).otherwise(0.0)).alias(f"cases{i}"))
+        deaths = latest("total_deaths", end) - latest("total_deaths", before)
+        known += [F.coalesce(deaths, F.lit(0.0)).alias(f"deaths{i}"), F.coalesce(latest("total_vaccinations", end), F.lit(0.0)).alias(f"doses{i}")]
+    rows = clean.groupBy("location").agg(F.max("population").alias("population"), *cases)
+    weeks = [
+        F.struct(F.lit(monday).alias("week_start"), *[F.col(f"{c}{i}").alias(c) for c in ("cases", "deaths", "doses")])
+        for i, monday in enumerate(MONDAYS)
+    ]
+    return rows.join(panel.groupBy("location").agg(*known), "location").select("location", "population", F.inline(F.array(*weeks)))
+
+
+def weekly_situation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cases, deaths and doses of every country, every continent and the world."""
+    clean = clean_base(spark, data_dir)
+    totals = weekly_totals(clean, keyed(spark, data_dir).panel).join(countries(entity_groups(clean)), "location")
+    groups = totals.select(_levels(), "week_start", "population", "cases", "deaths", "doses").groupBy("level", "name", "week_start")
+    sums = groups.agg(*[F.sum(c).alias(c) for c in ("population", "cases", "deaths", "doses")])
+    before = Window.partitionBy("level", "name").orderBy("week_start")
+    return sums.select(
+        "level", "name", "week_start", "cases", "deaths",
+        *[safe_pct_change(F.lag(c).over(before), F.col(c)).alias(f"{c}_change") for c in ("cases", "deaths")],
+        F.when(F.col("population") != 0, 100 * F.col("doses") / F.col("population")).alias("doses_per_hundred"),
+    )
+
+
+WEEKLY_SITUATION_SQL = f"""WITH {CLEAN_PANEL_CTE},
+{LOCATION_CONTINENT_CTE},
+carried AS ({CARRIED_FORWARD_PANEL_SQL}),
+weeks AS (SELECT CAST(m AS DATE) AS week_start FROM range(DATE '{MONDAYS[0]}', DATE '{LAST_WEEK}' + 1, INTERVAL 7 DAY) t(m)),
+members AS (
+  SELECT location, lc.continent, max(population) AS population
+  FROM clean c JOIN location_continent lc USING (location) WHERE lc.continent <> 'OWID' GROUP BY ALL
+),
+per_location AS (
+  SELECT m.*, week_start,
+    coalesce((SELECT sum(new_cases) FROM clean c WHERE c.location = m.location AND c.date BETWEEN week_start AND week_start + 6), 0.0) AS cases,
+    (SELECT arg_max(total_deaths, date) FROM carried c WHERE c.location = m.location AND c.date <= week_start + 6) AS deaths_after,
+    (SELECT arg_max(total_deaths, date) FROM carried c WHERE c.location = m.location AND c.date < week_start) AS deaths_before,
+    (SELECT arg_max(total_vaccinations, date) FROM carried c WHERE c.location = m.location AND c.date <= week_start + 6) AS doses
+  FROM members m CROSS JOIN weeks
+),
+grouped AS (
+  SELECT 'location' AS level, location AS name, * FROM per_location
+  UNION ALL SELECT 'continent', continent, * FROM per_location
+  UNION ALL SELECT 'world', 'World', * FROM per_location
+),
+sums AS (
+  SELECT level, name, week_start, sum(cases) AS cases, sum(coalesce(deaths_after - deaths_before, 0.0)) AS deaths,
+    100 * sum(coalesce(doses, 0.0)) / nullif(sum(population), 0) AS doses_per_hundred
+  FROM grouped GROUP BY ALL
+)
+SELECT level, name, week_start, cases, deaths,
+  100 * (cases - lag(cases) OVER w) / nullif(lag(cases) OVER w, 0) AS cases_change,
+  100 * (deaths - lag(deaths) OVER w) / nullif(lag(deaths) OVER w, 0) AS deaths_change, doses_per_hundred
+FROM sums WINDOW w AS (PARTITION BY level, name ORDER BY week_start)"""

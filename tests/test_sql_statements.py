@@ -58,6 +58,7 @@ CASES = [
     ("findings", "findings_report", "FINDINGS_REPORT_SQL"),
     ("totals", "peak_periods", "PEAK_PERIODS_SQL"),
     ("totals", "rollup_reconciliation", "ROLLUP_RECONCILIATION_SQL"),
+    ("totals", "weekly_situation", "WEEKLY_SITUATION_SQL"),
     ("totals", "carried_forward_panel", "CARRIED_FORWARD_PANEL_SQL"),
     ("maps", "boundary_dimension", "BOUNDARY_DIMENSION_SQL"),
     ("maps", "boundary_coverage", "BOUNDARY_COVERAGE_SQL"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscope.functions.stats import pearson_r
@@ -19,8 +19,9 @@ from panelscope.operators.correlation import (
     pairs_above,
     strong_pairs,
 )
+from panelscope.operators.lags import best_lags, daily_increase
 from panelscope.operators.series import complete_reporters, entity_groups, entity_series
-from panelscope.plans.base import CLEAN_PANEL_CTE, LOCATION_CONTINENT_CTE, clean_base, countries
+from panelscope.plans.base import CLEAN_PANEL_CTE, LOCATION_CONTINENT_CTE, clean_base, countries, keyed
 from panelscope.session import cut_lineage
 from panelscope.sources.tables import read_borders
 from panelscope.spec import CORRELATION_EXCLUDED_LOCATIONS, MEASURE_COLUMNS
@@ -29,6 +30,7 @@ EXCESS = "excess_mortality"
 STRONG_R = 0.8
 MIN_REPORTS = 6
 EXTREMES = 10
+MAX_LAG_DAYS = 28
 
 
 def complete_series(clean: DataFrame, continent: str | None = None) -> DataFrame:
@@ -191,3 +193,44 @@ SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS locations, co
 FROM long a JOIN long b ON a.location = b.location AND a.feature < b.feature
 WHERE a.value <> 0 AND b.value <> 0
 GROUP BY ALL HAVING count(*) > 5 AND min(a.value) < max(a.value) AND min(b.value) < max(b.value)"""
+
+
+def outcome_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days by which hospital patients, intensive care and deaths follow new cases, per country.
+
+    Read from all delivered days of the countries in the study window.
+    """
+    members = countries(entity_groups(clean_base(spark, data_dir))).select("location")
+
+    def report(measure: str) -> Column:
+        return F.when(is_reported(measure), F.col(measure))
+
+    outcomes = {
+        "hosp_patients": report("hosp_patients"),
+        "icu_patients": report("icu_patients"),
+        "new_deaths": daily_increase(report("total_deaths")),
+    }
+    days = keyed(spark, data_dir).panel.join(members, "location", "left_semi").withColumn("new_cases", report("new_cases"))
+    return best_lags(days, "new_cases", outcomes, MAX_LAG_DAYS, MIN_REPORTS)
+
+
+OUTCOME_LAGS_SQL = f"""WITH {CLEAN_PANEL_CTE},
+{LOCATION_CONTINENT_CTE},
+days AS (
+  SELECT location, date, {", ".join(f"CASE WHEN {c} <> 0 AND NOT isnan({c}) THEN {c} END AS {c}" for c in ["new_cases", "hosp_patients", "icu_patients", "total_deaths"])}
+  FROM keyed JOIN location_continent lc USING (location) WHERE lc.continent <> 'OWID'
+),
+outcomes AS (
+  SELECT location, date, 'hosp_patients' AS outcome, hosp_patients AS value FROM days
+  UNION ALL SELECT location, date, 'icu_patients', icu_patients FROM days
+  UNION ALL SELECT d.location, d.date, 'new_deaths', d.total_deaths - b.total_deaths
+  FROM days d JOIN days b ON d.location = b.location AND d.date = b.date + 1
+),
+fits AS (
+  SELECT o.location, outcome, CAST(o.date - c.date AS INTEGER) AS lag_days, count(*) AS pairs, corr(value, new_cases) AS r
+  FROM outcomes o JOIN days c ON o.location = c.location AND c.date BETWEEN o.date - {MAX_LAG_DAYS} AND o.date
+  WHERE value IS NOT NULL AND new_cases IS NOT NULL
+  GROUP BY ALL
+  HAVING count(*) >= {MIN_REPORTS} AND min(value) < max(value) AND min(new_cases) < max(new_cases)
+)
+SELECT * FROM fits QUALIFY row_number() OVER (PARTITION BY location, outcome ORDER BY round(r, 9) DESC, lag_days) = 1"""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from panelscope.functions.text import signed_percent_label
 from panelscope.operators.aggregates import divergence_from_mean, reported_means
+from panelscope.operators.cleaning import reported
 from panelscope.operators.ranking import extreme_entities
+from panelscope.operators.regression import linear_fit
 from panelscope.plans.base import CLEAN_PANEL_CTE, clean_base
 from panelscope.session import cut_lineage
 from panelscope.spec import HEALTH_FEATURES
@@ -71,3 +73,12 @@ SELECT list, rank, location, {RANKED_BY}, feature, value, mean, divergence, valu
   CASE WHEN round(divergence, 1) >= 0 OR round(divergence, 1) = 0 THEN '+' ELSE '' END
   || printf('%.1f', CASE WHEN round(divergence, 1) = 0 THEN 0.0 ELSE round(divergence, 1) END) || '%' AS label
 FROM j"""
+
+
+def health_risk_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each health attribute adds to cumulative excess deaths, the others held equal.
+
+    A linear fit over the countries that report all of them on the last day.
+    """
+    rows = reported(last_day(clean_base(spark, data_dir, countries_only=True)), [RANKED_BY, *HEALTH_FEATURES])
+    return linear_fit(rows, RANKED_BY, HEALTH_FEATURES).withColumnRenamed("rows", "locations")

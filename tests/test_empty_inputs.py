@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from panelscope.plans import clusters, correlations, leaderboards, maps, panel, revisions, trends
+from panelscope.plans import clusters, correlations, health, leaderboards, maps, panel, revisions, trends
 
 TABLES = ["country_days", "indicator_updates", "boundaries", "borders"]
 
@@ -18,6 +18,8 @@ ANALYSES = [
     leaderboards.mortality_board_changes,
     trends.continent_reproduction_change,
     correlations.regional_comovement,
+    correlations.outcome_lags,
+    health.health_risk_regression,
     maps.world_case_frames,
     clusters.burden_clusters,
     clusters.development_cluster_centroids,

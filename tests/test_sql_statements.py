@@ -55,6 +55,7 @@ CASES = [
     ("correlations", "vaccination_correlation", "VACCINATION_CORRELATION_SQL"),
     ("correlations", "vaccination_correlation_extremes", "VACCINATION_CORRELATION_EXTREMES_SQL"),
     ("correlations", "feature_correlations", "FEATURE_CORRELATIONS_SQL"),
+    ("correlations", "outcome_lags", "OUTCOME_LAGS_SQL"),
     ("findings", "findings_report", "FINDINGS_REPORT_SQL"),
     ("totals", "peak_periods", "PEAK_PERIODS_SQL"),
     ("totals", "rollup_reconciliation", "ROLLUP_RECONCILIATION_SQL"),

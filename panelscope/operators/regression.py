@@ -7,12 +7,10 @@ coefficients then takes that single row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 CONSTANT = "constant"
@@ -38,28 +36,23 @@ def linear_fit(df: DataFrame, target: str, features: list[str]) -> DataFrame:
         F.array(*[F.covar_samp(a, b) for a, b in combinations(features, 2)]).alias("between"),
     )
 
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                found = _solution(row, features) if row.rows > len(columns) else None
-                if found is not None:
-                    yield found
+    found = moments.first()
+    rows = _solution(found, features) if found["rows"] > len(columns) else []
+    return df.sparkSession.createDataFrame(rows, FIT_SCHEMA)
 
-    return moments.mapInPandas(solve, FIT_SCHEMA)
 
-
-def _solution(moments, features: list[str]) -> pd.DataFrame | None:
-    """The fit from its moments, on features scaled to unit deviation; None if not unique."""
+def _solution(moments: Row, features: list[str]) -> list[tuple]:
+    """The fit from its moments, on features scaled to unit deviation; nothing if not unique."""
     means, deviations = (np.asarray(v, dtype=float) for v in (moments.means, moments.deviations))
-    scale, n = deviations[1:], moments.rows
+    scale, n = deviations[1:], moments["rows"]
     if not (np.isfinite(deviations).all() and (scale > 0).all()):
-        return None
+        return []
     correlations = np.eye(len(features))
     upper = np.triu_indices(len(features), 1)
     correlations[upper] = np.asarray(moments.between, dtype=float) / (scale[upper[0]] * scale[upper[1]])
     correlations.T[upper] = correlations[upper]
     if np.linalg.eigvalsh(correlations)[0] < LEAST_EIGENVALUE:
-        return None
+        return []
     inverse = np.linalg.inv(correlations)
     with_target = np.asarray(moments.with_target, dtype=float) / scale
     effects = inverse @ with_target
@@ -68,13 +61,7 @@ def _solution(moments, features: list[str]) -> pd.DataFrame | None:
     centre = means[1:] / scale
     errors = np.sqrt(noise * np.diag(inverse) / (n - 1)) / scale
     constant_error = np.sqrt(noise * (1 / n + centre @ inverse @ centre / (n - 1)))
-    return pd.DataFrame(
-        {
-            "term": [CONSTANT, *features],
-            "coefficient": [means[0] - centre @ effects, *(effects / scale)],
-            "std_error": [constant_error, *errors],
-            "effect": [None, *effects],
-            "rows": n,
-            "r_squared": explained / variance if variance > 0 else None,
-        }
-    )
+    r_squared = float(explained / variance) if variance > 0 else None
+    constant = (CONSTANT, float(means[0] - centre @ effects), float(constant_error), None, n, r_squared)
+    terms = zip(features, (effects / scale).tolist(), errors.tolist(), effects.tolist())
+    return [constant, *((*term, n, r_squared) for term in terms)]

@@ -98,16 +98,29 @@ def anchored_runs(texts: list[bytes]) -> dict[str, np.ndarray]:
     }
 
 
-def _runs(texts: DataFrame) -> DataFrame:
+def _pieces(texts: list[bytes], size: int) -> Iterator[tuple[int, int, bytes]]:
+    """``(text, first byte, bytes)`` of pieces in which ``size`` strings start.
+
+    Pieces of a long text overlap, so that every string lies whole in one.  An
+    anchor only depends on its string, so it is the same in any piece.
+    """
+    for i, text in enumerate(texts):
+        for first in range(0, len(text) - LENGTH + 1, size):
+            yield i, first, text[first : first + size + LENGTH - 1]
+
+
+def _runs(texts: DataFrame, slice_bytes: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [t.as_py().encode() for t in batch.column("text")]
-            for part in slices(values, SLICE_BYTES):
-                runs = anchored_runs([values[i] for i in part])
-                rows = pa.array(runs.pop("text") + part.start)
+            found = list(_pieces([t.as_py().encode() for t in batch.column("text")], slice_bytes))
+            rows, firsts, pieces = ([f[k] for f in found] for k in range(3))
+            for part in slices(pieces, slice_bytes):
+                runs = anchored_runs(pieces[part.start : part.stop])
+                piece = runs.pop("text") + part.start
+                text, first = pa.array(np.array(rows)[piece]), np.array(firsts)[piece]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(rows) for c in TEXT)]
-                    + [pa.array(runs[c], pa.int32()) for c in ("anchor", "low", "high")]
+                    [*(batch.column(c).take(text) for c in TEXT)]
+                    + [pa.array(runs[c] + first, pa.int32()) for c in ("anchor", "low", "high")]
                     + [pa.array(runs[c]) for c in ("core", "full")],
                     [*TEXT, "anchor", "low", "high", "core", "full"],
                 )
@@ -203,14 +216,15 @@ def _cut_runs(excerpts: DataFrame, width: int) -> DataFrame:
     return excerpts.mapInArrow(cut, f"{RUN}, core long, full long")
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``text_hash, text_bytes, start, end``: byte ranges that occur elsewhere.
 
     ``texts`` has the same two keys and ``text``.  Each row is one text; ranges
-    of one text may overlap.
+    of one text may overlap.  About ``slice_bytes`` are ranked at a time, long
+    texts in pieces, at some 100 bytes of memory for each.
     """
     long = texts.where(F.col("text_bytes") >= LENGTH)
-    spans, runs = _settled(_runs(long), "anchors")
+    spans, runs = _settled(_runs(long, slice_bytes), "anchors")
     excerpts = stored(_excerpts(long, runs), "excerpts")
     release_shuffles(texts.sparkSession)
     found, runs = _settled(_cut_runs(excerpts, BLOCK), "blocks")
@@ -232,18 +246,18 @@ def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
     return [(a, b) for a, b in joined]
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Per document what remains once repeated strings are gone.
 
     Gives ``doc_id, n_bytes, n_removed, n_spans, kept`` with the remaining
     bytes in ``kept``.  Texts are UTF-8; a null text is empty.  All copies of a
-    string go, the first one included.
+    string go, the first one included.  ``slice_bytes`` bounds memory, not the result.
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(
         "doc_id", F.xxhash64(text).alias(TEXT[0]), F.octet_length(text).alias(TEXT[1]), text.alias("text")
     )
-    spans = repeated_spans(texts.drop("doc_id")).groupBy(TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(texts.drop("doc_id"), slice_bytes).groupBy(TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

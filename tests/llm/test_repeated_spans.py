@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from panelscope.llm.repeated_spans import LENGTH, without_repeats
+from panelscope.llm.repeated_spans import LENGTH, SLICE_BYTES, without_repeats
 from tests.llm.conftest import DOCUMENTS
 
 
@@ -41,11 +41,11 @@ def made_up_texts(seed):
     return texts
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_equals_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, slice_bytes", [(1, SLICE_BYTES), (2, SLICE_BYTES), (3, 150)])
+def test_equals_brute_force(spark, seed, slice_bytes):
     texts = made_up_texts(seed)
     df = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCUMENTS)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(df).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(df, slice_bytes).collect()}
     wrong = [i for i, want in enumerate(expected(texts)) if got[i] != want]
     assert not wrong
 

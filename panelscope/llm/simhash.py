@@ -90,7 +90,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         masks += [_signed(whole & ~(1 << bit)) for bit in range(low, high)]
     variants = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in masks))
     index = fingerprints.select("fingerprint", F.posexplode(variants).alias("bit", "variant"))
-    a, b = index.alias("a"), index.alias("b")
+    # Spark sizes the index by its input and would broadcast it, though it has 64 rows for each fingerprint.
+    a, b = index.hint("merge").alias("a"), index.alias("b")
     # A pair with an equal segment meets there under every bit; keep one.
     once = F.expr("a.bit").isin(edges[:-1]) | F.expr("getbit(a.fingerprint ^ b.fingerprint, a.bit) = 1")
     near = F.expr(f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}")

@@ -47,6 +47,13 @@ def test_close_pairs_equal_brute_force(spark):
         assert {tuple(r) for r in close_pairs(df, most).collect()} == want
 
 
+def test_close_pairs_never_broadcast_the_index(spark, tmp_path):
+    spark.range(1000).selectExpr("xxhash64(id) AS fingerprint").write.parquet(str(tmp_path / "fingerprints"))
+    stored = spark.read.parquet(str(tmp_path / "fingerprints"))
+    plan = close_pairs(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components(spark):
     rng = random.Random(4)
     chain = [(i, i + 1) for i in range(200, 300)]

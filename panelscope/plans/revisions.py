@@ -24,12 +24,13 @@ from panelscope.operators.revisions import (
     apply_winners,
     cell_winners,
     dedupe_feed,
+    in_small_tasks,
     merge_winners,
     utc_day_number,
     valid_updates,
     validate_feed,
 )
-from panelscope.plans.base import CLEAN_COLUMNS_SQL, KEYED_PANEL_CTE, clean_from_keyed
+from panelscope.plans.base import CLEAN_COLUMNS_SQL, KEYED_PANEL_CTE, clean_from_keyed, raw_window
 from panelscope.plans.leaderboards import mortality_board, mortality_board_sql
 from panelscope.plans.panel_store import stored_panel
 from panelscope.sources.sinks import job_output, read_partitioned, write_partitioned
@@ -51,13 +52,18 @@ WINNERS_SCHEMA = T.StructType(
 )
 
 
-def checked_feed(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
+def checked_feed(
+    spark: SparkSession, data_dir: str, panel: DataFrame | None = None, window_only: bool = False
+) -> DataFrame:
     """The deduplicated feed with its validation columns.
 
-    ``panel`` is the keyed panel, if the caller has it already.
+    ``panel`` is the keyed panel, if the caller has it already.  ``window_only``
+    reads only updates of report days in the study window.
     """
     panel = panel or stored_panel(spark, data_dir).panel
-    return validate_feed(dedupe_feed(read_indicator_updates(spark, data_dir)), panel.select("iso_code"))
+    feed = read_indicator_updates(spark, data_dir)
+    feed = raw_window(feed) if window_only else feed
+    return validate_feed(dedupe_feed(feed, feed.count()), panel.select("iso_code"))
 
 
 def valid_feed(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
@@ -180,10 +186,15 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, f"{root}/panel/version={new_version}", KEYED_PANEL_SCHEMA)
 
 
-def refreshed_panel(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
-    """The keyed panel with every cell winner of the whole feed applied (lazy)."""
+def refreshed_panel(
+    spark: SparkSession, data_dir: str, panel: DataFrame | None = None, window_only: bool = False
+) -> DataFrame:
+    """The keyed panel with every cell winner of the feed applied (lazy).
+
+    With ``window_only``, days outside the study window stay as delivered.
+    """
     panel = panel or stored_panel(spark, data_dir).panel
-    return apply_winners(panel, cell_winners(valid_feed(spark, data_dir, panel)))
+    return apply_winners(panel, cell_winners(valid_updates(checked_feed(spark, data_dir, panel, window_only))))
 
 
 def _refreshed_cte() -> str:
@@ -260,7 +271,9 @@ def value_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows valid at an instant hold what :func:`panel_as_of` gives for it.
     """
-    return publication_periods(valid_feed(spark, data_dir))
+    rows = read_indicator_updates(spark, data_dir).count()
+    # Grouping and windows by cell both keep this partitioning.
+    return publication_periods(in_small_tasks(valid_feed(spark, data_dir), rows, *CELL))
 
 
 VALUE_HISTORY_SQL = f"""WITH {CHECKED_FEED_CTE},

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelscope.operators.revisions import CELL, ROWS_PER_TASK, in_small_tasks
+from panelscope.operators.revisions import CELL, ROWS_PER_TASK, dedupe_feed, in_small_tasks
 from panelscope.plans.revisions import publication_periods
 
 
@@ -10,6 +10,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tasks_follow_the_size_of_the_feed(spark):
+    feed = spark.range(1000).selectExpr("id DIV 2 AS update_id", "'x' AS iso_code")
+    large = dedupe_feed(feed, 40 * ROWS_PER_TASK)
+    assert ", 41), REPARTITION_BY_NUM" in plan_of(large)
+    assert plan_of(large).count("Exchange") == 1
+    assert large.count() == dedupe_feed(feed).count() == 500
+
+
 def test_history_is_dealt_once_by_cell(spark):
     valid = spark.range(100).selectExpr(
         "concat('A', id DIV 50) AS iso_code", "date_from_unix_date(CAST(id DIV 50 AS int)) AS date", "concat('m', id DIV 50) AS indicator",

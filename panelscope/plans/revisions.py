@@ -357,7 +357,7 @@ def board_corrections(published: DataFrame, revised: DataFrame) -> DataFrame:
 def restated_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions of the daily mortality top ten that later revisions change."""
     panel = stored_panel(spark, data_dir).panel
-    revised = mortality_board(clean_from_keyed(refreshed_panel(spark, data_dir, panel)))
+    revised = mortality_board(clean_from_keyed(refreshed_panel(spark, data_dir, panel, window_only=True)))
     return board_corrections(mortality_board(clean_from_keyed(panel)), revised)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from panelscope.operators.revisions import CELL, ROWS_PER_TASK, dedupe_feed, in_small_tasks
+from panelscope.plans import revisions
 from panelscope.plans.revisions import publication_periods
 
 
@@ -26,3 +27,9 @@ def test_history_is_dealt_once_by_cell(spark):
     found = publication_periods(in_small_tasks(valid, 3 * ROWS_PER_TASK, *CELL))
     assert plan_of(found).count("Exchange") == 1
     assert found.count() == 10
+
+
+def test_restated_board_reads_only_updates_of_its_days(spark, sf0001):
+    plan = plan_of(revisions.restated_leaderboard(spark, sf0001))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "update_id" in line]
+    assert scans and all("GreaterThanOrEqual(date,2021-01-01)" in line for line in scans)

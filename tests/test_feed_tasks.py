@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
-from panelscope.operators.revisions import CELL, ROWS_PER_TASK, dedupe_feed, in_small_tasks
+from panelscope.operators.revisions import (
+    CELL,
+    ROWS_PER_TASK,
+    dedupe_feed,
+    in_small_tasks,
+    known_codes,
+    validate_feed,
+)
 from panelscope.plans import revisions
 from panelscope.plans.revisions import publication_periods
+from panelscope.spec import RAW_PANEL_SCHEMA, UPDATES_SCHEMA
+from panelscope.streaming.updates import stream_indicator_updates
 
 
 def plan_of(df) -> str:
@@ -33,3 +42,34 @@ def test_restated_board_reads_only_updates_of_its_days(spark, sf0001):
     plan = plan_of(revisions.restated_leaderboard(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "update_id" in line]
     assert scans and all("GreaterThanOrEqual(date,2021-01-01)" in line for line in scans)
+
+
+def made_feed(spark):
+    """Two copies each of 400 updates for four codes on 20 days."""
+    return spark.range(800).selectExpr(
+        "id DIV 2 AS update_id", "concat('A', id DIV 2 % 4) AS iso_code", "concat('Land ', id DIV 2 % 4) AS location",
+        "concat('2021-03-', 10 + id DIV 2 % 20) AS date", "'new_cases' AS indicator", "CAST(id DIV 2 AS double) AS value",
+        "timestamp_seconds(1612224000 + id DIV 2) AS published_at", "'made up' AS source",
+    ).select(*UPDATES_SCHEMA.fieldNames())
+
+
+def test_feed_is_not_dealt_out_by_code(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        panel = spark.range(4).selectExpr("concat('A', id) AS iso_code")
+        plan = plan_of(validate_feed(made_feed(spark), known_codes(panel)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_stream_logs_few_files_for_each_day(spark, tmp_path):
+    data = tmp_path / "tables"
+    days = made_feed(spark).select("iso_code", "location", "date").distinct()
+    rows = spark.createDataFrame([], RAW_PANEL_SCHEMA).unionByName(days, allowMissingColumns=True)
+    rows.write.parquet(f"{data}/country_days.parquet")
+    made_feed(spark).repartition(8).write.parquet(f"{data}/indicator_updates.parquet")
+    found = stream_indicator_updates(spark, str(data), root=f"{tmp_path}/stream")
+    assert {r.new_cases for r in found.collect()} == {float(i) for i in range(380, 400)}
+    for day in (tmp_path / "stream/log/updates/batch=0").glob("date=*"):
+        assert len(list(day.glob("*.parquet"))) == 1

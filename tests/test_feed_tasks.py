@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from panelscope.operators.revisions import (
     CELL,
     ROWS_PER_TASK,
+    apply_winners,
+    cell_winners,
     dedupe_feed,
     in_small_tasks,
     known_codes,
@@ -12,7 +16,7 @@ from panelscope.operators.revisions import (
 )
 from panelscope.plans import revisions
 from panelscope.plans.revisions import publication_periods
-from panelscope.spec import RAW_PANEL_SCHEMA, UPDATES_SCHEMA
+from panelscope.spec import KEYED_PANEL_SCHEMA, RAW_PANEL_SCHEMA, UPDATES_SCHEMA
 from panelscope.streaming.updates import stream_indicator_updates
 
 
@@ -63,6 +67,13 @@ def test_feed_is_not_dealt_out_by_code(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_keys_of_the_panel_are_not_broadcast(spark):
+    panel = spark.createDataFrame([], KEYED_PANEL_SCHEMA)
+    winners = cell_winners(made_feed(spark).withColumn("date", F.to_date("date")))
+    anti = [line for line in plan_of(apply_winners(panel, winners)).splitlines() if "LeftAnti" in line]
+    assert len(anti) >= 2 and all("SortMergeJoin" in line for line in anti)
+
+
 def test_stream_logs_few_files_for_each_day(spark, tmp_path):
     data = tmp_path / "tables"
     days = made_feed(spark).select("iso_code", "location", "date").distinct()

@@ -25,6 +25,7 @@ from panelscope.operators.revisions import (
     cell_winners,
     dedupe_feed,
     in_small_tasks,
+    known_codes,
     merge_winners,
     utc_day_number,
     valid_updates,
@@ -151,7 +152,7 @@ def apply_indicator_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         if mark == known_mark and version in _completed_panels(spark, root) and feed.isEmpty():
             return read_partitioned(spark, f"{root}/panel/version={version}", KEYED_PANEL_SCHEMA)
     # The validated feed is read by the quarantine and the winners.
-    checked = validate_feed(dedupe_feed(feed), panel.select("iso_code")).persist(
+    checked = validate_feed(dedupe_feed(feed, feed.count()), known_codes(panel)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     new_version = version + 1

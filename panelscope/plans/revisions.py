@@ -64,7 +64,7 @@ def checked_feed(
     panel = panel or stored_panel(spark, data_dir).panel
     feed = read_indicator_updates(spark, data_dir)
     feed = raw_window(feed) if window_only else feed
-    return validate_feed(dedupe_feed(feed, feed.count()), panel.select("iso_code"))
+    return validate_feed(dedupe_feed(feed, feed.count()), known_codes(panel))
 
 
 def valid_feed(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:

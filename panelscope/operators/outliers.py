@@ -7,7 +7,7 @@ Exact quantiles are found by selection.  Every target has a bracket of values
 that holds it, at first all of them.  A ``percentile_approx`` over the bracket
 proposes two edges close to the target, and an exact count of the rows below,
 at, between and above the edges tells which of these parts the target is in.
-Each step leaves a few thousandths of the rows at most, so their number hardly
+Each step leaves a few hundredths of the rows at most, so their number hardly
 grows with the data.  Once a bracket holds few rows, its distinct values are
 counted and the target is read off.  All targets narrow together, and each
 step is one aggregate over the columns as they are.
@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from panelscope.spec import IQR_ALPHA
 
 DEFAULT_ACCURACY = 10000
+# Accuracy of the estimates that only propose edges.  One task merges those of all
+# partitions, and their size grows with it; exact counts decide in any case.
+EDGE_ACCURACY = 500
 # Up to so many rows, the values of a bracket are sent to the driver.
 FEW_ROWS = 1000
 
@@ -123,7 +126,7 @@ def exact_quantiles(
     df: DataFrame,
     features: Sequence[str],
     probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
+    accuracy: int = EDGE_ACCURACY,
 ) -> DataFrame:
     """Exact discrete quantiles: one row per (feature, p) with ``value``.
 

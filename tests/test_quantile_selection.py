@@ -33,3 +33,13 @@ def test_equals_sorting(spark, monkeypatch, accuracy):
         values = np.sort(values[~np.isnan(values)])
         want |= {(name, p): values[max(1, math.ceil(round(p * len(values), 9))) - 1] for p in probs if len(values)}
     assert got == want
+
+
+def test_estimates_to_merge_stay_small(spark, monkeypatch):
+    """The one task that merges them reads an estimate of every partition."""
+    used = []
+    edges = outliers._edges
+    monkeypatch.setattr(outliers, "_edges", lambda df, brackets, accuracy: used.append(accuracy) or edges(df, brackets, accuracy))
+    df = spark.range(30_000).selectExpr("CAST(id AS double) AS v")
+    assert outliers.exact_quantiles(df, ["v"], [0.25]).first().value == 7499.0
+    assert used and max(used) <= 1000

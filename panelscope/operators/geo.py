@@ -75,6 +75,26 @@ def shapes_on_dates(shapes: DataFrame, dates: Sequence[object], spec: PanelSpec
     return shapes.select(F.explode(arr).alias(spec.date), *shapes.columns)
 
 
+# Characters of geometry that a task keeps in memory while it writes them for every date.
+SHAPES_PER_TASK = 8_000_000
+
+
+def shapes_by_date(shapes: DataFrame, found: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
+    """The columns of both for every row of ``found`` and every shape with its code (null equals null).
+
+    Each shape is dealt out once, not once a date.  The rows of a task come in order of
+    date, so that a writer partitioned by date neither deals nor sorts them again.
+    """
+    size = shapes.agg(F.sum(F.length("geometry"))).first()[0] or 0
+    tasks = size // SHAPES_PER_TASK + 1
+    key = F.coalesce(F.concat(F.lit("="), spec.code), F.lit("")).alias("_key")
+    shapes = shapes.select("*", key).repartition(tasks, "_key")
+    found = found.select("*", key).drop(spec.code).repartition(tasks, "_key").sortWithinPartitions(spec.date)
+    # Always true.  Without it, Spark takes the order below a join for useless and drops it.
+    found = found.where(F.spark_partition_id() >= 0)
+    return shapes.hint("shuffle_hash").join(found, "_key").drop("_key")
+
+
 def valued_shapes(
     shapes: DataFrame, dates: Sequence[object], values: DataFrame, value: str, spec: PanelSpec = PANEL
 ) -> DataFrame:
@@ -84,8 +104,7 @@ def valued_shapes(
     """
     codes = shapes_on_dates(shapes.select(F.col(spec.code)).distinct(), dates, spec)
     found = with_daily_extent(codes.join(values, [spec.date, spec.code], "left"), value, spec)
-    found = found.withColumnRenamed(spec.code, "_code")
-    return shapes.join(found, F.col(spec.code).eqNullSafe(F.col("_code"))).drop("_code")
+    return shapes_by_date(shapes, found, spec)
 
 
 def reported_frames(
@@ -98,7 +117,7 @@ def reported_frames(
     """
     shaped = rows.select(spec.date, spec.code, *keep, value).join(shapes.select(spec.code), spec.code, "left_semi")
     framed = with_daily_extent(shaped, value, spec)
-    return framed.join(shapes, spec.code).select(
+    return shapes_by_date(shapes, framed, spec).select(
         spec.date, *keep, spec.code, "location", "geometry", value, "lo", "hi",
         linear_intensity(value).alias("intensity"),
     )

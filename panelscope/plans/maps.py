@@ -46,9 +46,9 @@ REPRODUCTION_FRAME_SCHEMA = _schema(
 SCATTER_SCHEMA = _schema(("date", DT), ("location", S), ("continent", S), ("x", D), ("y", D))
 
 
-def _write_frames(spark: SparkSession, job: str, data_dir: str, df: DataFrame, schema: T.StructType) -> DataFrame:
+def _write_frames(spark: SparkSession, job: str, data_dir: str, df: DataFrame, schema: T.StructType, dealt: bool = False) -> DataFrame:
     path = job_output(spark, job, data_dir)
-    return publish_partitioned(df.select(*schema.fieldNames()), path)
+    return publish_partitioned(df.select(*schema.fieldNames()), path, dealt=dealt)
 
 
 def boundary_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def world_case_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         "date", "iso_code", "location", "geometry", "total_cases", "lo", "hi",
         two_slope_intensity("total_cases", WORLD_CASES_CENTER).alias("intensity"),
     )
-    written = _write_frames(spark, "world_case_frames", data_dir, out, WORLD_FRAME_SCHEMA)
+    written = _write_frames(spark, "world_case_frames", data_dir, out, WORLD_FRAME_SCHEMA, dealt=True)
     clean.unpersist()
     return written
 
@@ -113,7 +113,7 @@ def regional_excess_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_base(spark, data_dir)
     rows = clean.where((F.col("continent") == "Europe") & is_reported("excess_mortality"))
     out = reported_frames(rows, boundary_dimension(spark, data_dir), "excess_mortality")
-    return _write_frames(spark, "regional_excess_frames", data_dir, out, EXCESS_FRAME_SCHEMA)
+    return _write_frames(spark, "regional_excess_frames", data_dir, out, EXCESS_FRAME_SCHEMA, dealt=True)
 
 
 def _linear_frames_sql(value: str, where: str, extra: str = "") -> str:
@@ -136,7 +136,7 @@ def continent_reproduction_frames(spark: SparkSession, data_dir: str) -> DataFra
     clean = clean_base(spark, data_dir)
     rows = clean.where(F.col("continent").isin(CONTINENTS) & is_reported("reproduction_rate"))
     out = reported_frames(rows, boundary_dimension(spark, data_dir), "reproduction_rate", keep=["continent"])
-    return _write_frames(spark, "continent_reproduction_frames", data_dir, out, REPRODUCTION_FRAME_SCHEMA)
+    return _write_frames(spark, "continent_reproduction_frames", data_dir, out, REPRODUCTION_FRAME_SCHEMA, dealt=True)
 
 
 _CONTINENT_LIST = ", ".join(f"'{c}'" for c in CONTINENTS)

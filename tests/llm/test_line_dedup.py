@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from panelscope.llm import line_dedup
 from panelscope.llm.line_dedup import without_repeated_lines
 from tests.llm.conftest import DOCUMENTS, words_of
 
@@ -55,6 +56,22 @@ def test_equals_brute_force(spark):
     assert [i for i in texts if got[i] != want[i]] == []
 
 
+def test_any_white_space_separates_words(spark):
+    line = "one two three four five six seven"
+    texts = {1: line, 2: line.replace(" ", "\t"), 3: line.replace(" ", "  \x0b"), 4: f"\r{line}\x0c", 5: line.replace(" ", "\x1c")}
+    assert cleaned(spark, texts) == {1: line, 2: "", 3: "", 4: "", 5: texts[5]}
+
+
+def test_shuffle_files_of_finished_steps_are_released(spark, odd_documents, monkeypatch):
+    """After the lines are stored, and between the two comparisons, so that their files never lie on disk together."""
+    steps = []
+    keep, release = line_dedup.stored, line_dedup.release_shuffles
+    monkeypatch.setattr(line_dedup, "stored", lambda df, name: steps.append(name) or keep(df, name))
+    monkeypatch.setattr(line_dedup, "release_shuffles", lambda session: steps.append("release") or release(session))
+    without_repeated_lines(odd_documents).count()
+    assert all(steps[steps.index(name) + 1] == "release" for name in ("distinct-lines", "near-lines"))
+
+
 def test_lines_with_equal_32_bit_hashes_stay(spark):
     """Made-up words: as lines, both have the same 32-bit token."""
     one, other = "item343051", "item389137"

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from panelscope.session import cut_lineage
 
 
-# Links that a round of ``steps_from`` follows one after another.
-STEPS_AT_ONCE = 4
-SENT_LINKS = 1_000_000
+# ``_surroundings`` widen as long as that takes at most this many rows for each link.
+ROWS_PER_LINK = 200
+ROWS_PER_TASK = 100_000
 
 
 def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,26 +44,54 @@ def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return groups.drop("moved")
 
 
+def _keep(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, made from ``rows`` rows, stored in as few files as they need.
+
+    Rounds over small tables would otherwise spend their time on empty files.
+    """
+    return cut_lineage(df.coalesce(rows // ROWS_PER_TASK + 1))
+
+
+def _rows_ahead(rim: DataFrame, near: DataFrame) -> int:
+    """How many rows the join of ``rim`` with ``near`` on ``a`` has."""
+    sizes = near.groupBy("a").agg(F.count("*").alias("rows"))
+    return rim.groupBy("a").count().join(sizes, "a").agg(F.sum(F.col("count") * F.col("rows"))).first()[0] or 0
+
+
+def _surroundings(links: DataFrame) -> tuple[DataFrame, int]:
+    """``a, b, far``: fewest links between nodes at most ``radius`` apart, and that radius.
+
+    Each round doubles the radius.  The rounds end once the next one would need more
+    rows than the links allow, so the table stays in proportion to them.
+    """
+    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
+    near, radius = _keep(both.withColumn("far", F.lit(1)), 2 * links.count()), 1
+    most = ROWS_PER_LINK * near.count()
+    while True:
+        rim = near.where(F.col("far") == radius).select(F.col("a").alias("start"), F.col("b").alias("a"))
+        size = _rows_ahead(rim, near)
+        if not 0 < size <= most:
+            return near, radius
+        further = rim.join(near, "a").where("start <> b").select("start", "b", F.col("far") + radius)
+        near = _keep(near.union(further).groupBy("a", "b").agg(F.min("far").alias("far")), size)
+        radius *= 2
+
+
 def steps_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     """``start, node, steps``: fewest links from every start to all it can reach.
 
     ``starts`` has ``start, node``, where a start may have several nodes, and
-    ``links`` has ``a, b`` in one direction or both.
+    ``links`` has ``a, b`` in one direction or both.  Each round goes as far as
+    the surroundings of a node do, so long chains need few rounds.
     """
-    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
-    # Short rows, sent to every task only if there are few of them.
-    both = F.broadcast(both) if both.count() <= SENT_LINKS else both
-    found = [cut_lineage(starts.select("start", "node", F.lit(0).alias("steps")).distinct())]
-    for last in count(0, STEPS_AT_ONCE):
-        walk = found[-1].where(F.col("steps") == last)
-        ahead = walk.limit(0)
-        for _ in range(STEPS_AT_ONCE):
-            walk = walk.join(both, F.col("node") == F.col("a")).select("start", F.col("b").alias("node"), (F.col("steps") + 1).alias("steps"))
-            ahead = ahead.union(walk)
-        # Links go both ways, so a walk can only come back to what the last two rounds found.
-        recent = reduce(DataFrame.union, found[-2:])
-        nearest = ahead.groupBy("start", "node").agg(F.min("steps").alias("steps"))
-        new = cut_lineage(nearest.join(recent, ["start", "node"], "left_anti"))
-        if new.isEmpty():
+    near, radius = _surroundings(links)
+    found = [_keep(starts.select("start", "node", F.lit(0).alias("steps")).distinct(), starts.count())]
+    for last in count(0, radius):
+        # Whatever lies further away is reached through a node at exactly this distance.
+        rim = found[-1].where(F.col("steps") == last).select("start", F.col("node").alias("a"))
+        size = _rows_ahead(rim, near)
+        if not size:
             return reduce(DataFrame.union, found)
-        found.append(new)
+        ahead = rim.join(near, "a").groupBy("start", F.col("b").alias("node")).agg((F.min("far") + last).alias("steps"))
+        # Links go both ways, so this can only come back to what the last two rounds found.
+        found.append(_keep(ahead.join(reduce(DataFrame.union, found[-2:]), ["start", "node"], "left_anti"), size))

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from panelscope.operators import graphs
 from panelscope.operators.graphs import linked_groups, steps_from
 from panelscope.operators.ranking import board_changes
 from panelscope.plans import clusters, countries, leaderboards, trends
@@ -48,6 +49,23 @@ def test_groups_and_steps_equal_a_plain_search(spark):
     assert sorted(map(tuple, rows)) == sorted((i, j, s) for i in range(60) for j, s in distances(i, layers[1][1]).items())
 
 
+def test_long_chains_need_few_rounds_and_files(spark, monkeypatch):
+    """A chain of 120 links, searched from its first node and from its middle."""
+    files, store = [], graphs.cut_lineage
+
+    def counted(df):
+        out = store(df)
+        files.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(graphs, "cut_lineage", counted)
+    links = spark.range(120).selectExpr("int(id) as a", "int(id) + 1 as b")
+    starts = spark.createDataFrame([(0, 0), (60, 60)], "start int, node int")
+    rows = steps_from(starts, links).collect()
+    assert sorted(map(tuple, rows)) == [(s, i, abs(i - s)) for s in (0, 60) for i in range(121)]
+    assert len(files) < 15 and set(files) == {1}
+
+
 def test_comovement_by_neighbour_index(spark, sf001):
     con = duckdb.connect()
     links = defaultdict(set)

@@ -85,13 +85,16 @@ def steps_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     the surroundings of a node do, so long chains need few rounds.
     """
     near, radius = _surroundings(links)
+    # One row per node, as every round reads them all.
+    around = near.groupBy("a").agg(F.count("*").alias("rows"), F.collect_list(F.struct("b", "far")).alias("around"))
+    around = _keep(around, near.count())
     found = [_keep(starts.select("start", "node", F.lit(0).alias("steps")).distinct(), starts.count())]
     for last in count(0, radius):
         # Whatever lies further away is reached through a node at exactly this distance.
-        rim = found[-1].where(F.col("steps") == last).select("start", F.col("node").alias("a"))
-        size = _rows_ahead(rim, near)
+        rim = found[-1].where(F.col("steps") == last).select("start", F.col("node").alias("a")).join(around, "a")
+        size = rim.agg(F.sum("rows")).first()[0]
         if not size:
             return reduce(DataFrame.union, found)
-        ahead = rim.join(near, "a").groupBy("start", F.col("b").alias("node")).agg((F.min("far") + last).alias("steps"))
+        ahead = rim.select("start", F.inline("around")).groupBy("start", F.col("b").alias("node")).agg((F.min("far") + last).alias("steps"))
         # Links go both ways, so this can only come back to what the last two rounds found.
         found.append(_keep(ahead.join(reduce(DataFrame.union, found[-2:]), ["start", "node"], "left_anti"), size))
